@@ -1,0 +1,68 @@
+"""Bounded-memory summaries.
+
+``heavy_hitters`` finds the values holding at least a given share of all rows
+in one pass: every task keeps a Misra-Gries summary of at most ``counters``
+values while it streams its Arrow batches, and the summaries are merged by an
+ordinary partially-aggregated sum. Each summary undercounts a value by at
+most its task's rows / (counters + 1), so the merged estimate undercounts by
+at most N / (counters + 1) and never overcounts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_SUMMARY = T.StructType([
+    T.StructField("value", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("rows", T.LongType()),
+])
+
+
+def _misra_gries(counters: int, column: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            rows += len(values)
+            if values.empty:
+                continue
+            merged = summary.add(values.value_counts(), fill_value=0)
+            if len(merged) > counters:
+                cut = merged.nlargest(counters + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            summary = merged.astype("int64")
+        out = pd.DataFrame({"value": summary.index.astype(object),
+                            "count": summary.to_numpy(dtype="int64"),
+                            "rows": 0})
+        yield pd.concat([out, pd.DataFrame({"value": [None], "count": [0], "rows": [rows]})],
+                        ignore_index=True)
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float,
+                  report_share: float | None = None, counters: int = 4000) -> DataFrame:
+    """Values of ``column`` (NULLs ignored) whose estimated count reaches
+    ``report_share`` of the non-null rows. Estimates never exceed the true
+    count, so nothing below ``report_share`` is reported; with
+    ``report_share <= share - 1/(counters+1)`` every value holding ``share``
+    of the rows is. Returns ``value, approx_count``."""
+    bound = share - 1.0 / (counters + 1)
+    report_share = bound if report_share is None else report_share
+    if report_share > bound:
+        raise ValueError("report_share exceeds share minus the summary's error; "
+                         "raise counters or lower report_share")
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _misra_gries(counters, column), _SUMMARY)
+    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx_count"),
+                                            F.sum("rows").alias("rows"))
+    total_rows = merged.where(F.col("value").isNull()).select(F.sum("rows")).scalar()
+    return (merged.where(F.col("value").isNotNull()
+                         & (F.col("approx_count") >= total_rows * F.lit(report_share)))
+            .select("value", F.col("approx_count").cast("double").alias("approx_count")))
