@@ -3,9 +3,9 @@
 Each round joins the current frontier with the edges and anti-joins what is
 already known (semi-naive evaluation), so a round's work is proportional to
 the new pairs, not to the whole closure. The loop count is the graph's depth;
-the only driver-side values are per-round emptiness checks. Every few rounds
-the lineage is cut with a reliable checkpoint in the shared checkpoint
-folder, so a lost executor recomputes from the last checkpoint.
+the only driver-side values are per-round emptiness checks. Every round's
+result is a reliable checkpoint in the shared checkpoint folder, which keeps
+plans small and lets a lost executor recompute from the last round only.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from tenantlake.session import shared_root
 
-CHECKPOINT_EVERY = 4
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        shared_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder. Each round's
+    result feeds the next round twice, so without this cut the plan would
+    double every round."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -34,7 +34,7 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
     ``scope`` columns partition the graph (edges never cross scopes).
     Returns ``*scope, src, dst, hops``."""
     scope = list(scope)
-    e = edges.select(*scope, F.col(src).alias("__s"), F.col(dst).alias("__d")).distinct()
+    e = _cut(edges.select(*scope, F.col(src).alias("__s"), F.col(dst).alias("__d")).distinct())
     known = e.withColumn("hops", F.lit(1))
     frontier = known
     round_no = 1
@@ -44,10 +44,10 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
                 .select(*scope, "__s", "__d", (F.col("hops") + 1).alias("hops")))
         new = (step.groupBy(*scope, "__s", "__d").agg(F.min("hops").alias("hops"))
                .join(known, [*scope, "__s", "__d"], "left_anti"))
-        new = _cut(new, round_no)
+        new = _cut(new)
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new), round_no)
+        known = _cut(known.unionByName(new))
         frontier = new
         round_no += 1
         if max_rounds is not None and round_no > max_rounds:
@@ -68,8 +68,8 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
     Returns ``*scope, node, level, in_cycle``.
     """
     scope = list(scope)
-    n = nodes.select(*scope, F.col(node).alias("__n")).distinct()
-    e = edges.select(*scope, F.col("src").alias("__n"), F.col("dst").alias("__dep")).distinct()
+    n = _cut(nodes.select(*scope, F.col(node).alias("__n")).distinct())
+    e = _cut(edges.select(*scope, F.col("src").alias("__n"), F.col("dst").alias("__dep")).distinct())
     degree = e.groupBy(*scope, "__n").agg(F.count(F.lit(1)).alias("__deg"))
     pending = n.join(degree, [*scope, "__n"], "left").fillna(0, ["__deg"])
     settled = pending.where(F.col("__deg") == 0).select(*scope, "__n", F.lit(0).alias("level"))
@@ -82,10 +82,10 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
                  .where(F.col("__done") == F.col("__deg"))
                  .join(settled, [*scope, "__n"], "left_anti")
                  .select(*scope, "__n", F.lit(level).alias("level")))
-        ready = _cut(ready, level)
+        ready = _cut(ready)
         if ready.isEmpty():
             break
-        settled = _cut(settled.unionByName(ready), level)
+        settled = _cut(settled.unionByName(ready))
     unsettled = n.join(settled, [*scope, "__n"], "left_anti")
     sub = (e.join(unsettled, [*scope, "__n"], "left_semi")
            .join(unsettled.withColumnRenamed("__n", "__dep"), [*scope, "__dep"], "left_semi"))
