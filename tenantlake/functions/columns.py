@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 GUID_PATTERN = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 # Standard base64 alphabet with padding, nothing else (no blanks, no breaks).
 BASE64_PATTERN = "^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-# A plain decimal number with optional sign and exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# A plain decimal number with an optional sign (no exponent, no grouping).
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def col_or(c: str | Column) -> Column:

@@ -88,8 +88,8 @@ TYPED_REGION_ROWS_SQL = """
 SELECT region_name,
        CASE WHEN regexp_full_match(trim(latitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(latitude) AS DOUBLE) END AS latitude,
        CASE WHEN regexp_full_match(trim(longitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(longitude) AS DOUBLE) END AS longitude,
-       CAST((latitude IS NOT NULL AND NOT regexp_full_match(trim(latitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'))
-          + (longitude IS NOT NULL AND NOT regexp_full_match(trim(longitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')) AS INTEGER) AS bad_values
+       CAST(latitude IS NOT NULL AND NOT regexp_full_match(trim(latitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AS INTEGER)
+       + CAST(longitude IS NOT NULL AND NOT regexp_full_match(trim(longitude), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') AS INTEGER) AS bad_values
 FROM region_sites
 """
 
