@@ -4,8 +4,9 @@ Each round joins the current frontier with the edges and anti-joins what is
 already known (semi-naive evaluation), so a round's work is proportional to
 the new pairs, not to the whole closure. The loop count is the graph's depth;
 the only driver-side values are per-round emptiness checks. Every round's
-result is a reliable checkpoint in the shared checkpoint folder, which keeps
-plans small and lets a lost executor recompute from the last round only.
+new rows are a reliable checkpoint in the shared checkpoint folder, so the
+accumulated result is a union of materialised rounds: plans stay small and a
+lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -47,7 +48,9 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
         new = _cut(new)
         if new.isEmpty():
             break
-        known = _cut(known.unionByName(new))
+        # ``known`` is a union of checkpointed rounds: its plan grows by one
+        # leaf per round, never by copies of earlier rounds.
+        known = known.unionByName(new)
         frontier = new
         round_no += 1
         if max_rounds is not None and round_no > max_rounds:
@@ -55,6 +58,29 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
     return known.select(*scope, F.col("__s").alias(src), F.col("__d").alias(dst), "hops")
 
 
+def reachable_pairs(edges: DataFrame, src: str = "src", dst: str = "dst",
+                    scope: Sequence[str] = ()) -> DataFrame:
+    """All pairs ``(src, dst)`` connected by one or more edges, without hop
+    counts, by repeated squaring: each round joins the known pairs with
+    themselves, so paths of length up to 2^k are found after k rounds. Meant
+    for small scoped graphs (one manifest's items), where the pairs of a
+    scope stay few. Returns ``*scope, src, dst``."""
+    scope = list(scope)
+    known = _cut(edges.select(*scope, F.col(src).alias("__s"), F.col(dst).alias("__d"))
+                 .distinct())
+    size = known.count()
+    while True:
+        left = known.withColumnRenamed("__d", "__m")
+        right = known.withColumnRenamed("__s", "__m")
+        step = left.join(right, [*scope, "__m"]).select(*scope, "__s", "__d")
+        grown = _cut(known.unionByName(step).distinct())
+        new_size = grown.count()
+        if new_size == size:
+            break
+        known, size = grown, new_size
+    return known.select(*scope, F.col("__s").alias(src), F.col("__d").alias(dst))
+
+
 def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
                       scope: Sequence[str] = ()) -> DataFrame:
     """Level of every node of a dependency graph (edge ``src`` depends on
@@ -64,7 +90,8 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
 
     Levels are assigned in rounds (a node is settled once all its
     dependencies are), so the loop runs once per level. Cycle membership is
-    then decided by reachability on the unsettled remainder only.
+    then decided by reachability (path doubling) on the unsettled remainder
+    only.
     Returns ``*scope, node, level, in_cycle``.
     """
     scope = list(scope)
@@ -85,11 +112,11 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
         ready = _cut(ready)
         if ready.isEmpty():
             break
-        settled = _cut(settled.unionByName(ready))
+        settled = settled.unionByName(ready)
     unsettled = n.join(settled, [*scope, "__n"], "left_anti")
     sub = (e.join(unsettled, [*scope, "__n"], "left_semi")
            .join(unsettled.withColumnRenamed("__n", "__dep"), [*scope, "__dep"], "left_semi"))
-    loops = (reachability(sub, "__n", "__dep", scope)
+    loops = (reachable_pairs(sub, "__n", "__dep", scope)
              .where(F.col("__n") == F.col("__dep"))
              .select(*scope, "__n", F.lit(True).alias("in_cycle")))
     return (n.join(settled, [*scope, "__n"], "left")
