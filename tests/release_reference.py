@@ -167,3 +167,134 @@ class Reference:
             memo.clear()
             out[n] = (level(n, set()), reaches_self(n))
         return out
+
+
+ACCEPT = __import__("re").compile(
+    r"^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?([A-Za-z0-9_]+)(?:[^A-Za-z0-9_.]|$)",
+    __import__("re").IGNORECASE | __import__("re").DOTALL)
+
+
+def accepted(table, sql):
+    if table is None or sql is None:
+        return False
+    m = ACCEPT.match(sql)
+    return bool(m) and m.group(1).lower() == table.lower()
+
+
+def strict_b64(payload):
+    if payload is None:
+        return None
+    try:
+        return base64.b64decode(payload, validate=True)
+    except (binascii.Error, ValueError):
+        return None
+
+
+def reference_extras(ref: Reference, base_dir: str) -> dict:
+    """Expected rows of the remaining release jobs."""
+    out = {}
+    # first matches and their counts
+    match, drift, after = [], [], []
+    for f in ref.manifests:
+        cat = ref.catalog(f)
+        firsts = set()
+        for seq, it in enumerate(ref.items(f)):
+            hits = [e["id"] for e in cat if e.get("displayName") == it.get("displayName")
+                    and e.get("type") == it.get("type") and it.get("displayName") is not None
+                    and it.get("type") is not None]
+            match.append((f, seq, hits[0] if hits else None, len(hits)))
+            if hits:
+                firsts.add(hits[0])
+        seen = set()
+        for e in cat:
+            if e["id"] not in seen:
+                seen.add(e["id"])
+                if e["id"] not in firsts:
+                    drift.append((f, e["id"], e.get("displayName"), e.get("type")))
+        # catalog after deployment
+        plan = ref.plan(f)
+        texts = ref.rewritten(f)
+        entries = {}
+        for e in cat:
+            entries.setdefault(e["id"], [e.get("displayName"), e.get("type"), "existing", None, None])
+        for p, it in zip(plan, ref.items(f)):
+            if p["action"] == "create" and p["target_id"] not in entries:
+                entries[p["target_id"]] = [it.get("displayName"), it.get("type"), "created", None, None]
+        for p, it in zip(plan, ref.items(f)):
+            parts = (it.get("definition") or {}).get("parts") or []
+            if parts:
+                e = entries[p["target_id"]]
+                e[3] = p["seq"]
+                e[4] = (base64.b64encode(texts[p["seq"]].encode("utf-8")).decode()
+                        if p["seq"] in texts else parts[0].get("payload"))
+        after += [(f, i, *v) for i, v in entries.items()]
+    out["match"], out["drift"], out["after"] = match, drift, after
+    # seeds
+    seeds = []
+    for f, (row, m) in ref.manifests.items():
+        conns = m.get("connections") or {}
+        seeds.append((f, -3, "workspace", m.get("old_workspace"), row["target_workspace_id"]))
+        for i, (key, name) in enumerate(CONNECTIONS):
+            seeds.append((f, -2 + i, key, conns.get(key), ref.connection(name)[0]))
+    out["seeds"] = seeds
+    # table definitions and provisioning
+    defs, prov = [], []
+    declared = {}
+    order = sorted(ref.manifests.items(), key=lambda kv: (kv[1][0]["landed_at"], kv[0]))
+    for f, (row, m) in order:
+        for seq, d in enumerate(m.get("table_definitions") or []):
+            ok = accepted(d.get("table"), d.get("create_sql"))
+            defs.append((f, seq, d.get("table"), d.get("create_sql"), ok))
+            ws = row["target_workspace_id"]
+            if not ok:
+                action = "rejected"
+            elif (ws, d["table"].lower()) in declared:
+                action = "exists"
+            else:
+                declared[(ws, d["table"].lower())] = True
+                action = "create"
+            prov.append((f, seq, ws, d.get("table"), action))
+    out["defs"], out["prov"] = defs, prov
+    # quarantine
+    quar = [(f["file_id"], None, None, "body") for f in ref.files if parse_object(f["body"]) is None]
+    for f in ref.manifests:
+        for seq, it in enumerate(ref.items(f)):
+            for pno, part in enumerate((it.get("definition") or {}).get("parts") or []):
+                raw = strict_b64(part.get("payload"))
+                if raw is None:
+                    quar.append((f, seq, pno, "base64"))
+                else:
+                    try:
+                        raw.decode("utf-8")
+                    except UnicodeDecodeError:
+                        quar.append((f, seq, pno, "utf8"))
+    out["quarantine"] = quar
+    # rebinding
+    latest = {}
+    for f, (row, m) in ref.manifests.items():
+        ws = row["target_workspace_id"]
+        if ws not in latest or (row["landed_at"], f) > (latest[ws][0]["landed_at"], latest[ws][0]["file_id"]):
+            latest[ws] = (row, m)
+    rules = {}
+    for ws, (row, m) in latest.items():
+        lh = [r for r in ref.responses if r["request_kind"] == "lakehouse" and r["status_code"] == 200
+              and r["run_id"] == row["file_id"]]
+        if not lh:
+            continue
+        r = max(lh, key=lambda r: (r["fetched_at"], r["response_id"]))
+        b = parse_object(r["body"]) or {}
+        ep = (b.get("properties") or {}).get("sqlEndpointProperties") or {}
+        if ep.get("provisioningStatus") == "Success" and ep.get("connectionString") and ep.get("id"):
+            old = m.get("sqlEndPointProperties") or {}
+            rules[ws] = (row["file_id"], old.get("connectionString"), old.get("id"),
+                         ep["connectionString"], ep["id"])
+    out["rules"] = rules
+    bindings = []
+    for b in rows(base_dir, "model_datasources"):
+        rule = rules.get(b["workspace_id"])
+        hit = bool(rule and b["model_name"] == "TLM_Overview_SM" and b["datasource_type"] == "Sql"
+                   and b["server"] == rule[1] and b["database_name"] == rule[2])
+        bindings.append((b["model_id"], b["workspace_id"], b["model_name"], b["datasource_type"],
+                         rule[3] if hit else b["server"], rule[4] if hit else b["database_name"], hit))
+    out["bindings"] = bindings
+    return out

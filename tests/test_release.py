@@ -87,3 +87,62 @@ def test_replanning_after_deployment_creates_nothing(spark, case):
                            F.lit(0).alias("page_no"), F.lit(0).alias("pos"))
     replanned = plan_upserts(release.items, after)
     assert replanned.where(F.col("action") == "create").count() == 0
+
+
+@pytest.fixture(scope="module")
+def extras(case):
+    from release_reference import reference_extras
+    base, ref = case
+    return reference_extras(ref, base)
+
+
+def test_matches_and_drift(spark, case, extras):
+    base, _ = case
+    _same([tuple(r) for r in D.match_existing_items(spark, base).collect()], extras["match"])
+    _same([tuple(r) for r in D.catalog_drift(spark, base).collect()], extras["drift"])
+
+
+def test_catalog_after_deployment(spark, case, extras):
+    base, _ = case
+    _same([tuple(r) for r in D.apply_item_upserts(spark, base).collect()], extras["after"])
+
+
+def test_seed_pairs_and_table_definitions(spark, case, extras):
+    base, _ = case
+    _same([tuple(r) for r in D.manifest_seed_pairs(spark, base).collect()], extras["seeds"])
+    _same([tuple(r) for r in D.manifest_table_definitions(spark, base).collect()], extras["defs"])
+    _same([tuple(r) for r in D.provision_lakehouse_tables(spark, base).collect()], extras["prov"])
+
+
+def test_decode_quarantine(spark, case, extras):
+    base, _ = case
+    _same([tuple(r) for r in D.payload_decode_quarantine(spark, base).collect()],
+          extras["quarantine"])
+
+
+def test_rebinding(spark, case, extras):
+    import json
+    base, _ = case
+    _same([tuple(r) for r in D.rebind_model_sources(spark, base).collect()], extras["bindings"])
+    got = {r.workspace_id: (r.file_id, json.loads(r.request))
+           for r in D.render_rebind_requests(spark, base).collect()}
+    exp = {ws: (f, {"updateDetails": [{
+        "datasourceSelector": {"datasourceType": "Sql",
+                               "connectionDetails": {"server": os_, "database": od}},
+        "connectionDetails": {"server": ns, "database": nd}}]})
+        for ws, (f, os_, od, ns, nd) in extras["rules"].items()}
+    assert got == exp
+
+
+def test_deploy_release_items(spark, case):
+    base, ref = case
+    rows = D.deploy_release(spark, base).collect()
+    import base64 as b64
+    exp = []
+    for f in ref.manifests:
+        texts = ref.rewritten(f)
+        for p, it in zip(ref.plan(f), ref.items(f)):
+            payload = (b64.b64encode(texts[p["seq"]].encode()).decode() if p["seq"] in texts else None)
+            exp.append((f, p["seq"], p["org_id"], it.get("displayName"), it.get("type"), p["action"],
+                        p["target_id"], payload))
+    _same([tuple(r) for r in rows], exp)
