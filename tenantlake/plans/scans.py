@@ -102,6 +102,19 @@ def scan_dataset_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         F.transform("t.columns", lambda c: c["dataType"]).alias("column_types"))
 
 
+
+SCAN_DATASET_TABLES_SQL = CURRENT_SCANS_CTE + """
+, ds AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.datasets[*]') AS JSON[])) AS d FROM cur c),
+t AS (SELECT workspace_id, d->>'id' AS dataset_id, CAST(g.i AS INTEGER) AS table_pos,
+             json_extract(d, '$.tables[' || g.i || ']') AS t
+      FROM ds, generate_series(0, CAST(coalesce(json_array_length(d, '$.tables'), 0) AS BIGINT) - 1) AS g(i))
+SELECT workspace_id, dataset_id, table_pos, t->>'name' AS table_name,
+       CAST(coalesce(json_array_length(t, '$.columns'), 0) AS INTEGER) AS column_count,
+       CAST(coalesce(json_array_length(t, '$.measures'), 0) AS INTEGER) AS measure_count,
+       json_extract_string(t, '$.columns[*].dataType') AS column_types
+FROM t
+"""
+
 def scan_datasources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data source usages of semantic models in current scans."""
     uses = _datasets(_current(spark, base_dir)).select(
@@ -113,6 +126,18 @@ def scan_datasources(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("u.connectionDetails.database").alias("database"))
 
 
+
+SCAN_DATASOURCES_SQL = CURRENT_SCANS_CTE + """
+, ds AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.datasets[*]') AS JSON[])) AS d FROM cur c),
+u AS (SELECT workspace_id, d->>'id' AS dataset_id, CAST(g.i AS INTEGER) AS pos,
+             json_extract(d, '$.datasourceUsages[' || g.i || ']') AS u
+      FROM ds, generate_series(0, CAST(coalesce(json_array_length(d, '$.datasourceUsages'), 0) AS BIGINT) - 1) AS g(i))
+SELECT workspace_id, dataset_id, pos, json_extract_string(u, '$.datasourceType') AS datasource_type,
+       json_extract_string(u, '$.connectionDetails.server') AS server,
+       json_extract_string(u, '$.connectionDetails.database') AS database
+FROM u
+"""
+
 def _access_entries(scans: DataFrame) -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(r) for r in ACCESS_RIGHTS]),
                             F.col("u.workspaceUserAccessRight"))
@@ -134,6 +159,20 @@ def scan_access_rights(spark: SparkSession, base_dir: str) -> DataFrame:
     return best.select("workspace_id", "identifier", "b.principal_type", "b.access_right")
 
 
+
+SCAN_ACCESS_RIGHTS_SQL = CURRENT_SCANS_CTE + """
+, us AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.users[*]') AS JSON[])) AS u FROM cur c),
+e AS (SELECT workspace_id, lower(trim(json_extract_string(u, '$.identifier'))) AS identifier,
+             json_extract_string(u, '$.principalType') AS principal_type,
+             json_extract_string(u, '$.workspaceUserAccessRight') AS access_right,
+             CASE json_extract_string(u, '$.workspaceUserAccessRight') WHEN 'Admin' THEN 1 WHEN 'Member' THEN 2
+                  WHEN 'Contributor' THEN 3 WHEN 'Viewer' THEN 4 ELSE 5 END AS r
+      FROM us)
+SELECT workspace_id, identifier, arg_min(principal_type, (r, principal_type)) AS principal_type,
+       arg_min(access_right, (r, principal_type)) AS access_right
+FROM e GROUP BY 1, 2
+"""
+
 def external_user_access(spark: SparkSession, base_dir: str) -> DataFrame:
     """Guest accounts (``#ext#`` in the identifier) and their strongest right
     per workspace in current scans."""
@@ -143,6 +182,19 @@ def external_user_access(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.min_by("access_right", "__rank").alias("access_right")))
 
 
+
+EXTERNAL_USER_ACCESS_SQL = CURRENT_SCANS_CTE + """
+, us AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.users[*]') AS JSON[])) AS u FROM cur c),
+e AS (SELECT workspace_id, lower(trim(json_extract_string(u, '$.identifier'))) AS identifier,
+             json_extract_string(u, '$.principalType') AS principal_type,
+             json_extract_string(u, '$.workspaceUserAccessRight') AS access_right,
+             CASE json_extract_string(u, '$.workspaceUserAccessRight') WHEN 'Admin' THEN 1 WHEN 'Member' THEN 2
+                  WHEN 'Contributor' THEN 3 WHEN 'Viewer' THEN 4 ELSE 5 END AS r
+      FROM us)
+SELECT workspace_id, identifier, arg_min(access_right, r) AS access_right
+FROM e WHERE contains(identifier, '#ext#') GROUP BY 1, 2
+"""
+
 def orphaned_workspaces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active shared workspaces whose current access list has no Admin."""
     cur = _current(spark, base_dir).where(
@@ -180,6 +232,16 @@ def personal_workspace_items(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("c.items").cast("int").alias("items")))
 
 
+
+PERSONAL_WORKSPACE_ITEMS_SQL = CURRENT_SCANS_CTE + """
+, kinds(kind) AS (VALUES ('reports'), ('dashboards'), ('datasets'), ('dataflows'), ('notebooks'),
+                         ('lakehouses'), ('datapipelines'), ('warehouses'))
+SELECT c.workspace_id, c.doc->>'name' AS workspace_name, k.kind AS item_kind,
+       CAST(json_array_length(c.doc, '$.' || k.kind) AS INTEGER) AS items
+FROM cur c, kinds k
+WHERE c.doc->>'type' = 'PersonalGroup' AND coalesce(json_array_length(c.doc, '$.' || k.kind), 0) > 0
+"""
+
 def datasource_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data sources used by semantic models across the tenant, with the
     number of datasets and workspaces using each."""
@@ -193,6 +255,18 @@ def datasource_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("workspace_id").alias("workspaces")))
 
 
+
+DATASOURCE_INVENTORY_SQL = CURRENT_SCANS_CTE + """
+, ds AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.datasets[*]') AS JSON[])) AS d FROM cur c),
+u AS (SELECT workspace_id, d->>'id' AS dataset_id,
+             unnest(CAST(json_extract(d, '$.datasourceUsages[*]') AS JSON[])) AS u FROM ds)
+SELECT json_extract_string(u, '$.datasourceType') AS datasource_type,
+       lower(trim(json_extract_string(u, '$.connectionDetails.server'))) AS server,
+       json_extract_string(u, '$.connectionDetails.database') AS database,
+       count(DISTINCT dataset_id) AS datasets, count(DISTINCT workspace_id) AS workspaces
+FROM u GROUP BY 1, 2, 3
+"""
+
 def unused_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items of current scans that no activity ever touched."""
     items = (item_entries(_current(spark, base_dir))
@@ -204,6 +278,13 @@ def unused_items(spark: SparkSession, base_dir: str) -> DataFrame:
         "workspace_id", "item_kind", "item_id", "item_name")
 
 
+
+UNUSED_ITEMS_SQL = "WITH items AS (" + SCAN_ITEMS_SQL.replace("WITH cur AS", "WITH cur AS", 1) + """)
+SELECT workspace_id, item_kind, item_id, min(item_name) AS item_name FROM items
+WHERE item_id NOT IN (SELECT item_id FROM activity_log WHERE item_id IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
 def lineage_edges(scans: DataFrame) -> DataFrame:
     """Dependency edges of current scans: a report or dashboard on its
     dataset, a dataset on its upstream datasets and dataflows."""
