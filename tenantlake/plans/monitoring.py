@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ _RUN_LOG = T.StructType([
 
 def _run_log(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(_RUN_LOG).parquet(f"{root}/_run_log")
+        return spark.read.schema(_RUN_LOG).parquet(f"{root}/_run_log/*")
     except Exception:  # no run has finished a feed yet
         return spark.createDataFrame([], _RUN_LOG)
 
@@ -130,7 +131,8 @@ def _raw_rows(spark: SparkSession, feed: str, landed: DataFrame, raw: str, run_i
 
 
 def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str,
-                      mode: str = "initial", run_id: str | None = None) -> str:
+                      mode: str = "initial", run_id: str | None = None,
+                      parallel_feeds: int = 4) -> str:
     """Land and curate every feed in ``landed`` (feed name to DataFrame)
     under ``root``. ``mode`` is ``initial`` (ignore earlier watermarks) or
     ``incremental``. Pass the ``run_id`` of an interrupted run to resume it:
@@ -142,9 +144,8 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
     done = {r.feed for r in log.where(F.col("run_id") == run_id).select("feed").collect()}
     marks = {r.feed: r.wm for r in log.groupBy("feed").agg(F.max("watermark").alias("wm"))
              .collect()}
-    for feed, df in landed.items():
-        if feed in done:
-            continue
+
+    def load_feed(feed: str, df: DataFrame) -> None:
         watermark = marks.get(feed) if mode == "incremental" else None
         batch = _raw_rows(spark, feed, df, f"{root}/raw", run_id, watermark)
         stats = batch.agg(F.max(FEEDS[feed]).alias("wm"), F.count(F.lit(1)).alias("n")).first()
@@ -153,7 +154,15 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
         entry = spark.createDataFrame(
             [(run_id, feed, mode, stats.wm or watermark, int(stats.n),
               dt.datetime.now(dt.timezone.utc))], _RUN_LOG)
-        entry.write.mode("append").parquet(f"{root}/_run_log")
+        # one folder per run and feed: finishing a feed is a single write
+        entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/_run_log/{run_id}-{feed}")
+
+    # Feeds are independent: their Spark jobs run concurrently from driver
+    # threads and share the cluster.
+    todo = [(feed, df) for feed, df in landed.items() if feed not in done]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_feeds, len(todo) or 1))) as pool:
+        for f in [pool.submit(load_feed, feed, df) for feed, df in todo]:
+            f.result()
     return run_id
 
 

@@ -75,3 +75,24 @@ def test_ensure_tables_creates_missing_only(spark):
     spark.sql(f"INSERT INTO `{db}`.t1 VALUES ('x', 1)")
     assert ensure_tables(spark, defs[:2], db, loc) == [("t1", "exists"), ("t2", "exists")]
     assert spark.table(f"`{db}`.t1").count() == 1
+
+
+@pytest.mark.slow
+def test_lakehouse_refresh_laws(spark):
+    from tenantlake.plans.monitoring import FEEDS, curated_row_counts, refresh_lakehouse
+    base = data_dir("sf0.01")
+    landed = {f: read_table(spark, base, f) for f in FEEDS}
+    one = run_folder(spark, "test_lakehouse_one")
+    refresh_lakehouse(spark, landed, one, "initial")
+    once = sorted(tuple(r) for r in curated_row_counts(spark, one).collect())
+    two = run_folder(spark, "test_lakehouse_two")
+    cut = dt.datetime(2026, 10, 1)
+    run = refresh_lakehouse(spark, {f: df.where(F.col(ts) < cut) for (f, ts), df in
+                                    zip(FEEDS.items(), landed.values())}, two, "initial")
+    # resuming the finished run reloads nothing
+    refresh_lakehouse(spark, landed, two, "initial", run_id=run)
+    refresh_lakehouse(spark, landed, two, "incremental")
+    assert sorted(tuple(r) for r in curated_row_counts(spark, two).collect()) == once
+    # an incremental run with no new input changes no count
+    refresh_lakehouse(spark, landed, two, "incremental")
+    assert sorted(tuple(r) for r in curated_row_counts(spark, two).collect()) == once
