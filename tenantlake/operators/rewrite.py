@@ -10,9 +10,10 @@ Instead, the pairs that can act on a text are found with a join:
 
 * GUID-shaped ids occurring in the text are extracted once and joined to the
   crosswalk on equality;
-* pairs whose old id can appear only through an earlier replacement (it
-  occurs inside some new id of the same crosswalk) and pairs whose old id is
-  not GUID-shaped are always included.
+* ids introduced by a matched replacement are followed the same way, round
+  by round (a cascade A to B, then B to C);
+* old ids that are not GUID-shaped are matched by containment inside the
+  join.
 
 Only those pairs are folded over the text, in crosswalk order, with Spark's
 ``replace``; any other pair would not change the text.
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import GUID_PATTERN, is_guid
+from tenantlake.session import shared_root
 
 
 def _pairs(crosswalk: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -35,25 +37,52 @@ def _pairs(crosswalk: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def applicable_pairs(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str],
-                     text: str = "text", seq: str = "seq",
-                     earlier_only: bool = True) -> DataFrame:
+                     text: str = "text", seq: str = "seq", earlier_only: bool = True,
+                     cascade: bool = True) -> DataFrame:
     """Per text row ``(*scope, seq)``, the crosswalk pairs that can change it:
-    ``*scope, seq, p_seq, old_id, new_id``."""
+    ``*scope, seq, p_seq, old_id, new_id``.
+
+    GUID-shaped old ids are matched by joining the GUID tokens of the text
+    with the crosswalk. With ``cascade``, the new ids of matched pairs are
+    followed the same way (a replacement can introduce an id a later pair
+    replaces), round by round until no pair is added; rounds are as many as
+    the longest chain of such replacements. Old ids of any other shape are
+    matched by a containment condition inside the join."""
     scope = list(scope)
     pairs = _pairs(crosswalk, scope)
-    tokens = (texts.select(*scope, F.col(seq).alias("seq"),
-                           F.explode(F.array_distinct(F.regexp_extract_all(
-                               F.col(text), F.lit(GUID_PATTERN), 0))).alias("old_id")))
-    by_token = tokens.join(pairs, [*scope, "old_id"])
-    new_tokens = (pairs.select(*scope, F.explode(F.regexp_extract_all(
-        "new_id", F.lit(GUID_PATTERN), 0)).alias("old_id")).distinct())
-    always = (pairs.join(new_tokens, [*scope, "old_id"], "left_semi")
-              .unionByName(pairs.where(~is_guid("old_id"))))
-    by_rule = texts.select(*scope, F.col(seq).alias("seq")).join(always, scope)
-    found = by_token.unionByName(by_rule)
-    if earlier_only:
-        found = found.where(F.col("p_seq") < F.col("seq"))
-    return found.dropDuplicates([*scope, "seq", "p_seq"])
+    guid_pairs = pairs.where(is_guid("old_id"))
+    other_pairs = pairs.where(~is_guid("old_id"))
+
+    def earlier(df: DataFrame) -> DataFrame:
+        return df.where(F.col("p_seq") < F.col("seq")) if earlier_only else df
+
+    tokens = texts.select(*scope, F.col(seq).alias("seq"),
+                          F.explode(F.array_distinct(F.regexp_extract_all(
+                              F.col(text), F.lit(GUID_PATTERN), 0))).alias("old_id"))
+    hits = earlier(tokens.join(guid_pairs, [*scope, "old_id"]))
+    t = texts.select(*scope, F.col(seq).alias("seq"), F.col(text).alias("__text"))
+    by_containment = earlier(
+        t.join(other_pairs, [t[c] == other_pairs[c] for c in scope]
+               + [F.instr(t["__text"], other_pairs["old_id"]) > 0])
+        .select(*[t[c] for c in scope], "seq", "p_seq", "old_id", "new_id"))
+    hits = hits.unionByName(by_containment)
+    if cascade:
+        shared_root(texts.sparkSession)
+        hits = hits.checkpoint(eager=True)
+        frontier = hits
+        while True:
+            introduced = (frontier.select(*scope, "seq", F.explode(F.regexp_extract_all(
+                "new_id", F.lit(GUID_PATTERN), 0)).alias("old_id")).distinct())
+            more = (earlier(introduced.join(guid_pairs, [*scope, "old_id"]))
+                    .join(hits.select(*scope, "seq", "p_seq"), [*scope, "seq", "p_seq"],
+                          "left_anti")
+                    .dropDuplicates([*scope, "seq", "p_seq"]))
+            more = more.checkpoint(eager=True)
+            if more.isEmpty():
+                break
+            hits = hits.unionByName(more)
+            frontier = more
+    return hits.dropDuplicates([*scope, "seq", "p_seq"])
 
 
 def rewrite_ids(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = ("file_id",),

@@ -403,7 +403,8 @@ def unresolved_id_references(spark: SparkSession, base_dir: str) -> DataFrame:
     release = Release(spark, base_dir)
     texts = release.rewritten.select("file_id", "seq", "text_out")
     olds = release.crosswalk.select("file_id", "seq", "old_id", F.col("old_id").alias("new_id"))
-    cands = applicable_pairs(texts, olds, ["file_id"], text="text_out", earlier_only=False)
+    cands = applicable_pairs(texts, olds, ["file_id"], text="text_out", earlier_only=False,
+                             cascade=False)
     return (cands.select("file_id", "seq", "old_id").distinct()
             .join(texts, ["file_id", "seq"])
             .withColumn("occurrences", count_occurrences(F.col("text_out"), F.col("old_id")))
@@ -418,7 +419,7 @@ def item_dependency_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     texts = first_part_texts(items)
     ids = items.select("file_id", "seq", F.col("org_id").alias("old_id"),
                        F.col("org_id").alias("new_id"))
-    refs = applicable_pairs(texts, ids, ["file_id"], earlier_only=False)
+    refs = applicable_pairs(texts, ids, ["file_id"], earlier_only=False, cascade=False)
     edges = (refs.where(F.col("p_seq") != F.col("seq"))
              .join(texts.select("file_id", "seq", "text"), ["file_id", "seq"])
              .where(F.col("text").contains(F.col("old_id")))
