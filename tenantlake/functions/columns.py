@@ -3,6 +3,8 @@ so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,3 +72,34 @@ def strict_double(c: str | Column) -> Column:
 def null_safe_changed(prev: Column, cur: Column) -> Column:
     """True when a value differs from the previous one, NULL being a value."""
     return ~prev.eqNullSafe(cur)
+
+
+def cast_columns(df, types: dict[str, str], strict: bool = True):
+    """``df`` with the named columns cast to the given types. Strict casts
+    fail the job on a value that does not convert (ANSI); otherwise such
+    values become NULL."""
+    return df.withColumns({c: (F.col(c).cast(t) if strict else F.col(c).try_cast(t))
+                           for c, t in types.items()})
+
+
+def extract_fields(df, paths: dict[str, str], require: tuple[str, ...] = ()):
+    """Project nested fields: ``paths`` maps output names to dotted paths
+    (``a.b.c``, array elements as ``a[0].b``; a missing element is NULL, not
+    an error); rows missing any field named in ``require`` are dropped."""
+    def tolerant(path: str) -> str:
+        while True:
+            m = re.search(r"([A-Za-z_][\w.]*(?:\([^()]*\))?)\[(\d+)\]", path)
+            if not m:
+                return path
+            path = path[:m.start()] + f"get({m.group(1)}, {m.group(2)})" + path[m.end():]
+
+    out = df.select(*[F.expr(tolerant(p)).alias(name) for name, p in paths.items()])
+    for name in require:
+        out = out.where(F.col(name).isNotNull())
+    return out
+
+
+def nest_to_json(layout: Column, keep_nulls: bool = True) -> Column:
+    """Render a nested ``struct``/``array`` layout as JSON text; NULL fields
+    are written as ``null`` unless ``keep_nulls`` is false."""
+    return F.to_json(layout, {"ignoreNullFields": "false" if keep_nulls else "true"})

@@ -100,3 +100,11 @@ def rebind_sources(bindings: DataFrame, rules: DataFrame, models: Sequence[str])
         F.when(hit, F.col("new_server")).otherwise(F.col("server")).alias("server"),
         F.when(hit, F.col("new_database")).otherwise(F.col("database_name")).alias("database_name"),
         hit.alias("rebound"))
+
+
+def filter_mapped(df: DataFrame, crosswalk: DataFrame, column: str, keep: bool = True,
+                  scope: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is (``keep``) or is not an old id of
+    the crosswalk (within ``scope``), as a semi or anti join."""
+    olds = crosswalk.select(*scope, F.col("old_id").alias(column)).distinct()
+    return df.join(olds, [*scope, column], "left_semi" if keep else "left_anti")

@@ -105,3 +105,10 @@ def ensure_tables(spark: SparkSession, definitions: Iterable[tuple[str, str]], d
         present.add(table.lower())
         actions.append((table, "create"))
     return actions
+
+
+def static_dimension(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
+                     ) -> DataFrame:
+    """A small lookup table from literal rows (hand-kept dimensions such as
+    regions), with an explicit schema rather than inferred types."""
+    return spark.createDataFrame(list(rows), schema)

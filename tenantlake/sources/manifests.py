@@ -105,3 +105,18 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     whatever its continuation token says."""
     return (pages.select("*", F.posexplode("b.value").alias("pos", "e")).drop("b")
             .withColumn("pos", F.col("pos").cast("int")))
+
+
+def read_manifest_files(spark, path: str) -> DataFrame:
+    """Read manifest documents stored as JSON files (one document per file,
+    possibly spanning lines) under ``path`` with the explicit schema, keyed
+    by the source file. Returns ``file_path, m, valid`` like
+    :func:`parse_manifests`."""
+    df = (spark.read.schema(MANIFEST_SCHEMA)
+          .option("multiLine", True).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", "_corrupt_record")
+          .json(path))
+    cols = [c for c in df.columns]
+    return df.select(F.col("_metadata.file_path").alias("file_path"),
+                     F.struct(*cols).alias("m")).withColumn(
+        "valid", F.col("m._corrupt_record").isNull())

@@ -199,3 +199,42 @@ def test_graph_levels_and_reachability(spark):
                    4: (None, True), 5: (None, False), 6: (0, False)}
     reach = {(r.src, r.dst): r.hops for r in reachability(edges, scope=["f"]).collect()}
     assert reach[(0, 2)] == 2 and reach[(3, 3)] == 2 and reach[(5, 4)] == 2
+
+
+def test_small_helpers(spark):
+    import json
+    import os
+    from tenantlake.functions.columns import cast_columns, extract_fields, nest_to_json
+    from tenantlake.operators.reconcile import filter_mapped
+    from tenantlake.operators.tables import static_dimension
+    from tenantlake.session import run_folder
+    from tenantlake.sources.manifests import read_manifest_files
+    # made-up region rows for the test, with non-ASCII names and negative coordinates
+    dim = static_dimension(spark, [("Europe", "Nørd", -1.5, 2.25, "Ålesund")],
+                           "continent string, region string, latitude double, longitude double, "
+                           "location string")
+    assert dim.first().region == "Nørd"
+    typed = cast_columns(spark.createDataFrame([("1", "2.5")], "a string, b string"),
+                         {"a": "int", "b": "double"})
+    assert tuple(typed.first()) == (1, 2.5)
+    nested = spark.createDataFrame([({"x": {"y": "v"}, "arr": [{"z": 1}]},)],
+                                   "s struct<x:struct<y:string>, arr:array<struct<z:int>>>")
+    got = extract_fields(nested, {"y": "s.x.y", "z": "s.arr[0].z", "w": "s.arr[1].z"},
+                         require=("y",))
+    assert tuple(got.first()) == ("v", 1, None)
+    text = spark.range(1).select(nest_to_json(F.struct(F.lit(None).cast("string").alias("a"),
+                                                       F.array(F.lit(1)).alias("b")))).first()[0]
+    assert json.loads(text) == {"a": None, "b": [1]}
+    items = spark.createDataFrame([("a",), ("b",)], "org_id string")
+    cw = spark.createDataFrame([(0, "a", "n")], "seq int, old_id string, new_id string")
+    assert [r.org_id for r in filter_mapped(items, cw, "org_id").collect()] == ["a"]
+    assert [r.org_id for r in filter_mapped(items, cw, "org_id", keep=False).collect()] == ["b"]
+    folder = run_folder(spark, "test_manifest_files")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "one.json"), "w") as f:
+        f.write('{"old_workspace": "w",\n "items": [{"org_id": "i", "displayName": "n", "type": "T"}]}')
+    with open(os.path.join(folder, "two.json"), "w") as f:
+        f.write('{"old_workspace": "truncated", "items": [')   # made up: a truncated document
+    got = {os.path.basename(r.file_path): r for r in read_manifest_files(spark, folder).collect()}
+    assert got["one.json"].valid and got["one.json"].m.items[0].org_id == "i"
+    assert not got["two.json"].valid
