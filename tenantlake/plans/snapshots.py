@@ -418,3 +418,51 @@ SELECT item_id, workspace_id, capacity_id, average_duration, median_duration
 FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date DESC, extracted_at DESC) rn
       FROM refreshables) t WHERE rn = 1 AND average_duration > 3600
 """
+
+
+def capacity_sku_by_day(capacity_snapshots: DataFrame, last_day: F.Column) -> DataFrame:
+    """As-of view of capacity SKUs: one row per capacity and calendar day
+    from its first snapshot date to ``last_day`` with the SKU of its latest
+    snapshot on or before that day. Snapshots are weekly, so expanding each
+    snapshot's validity interval into days gives a small table that an
+    equi-join can use, instead of a range join against the facts."""
+    rows = snapshot_rows(capacity_snapshots, ["capacity_id"]).select(
+        "capacity_id", "snapshot_date", "sku")
+    w = Window.partitionBy("capacity_id").orderBy("snapshot_date")
+    valid_to = F.coalesce(F.date_sub(F.lead("snapshot_date").over(w), 1), last_day)
+    return (rows.withColumn("__to", valid_to)
+            .where(F.col("__to") >= F.col("snapshot_date"))
+            .select("capacity_id", "sku",
+                    F.explode(F.sequence("snapshot_date", "__to")).alias("activity_date")))
+
+
+def capacity_activity_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Activities, distinct users and capacities per day and capacity SKU,
+    each activity counted under the SKU its capacity had that day (its
+    latest snapshot on or before the day; NULL before the first one).
+    Activities off capacity are left out."""
+    from tenantlake.plans.activity import activities
+    acts = activities(spark, base_dir).where(F.col("capacity_id").isNotNull())
+    last_day = acts.select(F.max("activity_date")).scalar()
+    skus = capacity_sku_by_day(read_table(spark, base_dir, "capacity_snapshots"), last_day)
+    return (acts.join(skus, ["capacity_id", "activity_date"], "left")
+            .groupBy("activity_date", "sku")
+            .agg(F.count(F.lit(1)).alias("activities"),
+                 F.count_distinct("user_key").alias("users"),
+                 F.count_distinct("capacity_id").alias("capacities")))
+
+
+CAPACITY_ACTIVITY_BY_SKU_SQL = """
+WITH acts AS (
+  SELECT *, lower(trim(user_id)) AS user_key,
+         CAST(timezone('UTC', creation_time) AS DATE) AS activity_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY extracted_at DESC) AS rn
+        FROM activity_log) t
+  WHERE rn = 1 AND capacity_id IS NOT NULL
+), caps AS """ + _dedup_sql("capacity_snapshots", "capacity_id") + """
+SELECT a.activity_date, c.sku, count(*) AS activities, count(DISTINCT a.user_key) AS users,
+       count(DISTINCT a.capacity_id) AS capacities
+FROM acts a ASOF LEFT JOIN caps c
+  ON c.capacity_id = a.capacity_id AND c.snapshot_date <= a.activity_date
+GROUP BY 1, 2
+"""
