@@ -192,7 +192,7 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
     rows are never lost. The merged days are checkpointed before the
     overwrite, since the write replaces what the merge read.
 
-    Returns a small run record (days rewritten, rows of the batch)."""
+    Returns a small run record: the mode and the number of rewritten days."""
     checked = quarantine_reasons(batch)
     bad = checked.where(F.col("reason").isNotNull())
     (bad.withColumn("load_date", utc_date("extracted_at"))
@@ -218,8 +218,9 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
                             [F.col("extracted_at").desc()])
     shared_root(spark)
     merged = merged.checkpoint(eager=True)
+    rewritten = merged.select("activity_date").distinct().count()
     write_partitions(merged.select(*ACTIVITY_COLUMNS), table, ["activity_date"])
-    return {"mode": "incremental", "days": merged.select("activity_date").distinct().count()}
+    return {"mode": "incremental", "days": rewritten}
 
 
 def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int = 4,

@@ -131,17 +131,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id ORDER BY snapshot_d
 def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, chunks: int = 4
                                   ) -> DataFrame:
     """Activities per workspace and UTC hour from the activity feed read as a
-    stream. Repeated and re-extracted rows are dropped by a stateful
-    de-duplication on ``activity_id``; the windowed counts are emitted in
-    update mode and upserted, so late rows revise their window."""
+    stream. Each window counts distinct activities: repeated and
+    re-extracted rows are dropped by a stateful de-duplication on
+    (activity, workspace, hour); the counts are emitted in update mode and
+    upserted, so late rows revise their window."""
     use_utc(spark)
     folder = run_folder(spark, "stream_hourly")
     stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
-    counts = (stream.select("activity_id", "workspace_id", "creation_time")
-              .dropDuplicates(["activity_id"])
-              .groupBy("workspace_id", F.window("creation_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("activities"))
-              .select("workspace_id", F.col("w.start").alias("window_start"), "activities"))
+    hour = F.date_trunc("hour", "creation_time").alias("window_start")
+    counts = (stream.select("activity_id", "workspace_id", hour)
+              .dropDuplicates(["activity_id", "workspace_id", "window_start"])
+              .groupBy("workspace_id", "window_start")
+              .agg(F.count(F.lit(1)).alias("activities")))
     table = f"{folder}/hourly"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
