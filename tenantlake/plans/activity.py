@@ -483,8 +483,11 @@ def tenant_activity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
         capacity_attributes(spark, base_dir).select("capacity_id", "region", "continent"),
         "capacity_id", "left")
     levels = ["continent", "region", "capacity_id", "activity"]
-    return (acts.rollup(*levels)
-            .agg(F.count(F.lit(1)).alias("activities"),
+    # One row per finest group and user first: the rollup then expands
+    # these rows, not every activity, into its five grouping sets.
+    per_user = acts.groupBy(*levels, "user_key").agg(F.count(F.lit(1)).alias("n"))
+    return (per_user.rollup(*levels)
+            .agg(F.sum("n").alias("activities"),
                  F.count_distinct("user_key").alias("users"),
                  F.grouping_id().alias("gid"))
             .withColumn("level", (F.lit(4) - F.bit_count("gid")).cast("int"))

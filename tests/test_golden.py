@@ -238,3 +238,25 @@ def test_small_helpers(spark):
     got = {os.path.basename(r.file_path): r for r in read_manifest_files(spark, folder).collect()}
     assert got["one.json"].valid and got["one.json"].m.items[0].org_id == "i"
     assert not got["two.json"].valid
+
+
+def test_connection_specs_for_missing_names(spark):
+    import json
+    from oracle import data_dir
+    from tenantlake.plans.deployment import render_connection_specs
+    # a made-up connection name that no landed listing holds
+    endpoints = [("made-up admin", "https://made-up.example/admin", "https://made-up.example")]
+    rows = render_connection_specs(spark, data_dir("sf0.01"), endpoints).collect()
+    assert [r.connection_name for r in rows] == ["made-up admin"]
+    assert json.loads(rows[0].spec) == {
+        "connectivityType": "ShareableCloud", "displayName": "made-up admin",
+        "connectionDetails": {"type": "WebForPipeline", "creationMethod": "WebForPipeline.Contents",
+                              "parameters": [
+                                  {"dataType": "Text", "name": "baseUrl",
+                                   "value": "https://made-up.example/admin"},
+                                  {"dataType": "Text", "name": "audience",
+                                   "value": "https://made-up.example"}]},
+        "privacyLevel": "Organizational",
+        "credentialDetails": {"singleSignOnType": "None", "connectionEncryption": "NotEncrypted",
+                              "skipTestConnection": False,
+                              "credentials": {"credentialType": "Anonymous"}}}
