@@ -67,21 +67,29 @@ def applicable_pairs(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str
         .select(*[t[c] for c in scope], "seq", "p_seq", "old_id", "new_id"))
     hits = hits.unionByName(by_containment)
     if cascade:
+        # Only a pair whose old id occurs in some new id of its crosswalk can
+        # be reached through a replacement; that set comes from the crosswalk
+        # alone and is usually empty, in which case no round runs.
         shared_root(texts.sparkSession)
-        hits = hits.checkpoint(eager=True)
-        frontier = hits
-        while True:
-            introduced = (frontier.select(*scope, "seq", F.explode(F.regexp_extract_all(
-                "new_id", F.lit(GUID_PATTERN), 0)).alias("old_id")).distinct())
-            more = (earlier(introduced.join(guid_pairs, [*scope, "old_id"]))
-                    .join(hits.select(*scope, "seq", "p_seq"), [*scope, "seq", "p_seq"],
-                          "left_anti")
-                    .dropDuplicates([*scope, "seq", "p_seq"]))
-            more = more.checkpoint(eager=True)
-            if more.isEmpty():
-                break
-            hits = hits.unionByName(more)
-            frontier = more
+        introducible = (pairs.select(*scope, F.explode(F.regexp_extract_all(
+            "new_id", F.lit(GUID_PATTERN), 0)).alias("old_id")).distinct())
+        cascadable = guid_pairs.join(introducible, [*scope, "old_id"], "left_semi")
+        cascadable = cascadable.checkpoint(eager=True)
+        if not cascadable.isEmpty():
+            hits = hits.checkpoint(eager=True)
+            frontier = hits
+            while True:
+                introduced = (frontier.select(*scope, "seq", F.explode(F.regexp_extract_all(
+                    "new_id", F.lit(GUID_PATTERN), 0)).alias("old_id")).distinct())
+                more = (earlier(introduced.join(cascadable, [*scope, "old_id"]))
+                        .join(hits.select(*scope, "seq", "p_seq"), [*scope, "seq", "p_seq"],
+                              "left_anti")
+                        .dropDuplicates([*scope, "seq", "p_seq"]))
+                more = more.checkpoint(eager=True)
+                if more.isEmpty():
+                    break
+                hits = hits.unionByName(more)
+                frontier = more
     return hits.dropDuplicates([*scope, "seq", "p_seq"])
 
 

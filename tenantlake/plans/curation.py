@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -192,7 +193,7 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
     rows are never lost. The merged days are checkpointed before the
     overwrite, since the write replaces what the merge read.
 
-    Returns a small run record: the mode and the number of rewritten days."""
+    Returns a small run record: the mode and the first day of the lookback."""
     checked = quarantine_reasons(batch)
     bad = checked.where(F.col("reason").isNotNull())
     (bad.withColumn("load_date", utc_date("extracted_at"))
@@ -207,7 +208,7 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
         last_day = None
     if last_day is None:
         write_partitions(rows, table, ["activity_date"])
-        return {"mode": "initial", "days": None}
+        return {"mode": "initial", "from_day": None}
     start = F.date_sub(F.lit(last_day), lookback_days)
     days = rows.select("activity_date").distinct().unionByName(
         current.select("activity_date").where(F.col("activity_date") >= start).distinct()
@@ -218,9 +219,8 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
                             [F.col("extracted_at").desc()])
     shared_root(spark)
     merged = merged.checkpoint(eager=True)
-    rewritten = merged.select("activity_date").distinct().count()
     write_partitions(merged.select(*ACTIVITY_COLUMNS), table, ["activity_date"])
-    return {"mode": "incremental", "days": rewritten}
+    return {"mode": "incremental", "from_day": last_day - dt.timedelta(days=lookback_days)}
 
 
 def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int = 4,

@@ -100,7 +100,9 @@ class Release:
 
     @property
     def plan(self) -> DataFrame:
-        return self._get("plan", lambda: plan_upserts(self.items, self.catalog))
+        """Checkpointed: crosswalk, texts and payloads all read it."""
+        return self._get("plan", lambda: plan_upserts(self.items, self.catalog)
+                         .checkpoint(eager=True))
 
     @property
     def crosswalk(self) -> DataFrame:
@@ -108,7 +110,8 @@ class Release:
             seeds = manifest_seed_rows(self.manifests, self.connections)
             return (seeds.select("file_id", "seq", "old_id", "new_id")
                     .unionByName(self.plan.select("file_id", "seq", F.col("org_id").alias("old_id"),
-                                                  F.col("target_id").alias("new_id"))))
+                                                  F.col("target_id").alias("new_id")))
+                    .checkpoint(eager=True))
         return self._get("crosswalk", build)
 
     @property
