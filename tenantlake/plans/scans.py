@@ -433,3 +433,47 @@ m AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY
 SELECT item_id, workspace_id, capacity_id, refresh_count FROM m
 WHERE item_id NOT IN (SELECT item_id FROM used WHERE item_id IS NOT NULL)
 """
+
+
+def guest_activity_summary(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Activities of guest accounts (``#ext#`` in the principal name) per
+    workspace over the last ``days`` days of the data, with the strongest
+    right the guest holds on that workspace in its current scan (NULL when
+    the guest holds none there), for access reviews."""
+    from tenantlake.plans.activity import activities
+    acts = activities(spark, base_dir)
+    end = acts.select(F.max("activity_date")).scalar()
+    recent = acts.where((F.col("activity_date") >= F.date_sub(end, days - 1))
+                        & F.col("user_key").contains("#ext#")
+                        & F.col("workspace_id").isNotNull())
+    per_ws = (recent.groupBy(F.col("user_key").alias("identifier"), "workspace_id")
+              .agg(F.count(F.lit(1)).alias("activities"),
+                   F.max("creation_time").alias("last_activity")))
+    rights = (_access_entries(_current(spark, base_dir))
+              .groupBy("workspace_id", "identifier")
+              .agg(F.min_by("access_right", "__rank").alias("access_right")))
+    return (per_ws.join(rights, ["workspace_id", "identifier"], "left")
+            .select("identifier", "workspace_id", "activities", "last_activity", "access_right"))
+
+
+GUEST_ACTIVITY_SUMMARY_SQL = CURRENT_SCANS_CTE + """
+, us AS (SELECT c.workspace_id, unnest(CAST(json_extract(c.doc, '$.users[*]') AS JSON[])) AS u FROM cur c),
+e AS (SELECT workspace_id, lower(trim(json_extract_string(u, '$.identifier'))) AS identifier,
+             json_extract_string(u, '$.workspaceUserAccessRight') AS access_right,
+             CASE json_extract_string(u, '$.workspaceUserAccessRight') WHEN 'Admin' THEN 1 WHEN 'Member' THEN 2
+                  WHEN 'Contributor' THEN 3 WHEN 'Viewer' THEN 4 ELSE 5 END AS r
+      FROM us),
+rights AS (SELECT workspace_id, identifier, arg_min(access_right, r) AS access_right FROM e GROUP BY 1, 2),
+acts AS (
+  SELECT *, lower(trim(user_id)) AS user_key, CAST(timezone('UTC', creation_time) AS DATE) AS activity_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY extracted_at DESC) AS rn
+        FROM activity_log) t WHERE rn = 1),
+per_ws AS (
+  SELECT user_key AS identifier, workspace_id, count(*) AS activities, max(creation_time) AS last_activity
+  FROM acts
+  WHERE activity_date >= (SELECT max(activity_date) FROM acts) - 29 AND contains(user_key, '#ext#')
+    AND workspace_id IS NOT NULL
+  GROUP BY 1, 2)
+SELECT p.identifier, p.workspace_id, p.activities, p.last_activity, r.access_right
+FROM per_ws p LEFT JOIN rights r ON r.workspace_id = p.workspace_id AND r.identifier = p.identifier
+"""
