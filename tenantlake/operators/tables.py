@@ -15,8 +15,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions present in ``df`` (dynamic overwrite), so a rerun of a date
-    replaces that date and leaves the others alone."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    replaces that date and leaves the others alone.
+
+    Rows are rebalanced on the partition columns: adaptive execution splits
+    a large partition value (a busy day) over several tasks and merges small
+    ones, so no value goes through a single task and files stay sized."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 

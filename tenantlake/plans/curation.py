@@ -128,7 +128,7 @@ def land_raw(documents: DataFrame, path: str) -> None:
     line, partitioned by feed and load date; reruns replace their
     partitions only."""
     (documents.select("line", "feed", "load_date")
-     .repartition("feed", "load_date")
+     .hint("rebalance", "feed", "load_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "load_date").text(path))
 

@@ -66,6 +66,17 @@ def dedup_stream(events: DataFrame) -> DataFrame:
                                     _SEEN_STATE, "append", GroupStateTimeout.NoTimeout))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spilling to local disk and
+    snapshotted to the checkpoint) rather than on the JVM heap: the
+    de-duplication state grows with every distinct activity and is never
+    expired. Applies to queries started afterwards."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def _replay(spark: SparkSession, base_dir: str, table: str, folder: str, chunks: int
             ) -> tuple[DataFrame, int]:
     landed = read_table(spark, base_dir, table)
@@ -79,6 +90,7 @@ def stream_activities_dedup(spark: SparkSession, base_dir: str, chunks: int = 4)
     """Replay the activity feed as a stream in landing order and keep an
     append-only table holding each activity once."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     folder = run_folder(spark, "stream_dedup")
     stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
     query = (dedup_stream(stream).writeStream.format("parquet").outputMode("append")
@@ -136,6 +148,7 @@ def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, chunks: in
     (activity, workspace, hour); the counts are emitted in update mode and
     upserted, so late rows revise their window."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     folder = run_folder(spark, "stream_hourly")
     stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
     hour = F.date_trunc("hour", "creation_time").alias("window_start")
