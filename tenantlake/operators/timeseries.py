@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int = 1800,
-               chunk_seconds: int = 3600) -> DataFrame:
+               chunk_seconds: int = 300) -> DataFrame:
     """Sessions per ``key``: a new one starts when the gap to the previous
     event exceeds ``gap_seconds`` (an equal gap continues the session).
 
+    ``chunk_seconds`` bounds the rows one task orders: a key's events are
+    sorted only within a chunk, whatever the key's total volume.
+
     Returns ``key, session_start, session_end, activities``.
     """
     gap = gap_seconds * 1_000_000

@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tenantlake.functions.columns import (decode_base64_strict, decode_payload,
                                          decode_utf8_strict, encode_payload)

@@ -2,7 +2,6 @@
 merging keeps old columns, provisioning never touches existing tables."""
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
