@@ -24,7 +24,7 @@ from tenantlake.streaming.sinks import land_in_order, upsert_by_bucket
 
 FIRST_SEEN_COLUMNS = ["activity_id", "creation_time", "first_extracted_at", "activity", "user_id",
                       "workspace_id", "item_id"]
-_FIRST_SEEN = T.StructType([
+FIRST_SEEN_SCHEMA = T.StructType([
     T.StructField("activity_id", T.StringType()),
     T.StructField("creation_time", T.TimestampType()),
     T.StructField("first_extracted_at", T.TimestampType()),
@@ -62,7 +62,7 @@ def dedup_stream(events: DataFrame) -> DataFrame:
     return (events.select("activity_id", "creation_time", "extracted_at", "activity", "user_id",
                           "workspace_id", "item_id")
             .groupBy("activity_id")
-            .applyInPandasWithState(_first_emitter(list(FIRST_SEEN_COLUMNS)), _FIRST_SEEN,
+            .applyInPandasWithState(_first_emitter(list(FIRST_SEEN_COLUMNS)), FIRST_SEEN_SCHEMA,
                                     _SEEN_STATE, "append", GroupStateTimeout.NoTimeout))
 
 
@@ -98,7 +98,7 @@ def stream_activities_dedup(spark: SparkSession, base_dir: str, chunks: int = 4)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(_FIRST_SEEN).parquet(f"{folder}/activities").select(*FIRST_SEEN_COLUMNS)
+    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{folder}/activities").select(*FIRST_SEEN_COLUMNS)
 
 
 STREAM_ACTIVITIES_DEDUP_SQL = """
