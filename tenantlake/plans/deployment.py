@@ -643,6 +643,9 @@ def deploy_release(spark: SparkSession, base_dir: str, output: str | None = None
     write_partitions(payload_decode_quarantine(spark, base_dir), f"{out}/quarantine", ["reason"])
     write_partitions(release.crosswalk, f"{out}/crosswalk", ["file_id"])
     write_partitions(release.connections, f"{out}/connections", ["created"])
+    # creation requests for the connections that did not exist yet
+    (render_connection_specs(spark, base_dir).write.mode("overwrite")
+     .parquet(f"{out}/connection_specs"))
     first = (release.payload_rows.where(F.col("part_no") == 0)
              .join(release.rewritten.select("file_id", "seq"), ["file_id", "seq"], "left_semi")
              .select("file_id", "seq", "payload"))

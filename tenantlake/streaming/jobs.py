@@ -98,7 +98,8 @@ def stream_activities_dedup(spark: SparkSession, base_dir: str, chunks: int = 4)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{folder}/activities").select(*FIRST_SEEN_COLUMNS)
+    return (spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{folder}/activities")
+            .select(*FIRST_SEEN_COLUMNS))
 
 
 STREAM_ACTIVITIES_DEDUP_SQL = """
