@@ -466,3 +466,36 @@ FROM acts a ASOF LEFT JOIN caps c
   ON c.capacity_id = a.capacity_id AND c.snapshot_date <= a.activity_date
 GROUP BY 1, 2
 """
+
+
+def refresh_duration_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per semantic model and snapshot, the change of its average refresh
+    duration since its previous snapshot (both known), to catch models that
+    keep getting slower. ``change_ratio`` is NULL when the previous average
+    is 0."""
+    rows = snapshot_rows(read_table(spark, base_dir, "refreshables"), ["item_id"])
+    w = Window.partitionBy("item_id").orderBy("snapshot_date")
+    paired = rows.select("item_id", "workspace_id", "snapshot_date", "average_duration",
+                         F.lag("snapshot_date").over(w).alias("previous_date"),
+                         F.lag("average_duration").over(w).alias("previous_average"))
+    return (paired.where(F.col("previous_date").isNotNull()
+                         & F.col("average_duration").isNotNull()
+                         & F.col("previous_average").isNotNull())
+            .select("item_id", "workspace_id", "snapshot_date", "previous_date",
+                    "average_duration", "previous_average",
+                    (F.col("average_duration") - F.col("previous_average")).alias("change"),
+                    F.when(F.col("previous_average") != 0,
+                           F.col("average_duration") / F.col("previous_average") - 1)
+                    .alias("change_ratio")))
+
+
+REFRESH_DURATION_TREND_SQL = """
+WITH r AS """ + _dedup_sql("refreshables", "item_id") + """,
+p AS (SELECT item_id, workspace_id, snapshot_date, average_duration,
+             lag(snapshot_date) OVER w AS previous_date, lag(average_duration) OVER w AS previous_average
+      FROM r WINDOW w AS (PARTITION BY item_id ORDER BY snapshot_date))
+SELECT item_id, workspace_id, snapshot_date, previous_date, average_duration, previous_average,
+       average_duration - previous_average AS change,
+       CASE WHEN previous_average <> 0 THEN average_duration / previous_average - 1 END AS change_ratio
+FROM p WHERE previous_date IS NOT NULL AND average_duration IS NOT NULL AND previous_average IS NOT NULL
+"""
