@@ -328,6 +328,22 @@ FROM r WHERE src <> dst GROUP BY 1, 2
 """
 
 
+def item_impact_closure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every scanned item, all items that depend on it directly or
+    indirectly (reports on a dataset, datasets built on it, and so on), with
+    the least hops: what a change to the item can break."""
+    edges = lineage_edges(_current(spark, base_dir))
+    closure = reachability(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (closure.where(F.col("src") != F.col("dst"))
+            .select(F.col("src").alias("item_id"), F.col("dst").alias("downstream_id"),
+                    F.col("hops").cast("int")))
+
+
+ITEM_IMPACT_CLOSURE_SQL = ("SELECT upstream_id AS item_id, item_id AS downstream_id, hops FROM ("
+                           + LINEAGE_UPSTREAM_CLOSURE_SQL + ") c")
+
+
+
 
 def load_scan_results(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Load metadata scans: quarantine payloads that are not JSON objects,
