@@ -8,7 +8,7 @@ payload is a JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import utc_date
@@ -493,3 +493,83 @@ per_ws AS (
 SELECT p.identifier, p.workspace_id, p.activities, p.last_activity, r.access_right
 FROM per_ws p LEFT JOIN rights r ON r.workspace_id = p.workspace_id AND r.identifier = p.identifier
 """
+
+
+def workspace_access_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Access-list changes between consecutive valid scans of each workspace:
+    principals granted, removed or given another right, for access audits.
+
+    Each principal (trimmed, lower-cased) counts with its strongest right in
+    a scan. Scans are ordered per workspace by time and id; a workspace's
+    first scan has nothing to compare with. A scan without a users array
+    does not describe access and is skipped. The comparison is a full outer
+    join of each scan's entries with its predecessor's on (workspace,
+    principal), so a large access list spreads over many tasks. Entries
+    without an identifier name no principal and are ignored."""
+    scans = (parse_scans(read_table(spark, base_dir, "scan_results"))
+             .where(F.col("valid") & F.col("doc.users").isNotNull())
+             .select("workspace_id", "scan_id", "scanned_at", "doc"))
+    order = Window.partitionBy("workspace_id").orderBy("scanned_at", "scan_id")
+    pairs = scans.select("workspace_id", "scan_id", "scanned_at",
+                         F.lag("scan_id").over(order).alias("prev_scan_id"))
+    entries = (scans.select("workspace_id", "scan_id", F.explode("doc.users").alias("u"))
+               .select("workspace_id", "scan_id",
+                       F.lower(F.trim("u.identifier")).alias("identifier"),
+                       F.col("u.workspaceUserAccessRight").alias("access_right"))
+               .withColumn("__rank", F.coalesce(
+                   F.array_position(F.array(*[F.lit(r) for r in ACCESS_RIGHTS]),
+                                    F.col("access_right")).cast("int"), F.lit(0)))
+               .withColumn("__rank", F.when(F.col("__rank") > 0, F.col("__rank"))
+                           .otherwise(len(ACCESS_RIGHTS) + 1))
+               .where(F.col("identifier").isNotNull())
+               .groupBy("workspace_id", "scan_id", "identifier")
+               .agg(F.min_by("access_right", "__rank").alias("access_right")))
+    steps = pairs.where(F.col("prev_scan_id").isNotNull())
+    new = steps.join(entries, ["workspace_id", "scan_id"]).select(
+        "workspace_id", "scan_id", "scanned_at", "identifier",
+        F.col("access_right").alias("new_right"))
+    old = steps.join(entries.withColumnRenamed("scan_id", "prev_scan_id"),
+                     ["workspace_id", "prev_scan_id"]).select(
+        "workspace_id", "scan_id", "scanned_at", "identifier",
+        F.col("access_right").alias("old_right"))
+    both = new.join(old, ["workspace_id", "scan_id", "scanned_at", "identifier"], "full")
+    change = (F.when(F.col("old_right").isNull() & F.col("new_right").isNotNull(), "granted")
+              .when(F.col("new_right").isNull() & F.col("old_right").isNotNull(), "removed")
+              .when(~F.col("old_right").eqNullSafe(F.col("new_right")), "changed"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+            .select("workspace_id", "scan_id", "scanned_at", "identifier", "change",
+                    "old_right", "new_right"))
+
+
+WORKSPACE_ACCESS_CHANGES_SQL = """
+WITH v AS (
+  SELECT scan_id, workspace_id, scanned_at, CAST(payload AS JSON) AS doc FROM scan_results
+  WHERE json_valid(payload) AND json_type(payload) = 'OBJECT' AND json_type(payload, '$.users') = 'ARRAY'
+), s AS (
+  SELECT workspace_id, scan_id, scanned_at,
+         lag(scan_id) OVER (PARTITION BY workspace_id ORDER BY scanned_at, scan_id) AS prev_scan_id
+  FROM v
+), us AS (SELECT workspace_id, scan_id, unnest(CAST(json_extract(doc, '$.users[*]') AS JSON[])) AS u FROM v),
+e AS (SELECT workspace_id, scan_id, lower(trim(json_extract_string(u, '$.identifier'))) AS identifier,
+             json_extract_string(u, '$.workspaceUserAccessRight') AS access_right,
+             CASE json_extract_string(u, '$.workspaceUserAccessRight') WHEN 'Admin' THEN 1 WHEN 'Member' THEN 2
+                  WHEN 'Contributor' THEN 3 WHEN 'Viewer' THEN 4 ELSE 5 END AS r
+      FROM us),
+best AS (SELECT workspace_id, scan_id, identifier, arg_min(access_right, r) AS access_right FROM e
+         WHERE identifier IS NOT NULL GROUP BY 1, 2, 3),
+nw AS (SELECT s.workspace_id, s.scan_id, s.scanned_at, b.identifier, b.access_right AS new_right
+       FROM s JOIN best b ON b.workspace_id = s.workspace_id AND b.scan_id = s.scan_id
+       WHERE s.prev_scan_id IS NOT NULL),
+od AS (SELECT s.workspace_id, s.scan_id, s.scanned_at, b.identifier, b.access_right AS old_right
+       FROM s JOIN best b ON b.workspace_id = s.workspace_id AND b.scan_id = s.prev_scan_id),
+j AS (SELECT coalesce(n.workspace_id, o.workspace_id) AS workspace_id, coalesce(n.scan_id, o.scan_id) AS scan_id,
+             coalesce(n.scanned_at, o.scanned_at) AS scanned_at, coalesce(n.identifier, o.identifier) AS identifier,
+             o.old_right, n.new_right
+      FROM nw n FULL JOIN od o ON o.workspace_id = n.workspace_id AND o.scan_id = n.scan_id
+       AND o.identifier = n.identifier)
+SELECT workspace_id, scan_id, scanned_at, identifier,
+       CASE WHEN old_right IS NULL AND new_right IS NOT NULL THEN 'granted'
+            WHEN new_right IS NULL AND old_right IS NOT NULL THEN 'removed'
+            ELSE 'changed' END AS change, old_right, new_right
+FROM j WHERE old_right IS DISTINCT FROM new_right
+"""

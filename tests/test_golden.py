@@ -260,3 +260,38 @@ def test_connection_specs_for_missing_names(spark):
         "credentialDetails": {"singleSignOnType": "None", "connectionEncryption": "NotEncrypted",
                               "skipTestConnection": False,
                               "credentials": {"credentialType": "Anonymous"}}}
+
+
+def test_workspace_access_changes_on_built_scans(spark):
+    import datetime as dt
+    import json
+    from tenantlake.plans.scans import workspace_access_changes
+    from tenantlake.session import run_folder
+
+    def doc(users):
+        d = {"id": "w1", "name": "W", "type": "Workspace", "state": "Active"}
+        if users is not None:
+            d["users"] = [{"identifier": i, "principalType": "User",
+                           "workspaceUserAccessRight": r} for i, r in users]
+        return json.dumps(d)
+
+    t0 = dt.datetime(2026, 9, 1)
+    # made-up scans of one workspace: principals are invented for the test
+    scans = [
+        (1, "w1", t0, doc([("a@x", "Viewer"), ("b@x", "Admin")])),
+        (2, "w1", t0 + dt.timedelta(days=1), doc([("A@x ", "Member"), ("b@x", "Admin"),
+                                                  ("c@x", "Viewer"), ("c@x", "Contributor")])),
+        (3, "w1", t0 + dt.timedelta(days=2), '{"id": "w1", "users": ['),   # truncated
+        (4, "w1", t0 + dt.timedelta(days=3), doc(None)),                   # no users array
+        (5, "w1", t0 + dt.timedelta(days=4), doc([("a@x", "Member"), ("c@x", "Contributor")])),
+        (6, "w1", t0 + dt.timedelta(days=4), doc([("a@x", "Member"), ("c@x", "Contributor")])),
+    ]
+    base = run_folder(spark, "test_access_changes")
+    (spark.createDataFrame(scans, "scan_id long, workspace_id string, scanned_at timestamp, "
+                                  "payload string")
+     .write.parquet(f"{base}/scan_results.parquet"))
+    got = sorted((r.scan_id, r.identifier, r.change, r.old_right, r.new_right)
+                 for r in workspace_access_changes(spark, base).collect())
+    assert got == [(2, "a@x", "changed", "Viewer", "Member"),
+                   (2, "c@x", "granted", None, "Contributor"),
+                   (5, "b@x", "removed", "Admin", None)]
