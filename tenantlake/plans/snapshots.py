@@ -499,3 +499,65 @@ SELECT item_id, workspace_id, snapshot_date, previous_date, average_duration, pr
        CASE WHEN previous_average <> 0 THEN average_duration / previous_average - 1 END AS change_ratio
 FROM p WHERE previous_date IS NOT NULL AND average_duration IS NOT NULL AND previous_average IS NOT NULL
 """
+
+
+# Schedule day names in week order.
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def capacity_refresh_overlap(spark: SparkSession, base_dir: str, min_models: int = 2
+                             ) -> DataFrame:
+    """Weekly hours in which at least ``min_models`` scheduled refreshes of
+    one capacity run at once. Each enabled schedule slot of a model's
+    current row starts at its time and lasts the model's current average
+    duration (at least a moment when unknown); it occupies every hour of the
+    week it touches, wrapping from Sunday to Monday. Returns ``capacity_id,
+    day, hour, running_models`` (distinct models running in that hour)."""
+    rows = current_rows(read_table(spark, base_dir, "refreshables"), ["item_id"]).where(
+        F.col("schedule").isNotNull() & F.coalesce(F.col("schedule.enabled"), F.lit(False)))
+    days = F.array(*[F.lit(d) for d in WEEKDAYS])
+    slots = (rows.select("item_id", "capacity_id", "average_duration",
+                         F.explode("schedule.days").alias("day"), "schedule.times")
+             .select("item_id", "capacity_id", "average_duration", "day",
+                     F.explode("times").alias("time"))
+             .withColumn("__day", F.array_position(days, F.col("day")).cast("int") - 1)
+             .where(F.col("__day") >= 0)
+             .withColumn("__start", F.col("__day") * 1440
+                         + F.split("time", ":")[0].cast("int") * 60
+                         + F.split("time", ":")[1].cast("int")))
+    minutes = F.coalesce(F.col("average_duration"), F.lit(0.0)) / 60.0
+    first_hour = F.floor(F.col("__start") / 60).cast("int")
+    last_hour = F.floor((F.col("__start") + F.greatest(minutes, F.lit(0.0)) - 1e-9) / 60).cast("int")
+    # a refresh longer than a week occupies every hour once
+    last_hour = F.least(F.greatest(last_hour, first_hour), first_hour + 7 * 24 - 1)
+    hours = slots.select("item_id", "capacity_id",
+                         F.explode(F.sequence(first_hour, last_hour)).alias("__h"))
+    week_hour = F.pmod(F.col("__h"), F.lit(7 * 24))
+    return (hours.select("item_id", "capacity_id", week_hour.alias("__wh"))
+            .groupBy("capacity_id", "__wh")
+            .agg(F.count_distinct("item_id").alias("running_models"))
+            .where(F.col("running_models") >= min_models)
+            .select("capacity_id",
+                    F.element_at(days, (F.floor(F.col("__wh") / 24) + 1).cast("int")).alias("day"),
+                    (F.col("__wh") % 24).cast("int").alias("hour"), "running_models"))
+
+
+CAPACITY_REFRESH_OVERLAP_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date DESC, extracted_at DESC) rn
+                            FROM refreshables) t
+             WHERE rn = 1 AND schedule IS NOT NULL AND schedule.enabled),
+d AS (SELECT item_id, capacity_id, average_duration, unnest(schedule.days) AS day, schedule.times AS times FROM cur),
+s AS (SELECT item_id, capacity_id, average_duration, day, unnest(times) AS time FROM d),
+w AS (SELECT *, list_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'], day) - 1 AS di FROM s),
+st AS (SELECT item_id, capacity_id, coalesce(average_duration, 0) / 60.0 AS mins,
+              di * 1440 + CAST(split_part(time, ':', 1) AS INTEGER) * 60 + CAST(split_part(time, ':', 2) AS INTEGER) AS start_min
+       FROM w WHERE di >= 0),
+hr AS (SELECT item_id, capacity_id, CAST(floor(start_min / 60) AS BIGINT) AS fh,
+              CAST(floor((start_min + greatest(mins, 0) - 1e-9) / 60) AS BIGINT) AS lh FROM st),
+hr2 AS (SELECT item_id, capacity_id, fh, least(greatest(lh, fh), fh + 167) AS lh FROM hr),
+x AS (SELECT item_id, capacity_id, (h % 168 + 168) % 168 AS wh FROM hr2, generate_series(fh, lh) AS g(h))
+SELECT capacity_id,
+       ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][CAST(floor(wh / 24) AS INTEGER) + 1] AS day,
+       CAST(wh % 24 AS INTEGER) AS hour, count(DISTINCT item_id) AS running_models
+FROM x GROUP BY capacity_id, wh HAVING count(DISTINCT item_id) >= 2
+"""
