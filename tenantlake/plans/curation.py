@@ -181,11 +181,13 @@ def _curated_activities(batch: DataFrame) -> DataFrame:
 
 
 def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
-                    lookback_days: int = 2) -> dict:
+                    lookback_days: int = 2, run_id: str | None = None) -> dict:
     """Load one landed batch of the activity feed into the curated table at
     ``table`` (partitioned by ``activity_date``).
 
-    Rows breaking a load rule go to ``quarantine`` first. The first run
+    Rows breaking a load rule go to ``quarantine`` first, in a partition of
+    their own per run (``run_id``, by default derived from the batch's
+    extraction span), so a rerun replaces its quarantined rows. The first run
     writes everything. Later runs rewrite the days from the last loaded day
     minus ``lookback_days`` and the days of late rows in the batch: those
     days' stored rows are merged with the batch, keeping each activity's
@@ -195,9 +197,11 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
 
     Returns a small run record: the mode and the first day of the lookback."""
     checked = quarantine_reasons(batch)
+    if run_id is None:
+        span = batch.agg(F.min("extracted_at"), F.max("extracted_at"), F.count(F.lit(1))).first()
+        run_id = "-".join(str(v) for v in span).replace(" ", "T")
     bad = checked.where(F.col("reason").isNotNull())
-    (bad.withColumn("load_date", utc_date("extracted_at"))
-     .write.mode("append").partitionBy("load_date").parquet(quarantine))
+    write_partitions(bad.withColumn("run_id", F.lit(run_id)), quarantine, ["run_id"])
     good = checked.where(F.col("reason").isNull()).drop("reason")
     rows = _curated_activities(good)
     schema = rows.schema
@@ -238,14 +242,14 @@ def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int =
         step = (hi - lo) / runs
         cuts = [lo + step * i for i in range(1, runs)]
     edges = [None, *cuts, None]
-    for a, b in zip(edges, edges[1:]):
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
         cond = F.lit(True)
         if a is not None:
             cond = cond & (F.col("extracted_at") >= F.lit(a))
         if b is not None:
             cond = cond & (F.col("extracted_at") < F.lit(b))
         load_activities(spark, log.where(cond), f"{out}/activities", f"{out}/quarantine",
-                        lookback_days)
+                        lookback_days, run_id=f"run-{i}")
     table = read_back(spark, f"{out}/activities",
                       _curated_activities(log).schema)
     return table.select(*ACTIVITY_COLUMNS)

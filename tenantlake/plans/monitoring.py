@@ -74,9 +74,10 @@ def merge_snapshot(spark: SparkSession, batch: DataFrame, path: str, keys: Seque
     write_partitions(merged.checkpoint(eager=True), path, ["snapshot_date"])
 
 
-def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str) -> None:
+def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str, run_id: str) -> None:
     if feed == "activity_log":
-        load_activities(spark, batch, f"{cur}/activities", f"{cur}/activity_quarantine")
+        load_activities(spark, batch, f"{cur}/activities", f"{cur}/activity_quarantine",
+                        run_id=run_id)
     elif feed == "workspace_snapshots":
         merge_snapshot(spark, batch, f"{cur}/workspaces", ["workspace_id"], WORKSPACE_COLUMNS)
     elif feed == "capacity_snapshots":
@@ -94,8 +95,10 @@ def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str) -> None:
         merge_snapshot(spark, batch, f"{cur}/git_connections", ["workspace_id"], GIT_COLUMNS)
     elif feed == "scan_results":
         parsed = parse_scans(batch).withColumn("scan_date", utc_date("scanned_at"))
-        (parsed.where(~F.col("valid")).select("scan_id", "workspace_id", "scanned_at", "payload")
-         .write.mode("append").parquet(f"{cur}/scan_quarantine"))
+        write_partitions(parsed.where(~F.col("valid"))
+                         .select("scan_id", "workspace_id", "scanned_at", "payload",
+                                 F.lit(run_id).alias("run_id")),
+                         f"{cur}/scan_quarantine", ["run_id"])
         valid = parsed.where("valid").select("workspace_id", "scan_date", "scan_id", "scanned_at",
                                              F.col("doc.name").alias("workspace_name"),
                                              F.col("doc.type").alias("workspace_type"),
@@ -150,7 +153,7 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
         batch = _raw_rows(spark, feed, df, f"{root}/raw", run_id, watermark)
         stats = batch.agg(F.max(FEEDS[feed]).alias("wm"), F.count(F.lit(1)).alias("n")).first()
         if stats.n:
-            _curate(spark, feed, batch, f"{root}/curated")
+            _curate(spark, feed, batch, f"{root}/curated", run_id)
         entry = spark.createDataFrame(
             [(run_id, feed, mode, stats.wm or watermark, int(stats.n),
               dt.datetime.now(dt.timezone.utc))], _RUN_LOG)

@@ -95,3 +95,26 @@ def test_lakehouse_refresh_laws(spark):
     # an incremental run with no new input changes no count
     refresh_lakehouse(spark, landed, two, "incremental")
     assert sorted(tuple(r) for r in curated_row_counts(spark, two).collect()) == once
+
+
+def test_quarantine_rows_are_kept_once_across_reruns(spark):
+    log = read_table(spark, data_dir("sf0.01"), "activity_log")
+    good = log.limit(20)
+    # made-up broken rows for the test: malformed id, creation after extraction, blank user
+    broken = (log.limit(3).withColumn("__i", F.monotonically_increasing_id())
+              .withColumn("activity_id", F.when(F.col("__i") == 0, F.lit("not-an-id"))
+                          .otherwise(F.col("activity_id")))
+              .withColumn("creation_time", F.when(F.col("__i") == 1,
+                                                  F.col("extracted_at") + F.expr("INTERVAL 1 DAY"))
+                          .otherwise(F.col("creation_time")))
+              .withColumn("user_id", F.when(F.col("__i") == 2, F.lit("   "))
+                          .otherwise(F.col("user_id")))
+              .drop("__i"))
+    batch = good.unionByName(broken).checkpoint(eager=True)
+    root = run_folder(spark, "test_quarantine")
+    for _ in range(2):
+        load_activities(spark, batch, f"{root}/t", f"{root}/q", run_id="r1")
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/q").collect())
+    assert reasons == ["bad_id", "future", "no_user"]
+    kept = spark.read.parquet(f"{root}/t")
+    assert kept.where(F.col("activity_id") == "not-an-id").count() == 0
