@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import strict_double, utc_date
-from tenantlake.operators.dedup import current_rows, distinct_activities, latest_per_key
+from tenantlake.operators.dedup import (current_rows, distinct_activities, latest_per_key,
+                                        snapshot_rows)
 from tenantlake.operators.tables import overwrite_table, read_back, write_partitions
 from tenantlake.plans.activity import quarantine_reasons
+from tenantlake.plans.scans import scan_workspaces
+from tenantlake.plans.snapshots import SETTING_KEYS, flatten_refreshables
 from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.tables import read_table
 
@@ -289,9 +292,6 @@ GROUP BY c.sku, w.workspace_type
 
 def curated_views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The curated monitoring tables, derived from the landed feeds."""
-    from tenantlake.operators.dedup import snapshot_rows
-    from tenantlake.plans.scans import scan_workspaces
-    from tenantlake.plans.snapshots import SETTING_KEYS, flatten_refreshables
     settings = snapshot_rows(read_table(spark, base_dir, "setting_snapshots"), SETTING_KEYS)
     return {
         "activities": _curated_activities(read_table(spark, base_dir, "activity_log")),
