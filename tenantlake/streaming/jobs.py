@@ -123,11 +123,8 @@ def stream_current_workspaces(spark: SparkSession, base_dir: str, chunks: int =
     table = f"{folder}/current"
     prefer = [F.col("snapshot_date").desc(), F.col("extracted_at").desc()]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(batch.sparkSession, batch.select(*WORKSPACE_STATE_COLUMNS), table,
-                         ["workspace_id"], prefer)
-
-    query = (stream.writeStream.foreachBatch(upsert)
+    upsert = upsert_into(table, ["workspace_id"], prefer)
+    query = (stream.select(*WORKSPACE_STATE_COLUMNS).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -141,6 +138,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id ORDER BY snapshot_d
 """
 
 
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Distinct activities per workspace and UTC hour, for a stream or a
+    table: a stateful de-duplication on (activity, workspace, hour), then a
+    count per window."""
+    hour = F.date_trunc("hour", "creation_time").alias("window_start")
+    return (events.select("activity_id", "workspace_id", hour)
+            .dropDuplicates(["activity_id", "workspace_id", "window_start"])
+            .groupBy("workspace_id", "window_start")
+            .agg(F.count(F.lit(1)).alias("activities")))
+
+
+def upsert_into(table: str, keys: list[str], prefer: list):
+    """A ``foreachBatch`` function upserting each micro-batch into the keyed
+    table at ``table`` (see :func:`upsert_by_bucket`)."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_bucket(batch.sparkSession, batch, table, keys, prefer)
+    return upsert
+
+
 def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, chunks: int = 4
                                   ) -> DataFrame:
     """Activities per workspace and UTC hour from the activity feed read as a
@@ -152,17 +168,9 @@ def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, chunks: in
     use_rocksdb_state(spark)
     folder = run_folder(spark, "stream_hourly")
     stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
-    hour = F.date_trunc("hour", "creation_time").alias("window_start")
-    counts = (stream.select("activity_id", "workspace_id", hour)
-              .dropDuplicates(["activity_id", "workspace_id", "window_start"])
-              .groupBy("workspace_id", "window_start")
-              .agg(F.count(F.lit(1)).alias("activities")))
     table = f"{folder}/hourly"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(batch.sparkSession, batch, table, ["workspace_id", "window_start"],
-                         [F.col("activities").desc()])
-
+    counts = hourly_counts(stream)
+    upsert = upsert_into(table, ["workspace_id", "window_start"], [F.col("activities").desc()])
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{folder}/checkpoint")
              .trigger(availableNow=True).start())

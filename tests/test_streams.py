@@ -39,3 +39,34 @@ def test_dedup_stream_restart(spark):
     assert got.count() == first.count()
     assert got.select("activity_id").distinct().count() == got.count()
     assert got.join(first, ["activity_id", "first_extracted_at"], "left_anti").count() == 0
+
+
+@pytest.mark.slow
+def test_hourly_counts_restart_and_late_rows(spark):
+    from tenantlake.streaming.jobs import hourly_counts, upsert_into
+    use_rocksdb_state(spark)
+    log = read_table(spark, data_dir("sf0.01"), "activity_log")
+    folder = run_folder(spark, "test_hourly_restart")
+    table = f"{folder}/hourly"
+    cut = dt.datetime(2026, 10, 1)
+
+    def run():
+        stream = (spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{folder}/landing"))
+        upsert = upsert_into(table, ["workspace_id", "window_start"], [F.col("activities").desc()])
+        q = (hourly_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", f"{folder}/cp").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    land_in_order(log.where(F.col("extracted_at") < cut), "extracted_at", f"{folder}/landing", 2)
+    run()
+    # later extractions, late rows for old windows included, land before the restart
+    land_in_order(log.where(F.col("extracted_at") >= cut), "extracted_at", f"{folder}/landing", 2)
+    run()
+    got = sorted((tuple(r) for r in spark.read.parquet(table)
+                  .select("workspace_id", "window_start", "activities").collect()), key=repr)
+    exp = sorted((tuple(r) for r in log.select(
+        "workspace_id", F.date_trunc("hour", "creation_time").alias("window_start"), "activity_id")
+        .groupBy("workspace_id", "window_start")
+        .agg(F.count_distinct("activity_id").alias("activities")).collect()), key=repr)
+    assert got == exp
