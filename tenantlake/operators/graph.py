@@ -113,12 +113,15 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
         if ready.isEmpty():
             break
         settled = settled.unionByName(ready)
-    unsettled = n.join(settled, [*scope, "__n"], "left_anti")
-    sub = (e.join(unsettled, [*scope, "__n"], "left_semi")
-           .join(unsettled.withColumnRenamed("__n", "__dep"), [*scope, "__dep"], "left_semi"))
-    loops = (reachable_pairs(sub, "__n", "__dep", scope)
-             .where(F.col("__n") == F.col("__dep"))
-             .select(*scope, "__n", F.lit(True).alias("in_cycle")))
+    unsettled = _cut(n.join(settled, [*scope, "__n"], "left_anti"))
+    if unsettled.isEmpty():
+        loops = n.limit(0).select(*scope, "__n", F.lit(True).alias("in_cycle"))
+    else:
+        sub = (e.join(unsettled, [*scope, "__n"], "left_semi")
+               .join(unsettled.withColumnRenamed("__n", "__dep"), [*scope, "__dep"], "left_semi"))
+        loops = (reachable_pairs(sub, "__n", "__dep", scope)
+                 .where(F.col("__n") == F.col("__dep"))
+                 .select(*scope, "__n", F.lit(True).alias("in_cycle")))
     return (n.join(settled, [*scope, "__n"], "left")
             .join(loops, [*scope, "__n"], "left")
             .select(*scope, F.col("__n").alias(node), F.col("level").cast("int").alias("level"),

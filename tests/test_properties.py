@@ -41,3 +41,30 @@ def test_rewrite_equals_sequential_fold(spark, case):
                                "file_id long, seq int, text string")
     got = {r.seq: r.text_out for r in rewrite_ids(tx, cw).collect()}
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
+@given(st.lists(st.tuples(st.sampled_from(["u", "v"]), st.integers(0, 6 * 3600)),
+                min_size=1, max_size=40),
+       st.sampled_from([60, 600, 3600]))
+def test_sessions_equal_brute_force(spark, events, chunk):
+    import datetime as dt
+    from tenantlake.operators.timeseries import sessionize
+    base = dt.datetime(2026, 9, 1)
+    rows = [(u, base + dt.timedelta(seconds=s)) for u, s in events]
+    expected = []
+    for user in {u for u, _ in rows}:
+        times = sorted(t for u, t in rows if u == user)
+        start = last = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - last).total_seconds() > 1800:
+                expected.append((user, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        expected.append((user, start, last, n))
+    df = spark.createDataFrame(rows, "u string, t timestamp")
+    got = [(r.u, r.session_start, r.session_end, r.activities)
+           for r in sessionize(df, "u", "t", 1800, chunk_seconds=chunk).collect()]
+    assert sorted(got) == sorted(expected)
