@@ -295,3 +295,22 @@ def test_workspace_access_changes_on_built_scans(spark):
     assert got == [(2, "a@x", "changed", "Viewer", "Member"),
                    (2, "c@x", "granted", None, "Contributor"),
                    (5, "b@x", "removed", "Admin", None)]
+
+
+def test_bucket_upsert_is_idempotent_and_keeps_newer_rows(spark):
+    import datetime as dt
+    from tenantlake.session import run_folder
+    from tenantlake.streaming.sinks import upsert_by_bucket
+    path = f"{run_folder(spark, 'test_upsert')}/t"
+    prefer = [F.col("snapshot_date").desc()]
+    schema = "workspace_id string, snapshot_date date, name string"
+    d1, d2 = dt.date(2026, 9, 1), dt.date(2026, 9, 8)
+    first = spark.createDataFrame([("a", d2, "new a"), ("b", d1, "b"), (None, d1, "shared")], schema)
+    upsert_by_bucket(spark, first, path, ["workspace_id"], prefer, buckets=4)
+    upsert_by_bucket(spark, first, path, ["workspace_id"], prefer, buckets=4)   # replayed batch
+    late = spark.createDataFrame([("a", d1, "old a"), ("c", d1, "c"), (None, d2, "shared 2")], schema)
+    upsert_by_bucket(spark, late, path, ["workspace_id"], prefer, buckets=4)
+    got = sorted((tuple(r) for r in spark.read.parquet(path)
+                  .select("workspace_id", "snapshot_date", "name").collect()), key=repr)
+    assert got == sorted([("a", d2, "new a"), ("b", d1, "b"), ("c", d1, "c"),
+                          (None, d2, "shared 2")], key=repr)
