@@ -221,7 +221,8 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
             last_day = current.select(F.max("activity_date")).first()[0]
     if last_day is None:
         write_partitions(rows, table, ["activity_date"])
-        _save_last_day(spark, table, state)
+        _save_last_day(spark, state, read_back(spark, table, schema)
+                       .select(F.max("activity_date")).first()[0])
         return {"mode": "initial", "from_day": None}
     start = F.date_sub(F.lit(last_day), lookback_days)
     days = rows.select("activity_date").distinct().unionByName(
@@ -234,26 +235,16 @@ def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantin
     shared_root(spark)
     merged = merged.checkpoint(eager=True)
     write_partitions(merged.select(*ACTIVITY_COLUMNS), table, ["activity_date"])
-    _save_last_day(spark, table, state, merged)
+    newest = merged.select(F.max("activity_date")).first()[0]
+    _save_last_day(spark, state, max(d for d in (last_day, newest) if d is not None))
     return {"mode": "incremental", "from_day": last_day - dt.timedelta(days=lookback_days)}
 
 
-def _save_last_day(spark: SparkSession, table: str, state: str,
-                   written: DataFrame | None = None) -> None:
+def _save_last_day(spark: SparkSession, state: str, day: dt.date | None) -> None:
     """Record the last loaded day beside the table (a one-row file in a
     folder Spark's table reads skip), so the next run need not scan the
     table for it. It is written after the data, so a stop in between only
     leaves an older day, which makes the next run rewrite more days."""
-    source = written if written is not None else spark.read.parquet(table)
-    latest = source.agg(F.max("activity_date").alias("last_day"))
-    previous = None
-    try:
-        previous = spark.read.parquet(state)
-    except Exception:  # first record
-        pass
-    if previous is not None:
-        latest = latest.unionByName(previous).agg(F.max("last_day").alias("last_day"))
-    day = latest.first()[0]
     spark.createDataFrame([(day,)], "last_day date").coalesce(1).write.mode("overwrite") \
         .parquet(state)
 
