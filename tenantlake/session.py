@@ -1,9 +1,8 @@
-"""Session helpers: a tuned local session for development and tests, and the
-shared work folder every writing job uses."""
+"""Session helpers: a tuned session for development and tests, and the shared
+work folder every writing job uses."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -13,13 +12,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "tenantlake",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings these jobs assume: UTC session time zone,
     adaptive execution (partition coalescing and skew-join splitting) and
-    no web UI."""
+    no web UI.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and
+    intermediate tables. Without it the session keeps the folder its cluster
+    configures; a local master gets a fresh temporary one.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir is None and (master or "").startswith("local"):
+        checkpoint_dir = tempfile.mkdtemp(prefix="tenantlake-")
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
         builder
         .config("spark.sql.session.timeZone", "UTC")
@@ -43,32 +52,21 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting (a developer machine or a test) gets a fresh
-    temporary folder; a cluster session without it is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    It is the session's ``spark.checkpoint.dir`` or the checkpoint folder set
+    on its context. A session with neither uses a folder in its warehouse,
+    which every executor reaches too.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if checkpoint.isDefined():
-            root = checkpoint.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-        root = tempfile.mkdtemp(prefix="tenantlake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not checkpoint.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or (
+        current.get() if current.isDefined()
+        else spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tenantlake-work")
+    if not current.isDefined():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared root for one run of ``job``."""
-    path = f"{shared_root(spark)}/tenantlake-runs/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the shared root for one run of ``job``.
+    Spark's writers create it where the shared storage is."""
+    return f"{shared_root(spark)}/tenantlake-runs/{job}/{uuid.uuid4().hex}"
