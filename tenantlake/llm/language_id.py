@@ -152,17 +152,9 @@ def sampled_texts(documents: DataFrame, texts_per_language: int) -> tuple[list[s
     return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
 
-def identify_languages(documents: DataFrame, held_out: Column, texts_per_language: int = 600) -> DataFrame:
-    """The language of every whole text, by a model of the labelled others.
-
-    Learns from ``text`` and ``lang`` of documents for which ``held_out`` is not
-    true: about ``texts_per_language`` texts of every language. Predictions use
-    nothing but the text. Returns all columns of the documents and ``lang_pred``
-    (a learned language, or ``und`` for a text that is null or has no letter),
-    ``score`` (its calibrated probability, 0 for ``und``) and ``rejected``: the
-    probability is below what nearly all recognised texts reach, or there is no
-    letter. Without labelled texts every prediction is ``und``.
-    """
+def language_column(documents: DataFrame, held_out: Column, texts_per_language: int = 600) -> Column:
+    """Train a model and return what it says about the column ``text``: a struct
+    of ``lang, score, rejected`` as ``identify_languages`` describes them."""
     out = F.coalesce(held_out, F.lit(False))
     texts, labels = sampled_texts(documents.where(~out), texts_per_language)
     model = documents.sparkSession.sparkContext.broadcast(train(texts, labels) if texts else None)
@@ -190,10 +182,25 @@ def identify_languages(documents: DataFrame, held_out: Column, texts_per_languag
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
                                           names=["lang", "score", "rejected"])
 
-    found = F.arrow_udf(predict, "lang string, score double, rejected boolean")
-    return (documents.withColumn("_found", found("text"))
-            .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score"), "rejected": F.col("_found.rejected")})
-            .drop("_found"))
+    return F.arrow_udf(predict, "lang string, score double, rejected boolean")(F.col("text"))
+
+
+def identify_languages(documents: DataFrame, held_out: Column, texts_per_language: int = 600) -> DataFrame:
+    """The language of every whole text, by a model of the labelled others.
+
+    Learns from ``text`` and ``lang`` of documents for which ``held_out`` is not
+    true: about ``texts_per_language`` texts of every language. Predictions use
+    nothing but the text. Returns all columns of the documents and ``lang_pred``
+    (a learned language, or ``und`` for a text that is null or has no letter),
+    ``score`` (its calibrated probability, 0 for ``und``) and ``rejected``: the
+    probability is below what nearly all recognised texts reach, or there is no
+    letter. Columns of these names are replaced. Without labelled texts every
+    prediction is ``und``.
+    """
+    found = language_column(documents, held_out, texts_per_language)
+    return (documents.select(F.struct("*").alias("document"), found.alias("found"))
+            .select(*(F.col("document")[c].alias(c) for c in documents.columns if c not in ("lang_pred", "score", "rejected")),
+                    F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected"))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,16 +72,17 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 10, consta
     white space; lines without words stay as they are.
 
     Takes ``doc_id`` (integer) and ``text``. Returns all columns of the documents
-    with the remaining ``text``, and ``n_lines_dropped``. A null text stays null.
-    Rows that share a ``doc_id`` count as one document, and a line dropped from
-    one is dropped from all; rows without an id are returned unchanged.
+    with the remaining ``text``. A null text stays null. Rows that share a
+    ``doc_id`` count as one document, and a line dropped from one is dropped from
+    all; rows without an id are returned unchanged.
     """
     dropped = (recurring_lines(documents.select("doc_id", "text").where("doc_id is not null"), least_documents, constant_share)
-               .groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.collect_set("line").alias("_dropped")))
-    kept = F.expr(f"if(_dropped is null, text, array_join(filter({_LINES}, (l, i) -> not array_contains(_dropped, i)), '\\n'))")
-    return (documents.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left")
-            .withColumns({"text": kept, "n_lines_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped"))})
-            .drop("_dropped_id", "_dropped"))
+               .groupBy("doc_id").agg(F.collect_set("line").alias("lines")).select(F.struct("doc_id", "lines").alias("dropped")))
+    kept = F.expr("if(dropped is null, document.text, array_join(filter("
+                  + _LINES.replace("text", "document.text") + ", (l, i) -> not array_contains(dropped.lines, i)), '\\n'))")
+    return (documents.select(F.struct("*").alias("document"))
+            .join(dropped, F.col("document.doc_id") == F.col("dropped.doc_id"), "left")
+            .select(*(kept.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in documents.columns)))
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
