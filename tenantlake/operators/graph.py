@@ -29,7 +29,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
-                 scope: Sequence[str] = (), max_rounds: int | None = None) -> DataFrame:
+                 scope: Sequence[str] = ()) -> DataFrame:
     """All pairs ``(src, dst)`` connected by one or more edges, with the
     least number of edges ``hops``. A node on a cycle reaches itself.
     ``scope`` columns partition the graph (edges never cross scopes).
@@ -38,7 +38,6 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
     e = _cut(edges.select(*scope, F.col(src).alias("__s"), F.col(dst).alias("__d")).distinct())
     known = e.withColumn("hops", F.lit(1))
     frontier = known
-    round_no = 1
     while True:
         step = (frontier.select(*scope, "__s", F.col("__d").alias("__m"), "hops")
                 .join(e.withColumnRenamed("__s", "__m"), [*scope, "__m"])
@@ -52,9 +51,6 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst",
         # leaf per round, never by copies of earlier rounds.
         known = known.unionByName(new)
         frontier = new
-        round_no += 1
-        if max_rounds is not None and round_no > max_rounds:
-            break
     return known.select(*scope, F.col("__s").alias(src), F.col("__d").alias(dst), "hops")
 
 
@@ -100,19 +96,21 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame, node: str = "node",
     degree = e.groupBy(*scope, "__n").agg(F.count(F.lit(1)).alias("__deg"))
     pending = n.join(degree, [*scope, "__n"], "left").fillna(0, ["__deg"])
     settled = pending.where(F.col("__deg") == 0).select(*scope, "__n", F.lit(0).alias("level"))
-    level = 0
+    # Of the others, the open dependencies; each round takes off those that the
+    # last round settled.
+    open_nodes = pending.where(F.col("__deg") > 0)
+    ready, level = settled, 0
     while True:
         level += 1
-        done = (e.join(settled.select(*scope, F.col("__n").alias("__dep")), [*scope, "__dep"])
+        done = (e.join(ready.select(*scope, F.col("__n").alias("__dep")), [*scope, "__dep"])
                 .groupBy(*scope, "__n").agg(F.count(F.lit(1)).alias("__done")))
-        ready = (pending.join(done, [*scope, "__n"])
-                 .where(F.col("__done") == F.col("__deg"))
-                 .join(settled, [*scope, "__n"], "left_anti")
-                 .select(*scope, "__n", F.lit(level).alias("level")))
-        ready = _cut(ready)
+        open_nodes = _cut(open_nodes.join(done, [*scope, "__n"], "left")
+                          .select(*scope, "__n", (F.col("__deg") - F.coalesce("__done", F.lit(0))).alias("__deg")))
+        ready = open_nodes.where("__deg = 0").select(*scope, "__n", F.lit(level).alias("level"))
         if ready.isEmpty():
             break
         settled = settled.unionByName(ready)
+        open_nodes = open_nodes.where("__deg > 0")
     unsettled = _cut(n.join(settled, [*scope, "__n"], "left_anti"))
     if unsettled.isEmpty():
         loops = n.limit(0).select(*scope, "__n", F.lit(True).alias("in_cycle"))

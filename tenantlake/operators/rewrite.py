@@ -11,12 +11,12 @@ Instead, the pairs that can act on a text are found with a join:
 * GUID-shaped ids occurring in the text are extracted once and joined to the
   crosswalk on equality;
 * ids introduced by a matched replacement are followed the same way, round
-  by round (a cascade A to B, then B to C);
-* old ids that are not GUID-shaped are matched by containment inside the
-  join.
+  by round (a cascade A to B, then B to C).
 
 Only those pairs are folded over the text, in crosswalk order, with Spark's
-``replace``; any other pair would not change the text.
+``replace``; any other pair would not change the text. An id of another shape
+can appear anywhere in a text, also out of parts of earlier replacements. A
+crosswalk that holds such ids is folded whole.
 """
 
 from __future__ import annotations
@@ -101,13 +101,18 @@ def rewrite_ids(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = (
     ``earlier_only`` a row sees only pairs whose ``seq`` is smaller than its
     own; otherwise the whole crosswalk applies."""
     scope = list(scope)
-    hits = applicable_pairs(texts, crosswalk, scope, text, seq, earlier_only)
+    pairs = _pairs(crosswalk, scope)
+    mixed = pairs.where(~is_guid("old_id") | ~is_guid("new_id")).select(*scope).distinct()
+    whole = (pairs.join(mixed, scope, "left_semi").groupBy(*scope)
+             .agg(F.array_sort(F.collect_list(F.struct("p_seq", "old_id", "new_id"))).alias("__whole")))
+    hits = applicable_pairs(texts, crosswalk.join(mixed, scope, "left_anti"), scope, text, seq, earlier_only)
     lists = hits.groupBy(*scope, "seq").agg(F.array_sort(F.collect_list(
         F.struct("p_seq", "old_id", "new_id"))).alias("__pairs"))
-    joined = texts.join(lists.withColumnRenamed("seq", seq), [*scope, seq], "left")
-    folded = F.aggregate(F.coalesce("__pairs", F.array().cast(lists.schema["__pairs"].dataType)),
+    joined = texts.join(lists.withColumnRenamed("seq", seq), [*scope, seq], "left").join(whole, scope, "left")
+    seen = F.filter("__whole", lambda p: p["p_seq"] < F.col(seq)) if earlier_only else F.col("__whole")
+    folded = F.aggregate(F.coalesce(seen, "__pairs", F.array().cast(lists.schema["__pairs"].dataType)),
                          F.col(text), lambda acc, p: F.replace(acc, p["old_id"], p["new_id"]))
-    return joined.withColumn(out, folded).drop("__pairs")
+    return joined.withColumn(out, folded).drop("__pairs", "__whole")
 
 
 def count_occurrences(text: F.Column, needle: F.Column) -> F.Column:

@@ -4,12 +4,14 @@ keep old columns, and provisioning tables from declared DDL."""
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenantlake.session import shared_root
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
                      fmt: str = "parquet") -> None:
@@ -32,11 +34,30 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
 
 
-def _existing_schema(spark: SparkSession, path: str, fmt: str) -> T.StructType | None:
-    try:
-        return spark.read.format(fmt).load(path).schema
-    except Exception:  # no table there yet
-        return None
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``, asked of its file system. Any
+    failure but a missing path is an error, never taken for an empty table."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None before its first load."""
+    return read_back(spark, path, schema) if path_exists(spark, path) else None
+
+
+def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str,
+                     merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``rows`` into the table at ``path``, partitioned by ``partition``:
+    the partitions they touch become ``merge`` of their stored rows and the new
+    ones together. The result is checkpointed before it replaces what it read,
+    and a rerun changes nothing."""
+    stored = stored_rows(spark, path, rows.schema)
+    if stored is not None:
+        touched = [r[0] for r in rows.select(partition).distinct().collect()]
+        rows = stored.where(F.col(partition).isin(touched) | F.lit(None in touched) & F.col(partition).isNull()).unionByName(rows)
+    shared_root(spark)
+    write_partitions(merge(rows).checkpoint(), path, [partition])
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, path: str, merge_schema: bool = True,
@@ -48,7 +69,7 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, merge_schema:
     a schema-merging overwrite does. Only the old schema is read, never the
     old rows. A column whose type changes is an error, not a coercion.
     """
-    old = _existing_schema(spark, path, fmt) if merge_schema else None
+    old = spark.read.format(fmt).load(path).schema if merge_schema and path_exists(spark, path) else None
     if old is not None:
         new_types = {f.name: f.dataType for f in df.schema.fields}
         for f in old.fields:
@@ -63,56 +84,55 @@ def overwrite_table(spark: SparkSession, df: DataFrame, path: str, merge_schema:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-_CREATE = re.compile(r"^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?(`[^`]+`|[\w.]+)",
-                     re.IGNORECASE)
+def register_table(spark: SparkSession, database: str, name: str, path: str) -> DataFrame:
+    """Make the table stored at ``path`` readable by SQL as ``database.name``,
+    with the columns and partitions it has now. Its files stay where they are."""
+    table = f"`{database}`.`{name}`"
+    stored = spark.read.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+    known = set(spark.table(table).columns)
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema if f.name not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
+    if any(column.isPartition for column in spark.catalog.listColumns(table)):
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
 
 
-def accepted_ddl(table: str | None, create_sql: str | None) -> bool:
-    """Whether ``create_sql`` is a CREATE TABLE of exactly ``table``."""
-    if not table or not create_sql:
-        return False
-    m = _CREATE.match(create_sql)
-    return bool(m) and m.group(1).strip("`").lower() == table.lower()
+#: The start of a CREATE TABLE statement and the name it creates, plain or in
+#: backticks. A name with a database before it creates another table.
+_CREATE = r"(?i)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?(`[^`]+`|[A-Za-z0-9_]+)(?![A-Za-z0-9_`]|\s*\.)"
 
 
 def ddl_accepted_column(table: str, create_sql: str) -> F.Column:
-    """Column form of :func:`accepted_ddl`: the statement, ignoring leading
-    blanks and letter case, is ``CREATE TABLE [IF NOT EXISTS] <table>``
-    followed by a non-name character or the end."""
-    head = F.regexp_extract(
-        F.col(create_sql),
-        r"(?is)^\s*create\s+table\s+(?:if\s+not\s+exists\s+)?([A-Za-z0-9_]+)(?:[^A-Za-z0-9_.]|$)",
-        1)
-    return F.coalesce((F.lower(head) == F.lower(F.col(table))) & (head != ""), F.lit(False))
+    """Whether the statement in column ``create_sql`` creates exactly the table
+    named in column ``table``; letter case and backticks make no difference."""
+    name = F.translate(F.regexp_extract(F.col(create_sql), _CREATE, 1), "`", "")
+    return F.coalesce((F.lower(name) == F.lower(F.col(table))) & (name != ""), F.lit(False))
 
 
 def ensure_tables(spark: SparkSession, definitions: Iterable[tuple[str, str]], database: str,
                   location: str | None = None) -> list[tuple[str, str]]:
     """Create the declared tables missing from ``database``; existing tables
     (names compare case-insensitively, as the catalog does) keep their schema
-    and rows. Only statements that create exactly the declared table run.
-    Returns ``(table, action)`` with action create, exists or rejected."""
+    and rows. Only statements that create exactly the declared table run, by the
+    same rule as :func:`ddl_accepted_column`. Returns ``(table, action)`` with action create, exists or rejected."""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
     present = {t.name.lower() for t in spark.catalog.listTables(database)}
     actions = []
     for table, create_sql in definitions:
-        if not accepted_ddl(table, create_sql):
+        created = re.match(_CREATE, create_sql or "")
+        if not table or not created or created[1].strip("`").lower() != table.lower():
             actions.append((table, "rejected"))
             continue
         if table.lower() in present:
             actions.append((table, "exists"))
             continue
-        qualified = _CREATE.sub(lambda m: m.group(0)[: m.start(1) - m.start(0)]
-                                + f"`{database}`.`{m.group(1).strip('`')}`", create_sql, count=1)
-        spark.sql(qualified)
+        spark.sql(f"{create_sql[:created.start(1)]}`{database}`.`{created[1].strip('`')}`{create_sql[created.end(1):]}")
         present.add(table.lower())
         actions.append((table, "create"))
     return actions
 
-
-def static_dimension(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType | str
-                     ) -> DataFrame:
-    """A small lookup table from literal rows (hand-kept dimensions such as
-    regions), with an explicit schema rather than inferred types."""
-    return spark.createDataFrame(list(rows), schema)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tenantlake.functions.columns import GUID_PATTERN, user_key, utc_date
 from tenantlake.operators.dedup import (current_rows, distinct_activities,
                                         rows_at_latest_date, with_activity_keys)
-from tenantlake.operators.sketches import heavy_hitters
 from tenantlake.operators.timeseries import (rolling_distinct, sessionize,
                                              trailing_baseline)
+from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 
 # Shared SQL prelude: one row per activity from its latest extraction.
@@ -189,11 +189,14 @@ def approx_user_activity_quantiles(spark: SparkSession, base_dir: str,
 
 def approx_top_items(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Items receiving at least ``share`` of all item activity (repeats
-    included), from one pass of per-task Misra-Gries summaries."""
-    log = read_table(spark, base_dir, "activity_log").select("item_id")
-    found = heavy_hitters(log, "item_id", share=share, report_share=share * 0.95)
-    return found.select(F.col("value").alias("item_id"),
-                        F.col("approx_count").alias("approx_activities"))
+    included), from one pass with Spark's frequent-items sketch. The
+    sketch tracks 100 / ``share`` items, so its counts are off by well under a
+    tenth of ``share``."""
+    items = read_table(spark, base_dir, "activity_log").where("item_id is not null")
+    top = F.expr(f"approx_top_k(item_id, {int(2 / share)}, {int(100 / share)})")
+    return (items.agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+            .select("n", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(0.95 * share) * F.col("n"))
+            .select(F.col("t.item").alias("item_id"), F.col("t.count").cast("double").alias("approx_activities")))
 
 
 def activity_hourly_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -516,11 +519,13 @@ def quarantine_reasons(log: DataFrame) -> DataFrame:
                           .when(no_user, "no_user").when(bad_ws, "bad_workspace"))
 
 
-def validate_landed_activities(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed activity rows that cannot be loaded, with the first reason."""
-    return (quarantine_reasons(read_table(spark, base_dir, "activity_log"))
-            .where(F.col("reason").isNotNull())
-            .select("activity_id", "extracted_at", "reason"))
+def validate_landed_activities(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Write the landed activity rows that cannot be loaded, with the first
+    reason, to a table of their own and return it."""
+    path = output or f"{run_folder(spark, 'validation')}/activity_quarantine"
+    bad = quarantine_reasons(read_table(spark, base_dir, "activity_log")).where(F.col("reason").isNotNull())
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("activity_id", "extracted_at", "reason")
 
 
 VALIDATE_LANDED_ACTIVITIES_SQL = """

@@ -13,19 +13,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import strict_double, utc_date
-from tenantlake.operators.dedup import (current_rows, distinct_activities, latest_per_key,
-                                        snapshot_rows)
-from tenantlake.operators.tables import overwrite_table, read_back, write_partitions
+from tenantlake.operators.dedup import current_rows, distinct_activities, latest_per_key
+from tenantlake.operators.tables import (merge_partitions, overwrite_table, read_back,
+                                         register_table, stored_rows, write_partitions)
 from tenantlake.plans.activity import quarantine_reasons
-from tenantlake.plans.scans import scan_workspaces
-from tenantlake.plans.snapshots import SETTING_KEYS, flatten_refreshables
 from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.tables import read_table
 
@@ -47,19 +43,21 @@ def region_rows(region_sites: DataFrame) -> DataFrame:
                                coordinate("longitude").alias("longitude"), "location")
 
 
-def publish_regions(spark: SparkSession, region_sites: DataFrame, path: str) -> DataFrame:
+def publish_regions(spark: SparkSession, region_sites: DataFrame, path: str, database: str) -> DataFrame:
     """Overwrite the region dimension at ``path`` with this run's rows,
-    allowing added columns; returns the table as written."""
-    rows = region_rows(region_sites)
-    overwrite_table(spark, rows, path, merge_schema=True)
-    return spark.read.parquet(path)
-
-
-def publish_capacity_regions(spark: SparkSession, base_dir: str, output: str | None = None
-                             ) -> DataFrame:
-    """Publish the capacity region dimension with numeric coordinates."""
-    path = output or f"{run_folder(spark, 'regions')}/capacity_regions"
-    published = publish_regions(spark, read_table(spark, base_dir, "region_sites"), path)
+    allowing added columns, and publish it as table ``capacity_regions`` of
+    ``database``. Returns that table."""
+    overwrite_table(spark, region_rows(region_sites), path, merge_schema=True)
+    return register_table(spark, database, "capacity_regions", path)
+
+
+def publish_capacity_regions(spark: SparkSession, base_dir: str, output: str | None = None,
+                             database: str | None = None) -> DataFrame:
+    """Publish the capacity region dimension with numeric coordinates as table
+    ``capacity_regions``, by default of a new database."""
+    folder = output or run_folder(spark, "regions")
+    database = database or "regions_" + folder.rstrip("/").rsplit("/", 1)[-1]
+    published = publish_regions(spark, read_table(spark, base_dir, "region_sites"), f"{folder}/capacity_regions", database)
     return published.select("region", "continent", "latitude", "longitude", "location")
 
 
@@ -126,11 +124,19 @@ WHERE rn = 1
 
 # --- raw layer ------------------------------------------------------------------
 
+#: Characters that end a line or mark an escape, and how raw files hold them.
+_ESCAPES = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")]
+
+
 def land_raw(documents: DataFrame, path: str) -> None:
-    """Store ``feed, load_date, line`` documents unchanged as text, one per
-    line, partitioned by feed and load date; reruns replace their
-    partitions only."""
-    (documents.select("line", "feed", "load_date")
+    """Store ``feed, load_date, line`` documents as text, one per line,
+    partitioned by feed and load date; reruns replace their partitions only. A
+    line break within a document is written as ``\\n`` or ``\\r`` and a backslash
+    twice, so :func:`read_raw` returns every document exactly."""
+    line = F.col("line")
+    for plain, written in _ESCAPES:
+        line = F.replace(line, F.lit(plain), F.lit(written))
+    (documents.select(line.alias("line"), "feed", "load_date")
      .hint("rebalance", "feed", "load_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed", "load_date").text(path))
@@ -142,8 +148,12 @@ RAW_SCHEMA = T.StructType([T.StructField("line", T.StringType()),
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that :func:`land_raw` stored, exactly as they were."""
+    # Split at escaped backslashes, so that none of them is taken for an escape.
+    part = lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    line = F.array_join(F.transform(F.split("line", r"\\\\"), part), "\\")
     return (spark.read.schema(RAW_SCHEMA).text(path)
-            .select("feed", "load_date", F.col("line")))
+            .select("feed", "load_date", F.when(F.col("line").contains("\\"), line).otherwise(F.col("line")).alias("line")))
 
 
 def landed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,69 +194,44 @@ def _curated_activities(batch: DataFrame) -> DataFrame:
 
 
 def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
-                    lookback_days: int = 2, run_id: str | None = None) -> dict:
+                    lookback_days: int = 2) -> dict:
     """Load one landed batch of the activity feed into the curated table at
     ``table`` (partitioned by ``activity_date``).
 
-    Rows breaking a load rule go to ``quarantine`` first, in a partition of
-    their own per run (``run_id``, by default derived from the batch's
-    extraction span), so a rerun replaces its quarantined rows. The first run
-    writes everything. Later runs rewrite the days from the last loaded day
-    minus ``lookback_days`` and the days of late rows in the batch: those
-    days' stored rows are merged with the batch, keeping each activity's
-    latest extraction, so rows of other days are never rewritten and late
-    rows are never lost. The merged days are checkpointed before the
-    overwrite, since the write replaces what the merge read.
+    Rows breaking a load rule go to ``quarantine`` first, once each however
+    often they are loaded. The first run writes everything. Later runs rewrite
+    the days from the last loaded day minus ``lookback_days``, the days of the
+    batch, and the days under which its activities are stored: an activity whose
+    time was corrected moves. These days' stored rows are merged with the batch,
+    keeping each activity's latest extraction; other days are not rewritten.
 
     Returns a small run record: the mode and the first day of the lookback."""
     checked = quarantine_reasons(batch)
-    if run_id is None:
-        span = batch.agg(F.min("extracted_at"), F.max("extracted_at"), F.count(F.lit(1))).first()
-        run_id = "-".join(str(v) for v in span).replace(" ", "T")
-    bad = checked.where(F.col("reason").isNotNull())
-    write_partitions(bad.withColumn("run_id", F.lit(run_id)), quarantine, ["run_id"])
-    good = checked.where(F.col("reason").isNull()).drop("reason")
-    rows = _curated_activities(good)
-    schema = rows.schema
-    state = f"{table}/_load_state"
-    try:
-        current = read_back(spark, table, schema)
-    except Exception:  # the table does not exist yet: initial load
-        current = None
-    last_day = None
-    if current is not None:
-        try:
-            last_day = spark.read.parquet(state).first()[0]
-        except Exception:  # no state written yet: derive it from the table once
-            last_day = current.select(F.max("activity_date")).first()[0]
-    if last_day is None:
+    bad = checked.where(F.col("reason").isNotNull()).withColumn("extracted_date", utc_date("extracted_at"))
+    if not bad.isEmpty():
+        merge_partitions(spark, bad, quarantine, "extracted_date", DataFrame.distinct)
+    rows = _curated_activities(checked.where(F.col("reason").isNull()))
+    current = stored_rows(spark, table, rows.schema)
+    if current is None:
         write_partitions(rows, table, ["activity_date"])
-        _save_last_day(spark, state, read_back(spark, table, schema)
-                       .select(F.max("activity_date")).first()[0])
         return {"mode": "initial", "from_day": None}
-    start = F.date_sub(F.lit(last_day), lookback_days)
-    days = rows.select("activity_date").distinct().unionByName(
-        current.select("activity_date").where(F.col("activity_date") >= start).distinct()
-    ).distinct()
-    stored = current.join(F.broadcast(days.where(F.col("activity_date").isNotNull())),
-                          "activity_date", "left_semi")
-    merged = latest_per_key(stored.unionByName(rows), ["activity_id"],
-                            [F.col("extracted_at").desc()])
     shared_root(spark)
-    merged = merged.checkpoint(eager=True)
+    rows = rows.checkpoint()
+    again = rows.select("activity_id", F.lit(True).alias("again"))
+    known = {day: held for day, held in current.select("activity_id", "activity_date").join(again, "activity_id", "left")
+             .groupBy("activity_date").agg(F.max("again")).collect()}
+    from_day = max((d for d in known if d), default=dt.date.max) - dt.timedelta(days=lookback_days)
+    days = {day for day, held in known.items() if held or (day and day >= from_day)}
+    days |= {r[0] for r in rows.select("activity_date").distinct().collect()}
+    stored = current.where(F.col("activity_date").isin(sorted(d for d in days if d))
+                           | (F.lit(None in days) & F.col("activity_date").isNull()))
+    merged = latest_per_key(stored.unionByName(rows), ["activity_id"], [F.col("extracted_at").desc()]).checkpoint()
     write_partitions(merged.select(*ACTIVITY_COLUMNS), table, ["activity_date"])
-    newest = merged.select(F.max("activity_date")).first()[0]
-    _save_last_day(spark, state, max(d for d in (last_day, newest) if d is not None))
-    return {"mode": "incremental", "from_day": last_day - dt.timedelta(days=lookback_days)}
-
-
-def _save_last_day(spark: SparkSession, state: str, day: dt.date | None) -> None:
-    """Record the last loaded day beside the table (a one-row file in a
-    folder Spark's table reads skip), so the next run need not scan the
-    table for it. It is written after the data, so a stop in between only
-    leaves an older day, which makes the next run rewrite more days."""
-    spark.createDataFrame([(day,)], "last_day date").coalesce(1).write.mode("overwrite") \
-        .parquet(state)
+    left = {r[0] for r in merged.select("activity_date").distinct().collect()}
+    for day in known.keys() & days - left:  # all activities of the day have moved
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+        merged.drop("activity_date").limit(0).write.mode("overwrite").parquet(f"{table}/activity_date={name}")
+    return {"mode": "incremental", "from_day": from_day}
 
 
 def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int = 4,
@@ -264,14 +249,14 @@ def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int =
         step = (hi - lo) / runs
         cuts = [lo + step * i for i in range(1, runs)]
     edges = [None, *cuts, None]
-    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+    for a, b in zip(edges, edges[1:]):
         cond = F.lit(True)
         if a is not None:
             cond = cond & (F.col("extracted_at") >= F.lit(a))
         if b is not None:
             cond = cond & (F.col("extracted_at") < F.lit(b))
         load_activities(spark, log.where(cond), f"{out}/activities", f"{out}/quarantine",
-                        lookback_days, run_id=f"run-{i}")
+                        lookback_days)
     table = read_back(spark, f"{out}/activities",
                       _curated_activities(log).schema)
     return table.select(*ACTIVITY_COLUMNS)
@@ -284,51 +269,3 @@ SELECT activity_id, CAST(timezone('UTC', creation_time) AS DATE) AS activity_dat
 FROM (SELECT *, row_number() OVER (PARTITION BY activity_id ORDER BY extracted_at DESC) rn
       FROM activity_log) t WHERE rn = 1
 """
-
-
-# --- SQL over curated tables --------------------------------------------------------
-
-def query_tables(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str) -> DataFrame:
-    """Run ``sql`` over ``tables`` registered as temporary views by name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
-# Ad hoc question over the curated views: activities and users per capacity
-# SKU and workspace type.
-CURATED_EXAMPLE_SQL = """
-SELECT c.sku, w.workspace_type, count(*) AS activities, count(DISTINCT a.user_id) AS users
-FROM activities a
-LEFT JOIN (SELECT workspace_id, workspace_type FROM workspaces
-           WHERE snapshot_date = (SELECT max(snapshot_date) FROM workspaces)) w
-  ON w.workspace_id = a.workspace_id
-LEFT JOIN (SELECT capacity_id, max_by(sku, snapshot_date) AS sku FROM capacities GROUP BY capacity_id) c
-  ON c.capacity_id = a.capacity_id
-GROUP BY c.sku, w.workspace_type
-"""
-
-
-def curated_views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The curated monitoring tables, derived from the landed feeds."""
-    settings = snapshot_rows(read_table(spark, base_dir, "setting_snapshots"), SETTING_KEYS)
-    return {
-        "activities": _curated_activities(read_table(spark, base_dir, "activity_log")),
-        "workspaces": snapshot_rows(read_table(spark, base_dir, "workspace_snapshots"),
-                                    ["workspace_id"]),
-        "capacities": snapshot_rows(read_table(spark, base_dir, "capacity_snapshots"),
-                                    ["capacity_id"]),
-        "tenant_settings": settings.where(F.col("scope_type") == "Tenant"),
-        "delegated_tenant_settings": settings.where(F.col("scope_type") != "Tenant"),
-        "capacity_refreshables": snapshot_rows(
-            flatten_refreshables(read_table(spark, base_dir, "refreshables")), ["item_id"]),
-        "git_connections": snapshot_rows(read_table(spark, base_dir, "git_connections"),
-                                         ["workspace_id"]),
-        "scanned_workspaces": scan_workspaces(spark, base_dir),
-    }
-
-
-def sql_over_curated(spark: SparkSession, base_dir: str, sql: str = CURATED_EXAMPLE_SQL
-                     ) -> DataFrame:
-    """Expose the curated monitoring tables to SQL by name and run ``sql``."""
-    return query_tables(spark, curated_views(spark, base_dir), sql)

@@ -20,6 +20,8 @@ plan, and item order is the explicit ``seq`` column.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +41,7 @@ from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.manifests import (CONNECTION_LISTING, ITEM_LISTING, LAKEHOUSE,
                                           SEED_CONNECTIONS, flatten_pages, listing_pages,
                                           manifest_items, parse_manifests, valid_manifests)
-from tenantlake.sources.scans import is_json_object, parse_json_object
+from tenantlake.sources.scans import parse_json_object
 from tenantlake.sources.tables import read_table
 
 DEFAULT_CONNECTIONS = [name for _, name in SEED_CONNECTIONS]
@@ -506,7 +508,7 @@ def lakehouse_endpoints(responses: DataFrame) -> DataFrame:
         ["run_id"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
     b = parse_json_object(F.col("body"), LAKEHOUSE)
     ep = b["properties"]["sqlEndpointProperties"]
-    usable = (is_json_object(b) & (ep["provisioningStatus"] == "Success")
+    usable = (b.isNotNull() & (ep["provisioningStatus"] == "Success")
               & ep["connectionString"].isNotNull() & ep["id"].isNotNull())
     return latest.select("run_id", F.when(usable, ep["connectionString"]).alias("new_server"),
                          F.when(usable, ep["id"]).alias("new_database"))
@@ -567,7 +569,7 @@ def extract_sql_endpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     b = parse_json_object(F.col("body"), LAKEHOUSE)
     ep = b["properties"]["sqlEndpointProperties"]
     return (resp.select("response_id", "run_id", "workspace_id", b.alias("b"))
-            .where(is_json_object(F.col("b"))
+            .where(F.col("b").isNotNull()
                    & F.col("b.properties.sqlEndpointProperties.connectionString").isNotNull()
                    & F.col("b.properties.sqlEndpointProperties.id").isNotNull())
             .select("response_id", "run_id", "workspace_id", F.col("b.id").alias("lakehouse_id"),
@@ -613,18 +615,15 @@ def provision_lakehouse_tables(spark: SparkSession, base_dir: str,
     missing; existing tables keep schema and rows, and a rerun creates
     nothing. Each workspace gets its own database under ``location``.
 
-    Only the accepted CREATE statements reach the driver (one per table and
-    workspace); the rows of the tables are never touched."""
+    The accepted CREATE statements are streamed to the driver, which must run
+    them, a workspace at a time; the rows of the tables are never touched."""
     plan = table_provisioning_plan(spark, base_dir)
     root = location or run_folder(spark, "lakehouses")
     todo = (plan.where(F.col("action") == "create")
-            .select("workspace_id", "table_name", "create_sql").collect())
-    by_ws: dict[str, list[tuple[str, str]]] = {}
-    for r in todo:
-        by_ws.setdefault(r.workspace_id, []).append((r.table_name, r.create_sql))
-    for ws, defs in sorted(by_ws.items()):
-        db = "lakehouse_" + ws.replace("-", "_")
-        ensure_tables(spark, defs, db, f"{root}/{db}")
+            .select("workspace_id", "table_name", "create_sql").orderBy("workspace_id"))
+    for workspace, rows in groupby(todo.toLocalIterator(), lambda r: r.workspace_id):
+        database = "lakehouse_" + workspace.replace("-", "_")
+        ensure_tables(spark, [(r.table_name, r.create_sql) for r in rows], database, f"{root}/{database}")
     return plan.select("file_id", "seq", "workspace_id", "table_name", "action")
 
 
@@ -656,5 +655,6 @@ def deploy_release(spark: SparkSession, base_dir: str, output: str | None = None
     apply_item_upserts(spark, base_dir, f"{out}/catalog", release)
     rebind_model_sources(spark, base_dir, output=f"{out}/bindings")
     provision_lakehouse_tables(spark, base_dir, f"{out}/lakehouses")
-    publish_regions(spark, read_table(spark, base_dir, "region_sites"), f"{out}/regions")
+    publish_regions(spark, read_table(spark, base_dir, "region_sites"), f"{out}/regions",
+                    "release_" + out.rstrip("/").rsplit("/", 1)[-1])
     return read_back(spark, f"{out}/items", items.schema)

@@ -2,9 +2,9 @@
 
 ``refresh_lakehouse`` lands every feed raw and then curates the eight feeds
 into their tables, in ``initial`` or ``incremental`` mode. A run log records,
-per run and feed, when the feed finished and up to which extraction time it
-loaded; a restarted run skips the feeds it already finished, and an
-incremental run only takes rows extracted after the feed's last watermark.
+per run and feed, when the feed finished and its latest extraction time; a
+restarted run skips the feeds it already finished, and an incremental run
+takes the extraction dates that have grown, late-landing ones included.
 Every step replaces whole partitions (dates, days, scan dates), so repeating
 a step cannot duplicate rows.
 """
@@ -13,21 +13,22 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import utc_date
-from tenantlake.operators.dedup import latest_per_key, snapshot_rows
-from tenantlake.operators.tables import read_back, write_partitions
+from tenantlake.operators.tables import (path_exists, read_back, register_table, stored_rows,
+                                         write_partitions)
 from tenantlake.plans.curation import load_activities
+from tenantlake.plans.scans import load_scans
 from tenantlake.plans.snapshots import (CAPACITY_COLUMNS, GIT_COLUMNS, SETTING_COLUMNS,
-                                        SETTING_KEYS, WORKSPACE_COLUMNS, flatten_refreshables)
-from tenantlake.session import run_folder, shared_root
-from tenantlake.sources.scans import parse_scans
+                                        SETTING_KEYS, WORKSPACE_COLUMNS, flatten_refreshables,
+                                        load_snapshot)
+from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 
 # Landed feed tables, the time column that orders their extraction, and
@@ -50,112 +51,66 @@ _RUN_LOG = T.StructType([
 
 
 def _run_log(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(_RUN_LOG).parquet(f"{root}/_run_log/*")
-    except Exception:  # no run has finished a feed yet
+    if not path_exists(spark, f"{root}/_run_log"):  # no run has finished a feed yet
         return spark.createDataFrame([], _RUN_LOG)
+    return spark.read.schema(_RUN_LOG).parquet(f"{root}/_run_log/*")
 
 
-def merge_snapshot(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-                   columns: Sequence[str]) -> None:
-    """Merge an extraction batch into the curated snapshot table at ``path``:
-    the dates the batch holds are rewritten from their stored rows plus the
-    batch, one row per key and date from the latest extraction."""
-    rows = batch.select(*columns)
-    try:
-        stored = read_back(spark, path, rows.schema)
-        dates = rows.select("snapshot_date").distinct()
-        rows = stored.join(F.broadcast(dates), "snapshot_date", "left_semi").select(*columns) \
-            .unionByName(rows)
-    except Exception:  # first load of the feed
-        pass
-    merged = snapshot_rows(rows, keys).select(*columns)
-    shared_root(spark)
-    write_partitions(merged.checkpoint(eager=True), path, ["snapshot_date"])
-
-
-def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str, run_id: str) -> None:
+def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str) -> None:
     if feed == "activity_log":
-        load_activities(spark, batch, f"{cur}/activities", f"{cur}/activity_quarantine",
-                        run_id=run_id)
+        load_activities(spark, batch, f"{cur}/activities", f"{cur}/activity_quarantine")
     elif feed == "workspace_snapshots":
-        merge_snapshot(spark, batch, f"{cur}/workspaces", ["workspace_id"], WORKSPACE_COLUMNS)
+        load_snapshot(batch, f"{cur}/workspaces", ["workspace_id"], WORKSPACE_COLUMNS)
     elif feed == "capacity_snapshots":
-        merge_snapshot(spark, batch, f"{cur}/capacities", ["capacity_id"], CAPACITY_COLUMNS)
+        load_snapshot(batch, f"{cur}/capacities", ["capacity_id"], CAPACITY_COLUMNS)
     elif feed == "setting_snapshots":
         tenant = F.col("scope_type") == "Tenant"
-        merge_snapshot(spark, batch.where(tenant), f"{cur}/tenant_settings", SETTING_KEYS,
-                       SETTING_COLUMNS)
-        merge_snapshot(spark, batch.where(~tenant), f"{cur}/delegated_tenant_settings",
-                       SETTING_KEYS, SETTING_COLUMNS)
+        load_snapshot(batch.where(tenant), f"{cur}/tenant_settings", SETTING_KEYS, SETTING_COLUMNS)
+        load_snapshot(batch.where(~tenant), f"{cur}/delegated_tenant_settings", SETTING_KEYS, SETTING_COLUMNS)
     elif feed == "refreshables":
-        flat = flatten_refreshables(batch)
-        merge_snapshot(spark, flat, f"{cur}/capacity_refreshables", ["item_id"], flat.columns)
+        load_snapshot(flatten_refreshables(batch), f"{cur}/capacity_refreshables", ["item_id"])
     elif feed == "git_connections":
-        merge_snapshot(spark, batch, f"{cur}/git_connections", ["workspace_id"], GIT_COLUMNS)
+        load_snapshot(batch, f"{cur}/git_connections", ["workspace_id"], GIT_COLUMNS)
     elif feed == "scan_results":
-        parsed = parse_scans(batch).withColumn("scan_date", utc_date("scanned_at"))
-        write_partitions(parsed.where(~F.col("valid"))
-                         .select("scan_id", "workspace_id", "scanned_at", "payload",
-                                 F.lit(run_id).alias("run_id")),
-                         f"{cur}/scan_quarantine", ["run_id"])
-        valid = parsed.where("valid").select("workspace_id", "scan_date", "scan_id", "scanned_at",
-                                             F.col("doc.name").alias("workspace_name"),
-                                             F.col("doc.type").alias("workspace_type"),
-                                             F.col("doc.state").alias("state"),
-                                             F.col("doc.capacityId").alias("capacity_id"))
-        try:
-            stored = read_back(spark, f"{cur}/scanned_workspaces", valid.schema)
-            days = valid.select("scan_date").distinct()
-            valid = stored.join(F.broadcast(days), "scan_date", "left_semi").select(
-                *valid.columns).unionByName(valid)
-        except Exception:  # first load of the feed
-            pass
-        daily = latest_per_key(valid, ["workspace_id", "scan_date"],
-                               [F.col("scanned_at").desc(), F.col("scan_id").desc()])
-        shared_root(spark)
-        write_partitions(daily.checkpoint(eager=True), f"{cur}/scanned_workspaces", ["scan_date"])
-
-
-def _raw_rows(spark: SparkSession, feed: str, landed: DataFrame, raw: str, run_id: str,
-              watermark: dt.datetime | None) -> DataFrame:
-    """Land the feed's rows newer than ``watermark`` unchanged in the raw
-    layer, partitioned by load date and run (a resumed run replaces its own
-    partitions, other runs' rows stay), and read this run's rows back:
-    curation only ever reads what was landed."""
-    ts = FEEDS[feed]
-    new = landed if watermark is None else landed.where(F.col(ts) > F.lit(watermark))
-    write_partitions(new.withColumns({"load_date": utc_date(ts), "run_id": F.lit(run_id)}),
-                     f"{raw}/{feed}", ["load_date", "run_id"])
-    schema = T.StructType(landed.schema.fields + [T.StructField("load_date", T.DateType()),
-                                                  T.StructField("run_id", T.StringType())])
-    return (spark.read.schema(schema).parquet(f"{raw}/{feed}")
-            .where(F.col("run_id") == run_id).drop("load_date", "run_id"))
+        load_scans(spark, batch, cur)
+
+
+def _raw_rows(spark: SparkSession, feed: str, landed: DataFrame, raw: str, everything: bool) -> DataFrame:
+    """Copy the feed's rows unchanged into the raw layer, partitioned by the
+    date of their extraction, and read them back: curation only ever reads what
+    was copied. Unless ``everything`` is asked for, these are the dates for which
+    more rows have landed than the raw layer holds, whenever they landed."""
+    dated = landed.withColumn("load_date", utc_date(FEEDS[feed]))
+    stored = None if everything else stored_rows(spark, f"{raw}/{feed}", dated.schema)
+    chosen = F.lit(True)
+    if stored is not None:
+        held = dict(tuple(r) for r in stored.groupBy("load_date").count().collect())
+        grown = {day for day, n in dated.groupBy("load_date").count().collect() if n > held.get(day, 0)}
+        chosen = F.col("load_date").isin(sorted(d for d in grown if d)) | (F.lit(None in grown) & F.col("load_date").isNull())
+    write_partitions(dated.where(chosen), f"{raw}/{feed}", ["load_date"])
+    return read_back(spark, f"{raw}/{feed}", dated.schema).where(chosen).drop("load_date")
 
 
 def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str,
                       mode: str = "initial", run_id: str | None = None,
                       parallel_feeds: int = 4) -> str:
-    """Land and curate every feed in ``landed`` (feed name to DataFrame)
-    under ``root``. ``mode`` is ``initial`` (ignore earlier watermarks) or
-    ``incremental``. Pass the ``run_id`` of an interrupted run to resume it:
+    """Copy and curate every feed in ``landed`` (feed name to all its landed
+    rows) under ``root``. ``mode`` is ``initial`` (load everything) or
+    ``incremental`` (load the extraction dates that have grown). Pass the ``run_id`` of an interrupted run to resume it:
     feeds that run finished are skipped. Returns the run id."""
     if mode not in ("initial", "incremental"):
         raise ValueError("mode is 'initial' or 'incremental'")
     run_id = run_id or uuid.uuid4().hex
     log = _run_log(spark, root)
     done = {r.feed for r in log.where(F.col("run_id") == run_id).select("feed").collect()}
-    marks = {r.feed: r.wm for r in log.groupBy("feed").agg(F.max("watermark").alias("wm"))
-             .collect()}
 
     def load_feed(feed: str, df: DataFrame) -> None:
-        watermark = marks.get(feed) if mode == "incremental" else None
-        batch = _raw_rows(spark, feed, df, f"{root}/raw", run_id, watermark)
+        batch = _raw_rows(spark, feed, df, f"{root}/raw", mode == "initial")
         stats = batch.agg(F.max(FEEDS[feed]).alias("wm"), F.count(F.lit(1)).alias("n")).first()
         if stats.n:
-            _curate(spark, feed, batch, f"{root}/curated", run_id)
+            _curate(spark, feed, batch, f"{root}/curated")
         entry = spark.createDataFrame(
-            [(run_id, feed, mode, stats.wm or watermark, int(stats.n),
+            [(run_id, feed, mode, stats.wm, int(stats.n),
               dt.datetime.now(dt.timezone.utc))], _RUN_LOG)
         # one folder per run and feed: finishing a feed is a single write
         entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/_run_log/{run_id}-{feed}")
@@ -172,44 +127,35 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
 CURATED_TABLES = ["activities", "workspaces", "capacities", "tenant_settings",
                   "delegated_tenant_settings", "capacity_refreshables", "git_connections",
                   "scanned_workspaces", "scan_quarantine"]
+#: Further tables of the metadata scans, by level.
+LEVEL_TABLES = ["scanned_items", "scanned_dataset_tables", "scanned_datasources", "scanned_access"]
 
 
 def curated_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """``table_name, row_count`` of every curated table (0 when absent)."""
     parts = []
     for name in CURATED_TABLES:
-        try:
-            n = spark.read.parquet(f"{root}/curated/{name}").agg(
-                F.count(F.lit(1)).alias("row_count"))
-        except Exception:  # the table was never written: no rows
-            n = spark.createDataFrame([(0,)], "row_count long")
-        parts.append(n.select(F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        path = f"{root}/curated/{name}"
+        rows = spark.read.schema("x int").parquet(path) if path_exists(spark, path) else spark.range(0)
+        parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def refresh_monitoring_lakehouse(spark: SparkSession, base_dir: str, output: str | None = None
                                  ) -> DataFrame:
     """Load the landed feeds under ``base_dir`` as an initial run over the
     first half of the extraction span and an incremental run over the rest,
-    then report the rows of every curated table."""
+    then report the rows of every curated table. With an existing ``output``,
+    the load continues its tables."""
     root = output or run_folder(spark, "lakehouse")
     landed = {feed: read_table(spark, base_dir, feed) for feed in FEEDS}
-    spans = [landed[f].agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"))
-             for f, ts in FEEDS.items()]
-    whole = spans[0]
-    for s in spans[1:]:
-        whole = whole.unionByName(s)
-    bounds = whole.agg(F.min("lo"), F.max("hi")).first()
-    if bounds[0] is None:
-        refresh_lakehouse(spark, landed, root, "initial")
-    else:
-        cut = bounds[0] + (bounds[1] - bounds[0]) / 2
-        first = {f: df.where(F.col(FEEDS[f]) < F.lit(cut)) for f, df in landed.items()}
+    if not path_exists(spark, f"{root}/_run_log"):
+        spans = [landed[f].agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")) for f, ts in FEEDS.items()]
+        low, high = reduce(DataFrame.unionByName, spans).agg(F.min("lo"), F.max("hi")).first()
+        cut = None if low is None else low + (high - low) / 2
+        first = {f: df if cut is None else df.where(F.col(FEEDS[f]) < F.lit(cut)) for f, df in landed.items()}
         refresh_lakehouse(spark, first, root, "initial")
-        refresh_lakehouse(spark, landed, root, "incremental")
+    refresh_lakehouse(spark, landed, root, "incremental")
     return curated_row_counts(spark, root)
 
 
@@ -228,3 +174,48 @@ UNION ALL SELECT 'scanned_workspaces', count(*) FROM (SELECT DISTINCT workspace_
 UNION ALL SELECT 'scan_quarantine', count(*) FROM scan_results
                                     WHERE NOT (json_valid(payload) AND json_type(payload) = 'OBJECT')
 """
+
+
+# Ad hoc question over the curated tables: activities and users per capacity
+# SKU and workspace type.
+CURATED_EXAMPLE_SQL = """
+SELECT c.sku, w.workspace_type, count(*) AS activities, count(DISTINCT lower(trim(a.user_id))) AS users
+FROM activities a
+LEFT JOIN (SELECT workspace_id, workspace_type FROM workspaces
+           WHERE snapshot_date = (SELECT max(snapshot_date) FROM workspaces)) w
+  ON w.workspace_id = a.workspace_id
+LEFT JOIN (SELECT capacity_id, max_by(sku, snapshot_date) AS sku FROM capacities GROUP BY capacity_id) c
+  ON c.capacity_id = a.capacity_id
+GROUP BY c.sku, w.workspace_type
+"""
+
+
+def publish_tables(spark: SparkSession, root: str, database: str) -> None:
+    """Make the curated tables under ``root`` that hold rows readable as tables
+    of ``database``."""
+    for name in CURATED_TABLES + LEVEL_TABLES:
+        path = f"{root}/curated/{name}"
+        if path_exists(spark, path) and not spark.read.schema("x int").parquet(path).isEmpty():
+            register_table(spark, database, name, path)
+
+
+def query_curated(spark: SparkSession, database: str, sql: str) -> DataFrame:
+    """Run ``sql`` with the tables of ``database`` under their plain names."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def sql_over_curated(spark: SparkSession, base_dir: str, sql: str = CURATED_EXAMPLE_SQL,
+                     database: str | None = None) -> DataFrame:
+    """Answer ``sql`` over the curated monitoring tables, by name. Without a
+    ``database`` that holds them, the landed feeds are loaded into a new one."""
+    if database is None:
+        root = run_folder(spark, "lakehouse")
+        database = "monitoring_" + root.rsplit("/", 1)[1]
+        refresh_lakehouse(spark, {feed: read_table(spark, base_dir, feed) for feed in FEEDS}, root)
+        publish_tables(spark, root, database)
+    return query_curated(spark, database, sql)

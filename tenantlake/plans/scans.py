@@ -16,7 +16,7 @@ from tenantlake.operators.dedup import latest_per_key, current_rows
 from tenantlake.operators.graph import reachability
 from tenantlake.operators.tables import read_back, write_partitions
 from tenantlake.plans.activity import activities
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.scans import (ACCESS_RIGHTS, ITEM_KINDS, current_scans, item_entries,
                                       parse_scans)
 from tenantlake.sources.tables import read_table
@@ -344,21 +344,27 @@ ITEM_IMPACT_CLOSURE_SQL = ("SELECT upstream_id AS item_id, item_id AS downstream
                            + LINEAGE_UPSTREAM_CLOSURE_SQL + ") c")
 
 
-
-
 def load_scan_results(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Load metadata scans: quarantine payloads that are not JSON objects,
-    keep the latest valid scan per workspace and UTC day, and write the
-    workspace, item, dataset table, data source and access tables,
-    partitioned by ``scan_date``. Returns the workspace table."""
+    """Load the landed metadata scans into a table for each level under
+    ``output`` and return the workspace table (see :func:`load_scans`)."""
     out = output or run_folder(spark, "scans")
-    parsed = parse_scans(read_table(spark, base_dir, "scan_results")).withColumn(
-        "scan_date", utc_date("scanned_at"))
+    return load_scans(spark, read_table(spark, base_dir, "scan_results"), out)
+
+
+def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFrame:
+    """Quarantine payloads that are not JSON objects, keep the latest valid scan
+    per workspace and UTC day, and write the workspace, item, dataset table,
+    data source and access tables, partitioned by ``scan_date``. The dates that
+    ``scan_results`` holds are replaced, so it must hold all their scans. Every
+    document is parsed once. Returns the workspace table."""
+    parsed = parse_scans(scan_results).withColumn("scan_date", utc_date("scanned_at"))
     quarantine = parsed.where(~F.col("valid")).select("scan_id", "workspace_id", "scanned_at",
                                                       "scan_date", "payload")
     write_partitions(quarantine, f"{out}/scan_quarantine", ["scan_date"])
     daily = latest_per_key(parsed.where("valid"), ["workspace_id", "scan_date"],
                            [F.col("scanned_at").desc(), F.col("scan_id").desc()])
+    shared_root(spark)
+    daily = daily.select("workspace_id", "scan_date", "scan_id", "doc").checkpoint()
     item_count = sum((_length_or_zero(f"doc.{k}") for k in ITEM_KINDS), F.lit(0))
     workspaces = daily.select(
         "workspace_id", "scan_date", "scan_id", *_workspace_columns(daily),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import null_safe_changed
 from tenantlake.operators.dedup import current_rows, rows_at_latest_date, snapshot_rows
-from tenantlake.operators.tables import read_back, write_partitions
+from tenantlake.operators.tables import merge_partitions, read_back
 from tenantlake.plans.activity import activities
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
@@ -52,50 +52,50 @@ def flatten_refreshables(df: DataFrame) -> DataFrame:
 def load_snapshot(df: DataFrame, path: str, keys: Sequence[str],
                   columns: Sequence[str] | None = None) -> None:
     """Load an extraction batch (any number of snapshot dates) into the
-    curated table at ``path``: one row per key and date from the latest
-    extraction, replacing exactly the dates the batch holds."""
-    rows = snapshot_rows(df, keys)
-    if columns is not None:
-        rows = rows.select(*columns)
-    write_partitions(rows, path, ["snapshot_date"])
+    curated table at ``path``, which may hold earlier loads: one row per key
+    and date from the latest extraction. Only the dates of the batch are
+    rewritten."""
+    rows = df if columns is None else df.select(*columns)
+    merge_partitions(df.sparkSession, rows, path, "snapshot_date",
+                     lambda both: snapshot_rows(both, keys).select(*rows.columns))
 
 
 def _load_and_read(spark: SparkSession, df: DataFrame, job: str, keys: Sequence[str],
-                   columns: Sequence[str]) -> DataFrame:
-    path = f"{run_folder(spark, job)}/table"
+                   columns: Sequence[str], output: str | None) -> DataFrame:
+    path = output or f"{run_folder(spark, job)}/table"
     shaped = df.select(*columns)
     load_snapshot(shaped, path, keys)
     return read_back(spark, path, shaped.schema)
 
 
-def load_workspace_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_workspace_snapshots(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Curated workspaces: one row per workspace and snapshot date."""
     return _load_and_read(spark, read_table(spark, base_dir, "workspace_snapshots"),
-                          "workspaces", ["workspace_id"], WORKSPACE_COLUMNS)
+                          "workspaces", ["workspace_id"], WORKSPACE_COLUMNS, output)
 
 
-def load_capacity_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_capacity_snapshots(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Curated capacities: one row per capacity and snapshot date."""
     return _load_and_read(spark, read_table(spark, base_dir, "capacity_snapshots"),
-                          "capacities", ["capacity_id"], CAPACITY_COLUMNS)
+                          "capacities", ["capacity_id"], CAPACITY_COLUMNS, output)
 
 
-def load_setting_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_setting_snapshots(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Curated tenant settings and delegated overrides per scope and date."""
     return _load_and_read(spark, read_table(spark, base_dir, "setting_snapshots"),
-                          "settings", SETTING_KEYS, SETTING_COLUMNS)
+                          "settings", SETTING_KEYS, SETTING_COLUMNS, output)
 
 
-def load_refreshables(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_refreshables(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Curated capacity refreshables, nested structs flattened."""
     flat = flatten_refreshables(read_table(spark, base_dir, "refreshables"))
-    return _load_and_read(spark, flat, "refreshables", ["item_id"], flat.columns)
+    return _load_and_read(spark, flat, "refreshables", ["item_id"], flat.columns, output)
 
 
-def load_git_connections(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_git_connections(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Curated Git connections: one row per workspace and snapshot date."""
     return _load_and_read(spark, read_table(spark, base_dir, "git_connections"),
-                          "git_connections", ["workspace_id"], GIT_COLUMNS)
+                          "git_connections", ["workspace_id"], GIT_COLUMNS, output)
 
 
 def _dedup_sql(table: str, keys: str, cols: str = "*") -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.operators.dedup import latest_per_key
-from tenantlake.sources.scans import is_json_object, parse_json_object
+from tenantlake.sources.scans import parse_json_object
 
 S = T.StringType()
 
@@ -31,20 +31,17 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("items", T.ArrayType(ITEM)),
     T.StructField("table_definitions", T.ArrayType(T.StructType([
         T.StructField("table", S), T.StructField("create_sql", S)]))),
-    T.StructField("_corrupt_record", S),
 ])
 
 ITEM_LISTING = T.StructType([
     T.StructField("value", T.ArrayType(T.StructType([
         T.StructField("id", S), T.StructField("displayName", S), T.StructField("type", S)]))),
     T.StructField("continuationToken", S),
-    T.StructField("_corrupt_record", S),
 ])
 CONNECTION_LISTING = T.StructType([
     T.StructField("value", T.ArrayType(T.StructType([
         T.StructField("id", S), T.StructField("displayName", S)]))),
     T.StructField("continuationToken", S),
-    T.StructField("_corrupt_record", S),
 ])
 LAKEHOUSE = T.StructType([
     T.StructField("id", S), T.StructField("displayName", S),
@@ -52,7 +49,6 @@ LAKEHOUSE = T.StructType([
         T.StructField("sqlEndpointProperties", T.StructType([
             T.StructField("connectionString", S), T.StructField("id", S),
             T.StructField("provisioningStatus", S)]))])),
-    T.StructField("_corrupt_record", S),
 ])
 
 # The two service connections a release refers to: the manifest key of the
@@ -65,7 +61,7 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     """Landed files with the parsed manifest ``m`` and ``valid`` (the body
     is a JSON object)."""
     parsed = files.withColumn("m", parse_json_object(F.col("body"), MANIFEST_SCHEMA))
-    return parsed.withColumn("valid", is_json_object(F.col("m"))).drop("body")
+    return parsed.withColumn("valid", F.col("m").isNotNull()).drop("body")
 
 
 def valid_manifests(files: DataFrame) -> DataFrame:
@@ -92,7 +88,7 @@ def listing_pages(responses: DataFrame, kind: str, schema: T.StructType,
     (same run and page number) counts once, from its latest fetch."""
     pages = (responses.where((F.col("request_kind") == kind) & (F.col("status_code") == 200))
              .withColumn("b", parse_json_object(F.col("body"), schema))
-             .where(is_json_object(F.col("b"))).drop("body"))
+             .where(F.col("b").isNotNull()).drop("body"))
     if latest_refetch:
         pages = latest_per_key(pages, ["run_id", "page_no"], [F.col("fetched_at").desc(),
                                                                F.col("response_id").desc()])
@@ -106,17 +102,3 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     return (pages.select("*", F.posexplode("b.value").alias("pos", "e")).drop("b")
             .withColumn("pos", F.col("pos").cast("int")))
 
-
-def read_manifest_files(spark, path: str) -> DataFrame:
-    """Read manifest documents stored as JSON files (one document per file,
-    possibly spanning lines) under ``path`` with the explicit schema, keyed
-    by the source file. Returns ``file_path, m, valid`` like
-    :func:`parse_manifests`."""
-    df = (spark.read.schema(MANIFEST_SCHEMA)
-          .option("multiLine", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt_record")
-          .json(path))
-    cols = [c for c in df.columns]
-    return df.select(F.col("_metadata.file_path").alias("file_path"),
-                     F.struct(*cols).alias("m")).withColumn(
-        "valid", F.col("m._corrupt_record").isNull())

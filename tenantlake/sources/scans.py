@@ -52,7 +52,6 @@ SCAN_SCHEMA = T.StructType([
     T.StructField("users", T.ArrayType(T.StructType([
         T.StructField("identifier", S), T.StructField("principalType", S),
         T.StructField("workspaceUserAccessRight", S)]))),
-    T.StructField("_corrupt_record", S),
 ])
 
 # Access rights from strongest to weakest.
@@ -60,21 +59,23 @@ ACCESS_RIGHTS = ["Admin", "Member", "Contributor", "Viewer"]
 
 
 def parse_json_object(text: F.Column, schema: T.StructType) -> F.Column:
-    """``from_json`` keeping malformed input (truncated text, arrays,
-    scalars) in ``_corrupt_record`` instead of guessing fields."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE",
-                                      "columnNameOfCorruptRecord": "_corrupt_record"})
+    """The fields of ``schema`` in a text that is one JSON object, else NULL.
 
-
-def is_json_object(parsed: F.Column) -> F.Column:
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    Whether the text is an object does not depend on the schema: a field of
+    an unexpected type is NULL and the others are kept. The text is tested as
+    the only element of an array, which leaves no room for anything behind
+    the object."""
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    is_object = (F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{")
+                 & F.try_parse_json(alone).isNotNull() & (F.json_array_length(alone) == 1))
+    return F.when(is_object, F.from_json(text, schema))
 
 
 def parse_scans(scan_results: DataFrame) -> DataFrame:
     """Scans with the parsed document ``doc`` and ``valid`` (the payload is a
     JSON object)."""
     parsed = scan_results.withColumn("doc", parse_json_object(F.col("payload"), SCAN_SCHEMA))
-    return parsed.withColumn("valid", is_json_object(F.col("doc")))
+    return parsed.withColumn("valid", F.col("doc").isNotNull())
 
 
 def current_scans(scan_results: DataFrame) -> DataFrame:

@@ -1,105 +1,60 @@
 """Structured Streaming forms of the activity and workspace feeds.
 
 The landed tables are replayed into a landing folder in extraction order and
-read back with the file stream source, ``trigger(availableNow=True)`` and a
-bounded number of files per micro-batch. Each job checkpoints its progress
-in the shared folder, so a restarted job resumes from the last committed
-batch: the file sink is exactly-once and the upsert sinks replace whole
-buckets idempotently.
+read back with the file stream source and a bounded number of files per
+micro-batch. Each job keeps its landing, its table and its progress in
+``folder``. Called again with the same folder, it lands what is new, resumes
+after the last finished micro-batch, and neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tenantlake.functions.columns import utc_date
+from tenantlake.operators.tables import path_exists
 from tenantlake.session import run_folder, use_utc
 from tenantlake.sources.tables import read_table
-from tenantlake.streaming.sinks import land_in_order, upsert_by_bucket
+from tenantlake.streaming.sinks import (land_in_order, run_stream, upsert_by_bucket,
+                                        upsert_by_partition)
 
 FIRST_SEEN_COLUMNS = ["activity_id", "creation_time", "first_extracted_at", "activity", "user_id",
                       "workspace_id", "item_id"]
-FIRST_SEEN_SCHEMA = T.StructType([
-    T.StructField("activity_id", T.StringType()),
-    T.StructField("creation_time", T.TimestampType()),
-    T.StructField("first_extracted_at", T.TimestampType()),
-    T.StructField("activity", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("workspace_id", T.StringType()),
-    T.StructField("item_id", T.StringType()),
-])
-_SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_emitter(columns: list[str]):
-    """The state function of :func:`dedup_stream`. It is built in a factory
-    so that it ships to the Python workers by value, with no import of this
-    package needed there."""
-    def emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-        # An activity is emitted once: its earliest row of the first
-        # micro-batch that holds it; later arrivals only meet the state.
-        if state.exists:
-            return
-        frame = pd.concat(list(batches), ignore_index=True)
-        if frame.empty:
-            return
-        first = frame.sort_values("extracted_at", kind="stable").head(1)
-        state.update((True,))
-        yield first.rename(columns={"extracted_at": "first_extracted_at"})[columns]
-    return emit_first
-
-
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Each activity once, from its earliest-arriving row. No watermark: a
-    re-extraction may come weeks later and must still be recognised, so the
-    per-activity state is kept (a RocksDB state store suits large tenants)."""
-    return (events.select("activity_id", "creation_time", "extracted_at", "activity", "user_id",
-                          "workspace_id", "item_id")
-            .groupBy("activity_id")
-            .applyInPandasWithState(_first_emitter(list(FIRST_SEEN_COLUMNS)), FIRST_SEEN_SCHEMA,
-                                    _SEEN_STATE, "append", GroupStateTimeout.NoTimeout))
-
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+def replayed(spark: SparkSession, landed: DataFrame, folder: str, chunks: int, files: int) -> DataFrame:
+    """``landed`` as a stream in extraction order, ``files`` per micro-batch."""
+    use_utc(spark)
+    land_in_order(landed, "extracted_at", f"{folder}/landing", chunks)
+    return (spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files)
+            .parquet(f"{folder}/landing"))
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off-heap, spilling to local disk and
-    snapshotted to the checkpoint) rather than on the JVM heap: the
-    de-duplication state grows with every distinct activity and is never
-    expired. Applies to queries started afterwards."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
+def stream_activities_dedup(spark: SparkSession, base_dir: str, folder: str | None = None,
+                            chunks: int = 4, files: int = 64) -> DataFrame:
+    """Replay the activity feed as a stream in landing order and keep an
+    append-only table holding each activity once, from its earliest-arriving row.
 
-def _replay(spark: SparkSession, base_dir: str, table: str, folder: str, chunks: int
-            ) -> tuple[DataFrame, int]:
-    landed = read_table(spark, base_dir, table)
-    files = land_in_order(landed, "extracted_at", f"{folder}/landing", chunks)
-    stream = (spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files)
-              .parquet(f"{folder}/landing"))
-    return stream, files
+    Each micro-batch adds its activities that no earlier one had, in a partition
+    of its own: a repeated batch replaces what it wrote. Of the stored rows only
+    the ids are read. A re-extraction is recognised however late it comes."""
+    folder = folder or run_folder(spark, "stream_dedup")
+    table = f"{folder}/activities"
+    stream = replayed(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, files)
 
+    def append(batch: DataFrame, number: int) -> None:
+        first = (batch.groupBy("activity_id")
+                 .agg(F.min_by(F.struct(*batch.columns), "extracted_at").alias("row")).select("row.*")
+                 .withColumnRenamed("extracted_at", "first_extracted_at").select(*FIRST_SEEN_COLUMNS))
+        session = batch.sparkSession
+        if path_exists(session, table):
+            earlier = session.read.schema("activity_id string, batch long").parquet(table).where(F.col("batch") < number)
+            first = first.join(earlier.select("activity_id"), "activity_id", "left_anti")
+        first.write.mode("overwrite").parquet(f"{table}/batch={number}")
 
-def stream_activities_dedup(spark: SparkSession, base_dir: str, chunks: int = 4) -> DataFrame:
-    """Replay the activity feed as a stream in landing order and keep an
-    append-only table holding each activity once."""
-    use_utc(spark)
-    use_rocksdb_state(spark)
-    folder = run_folder(spark, "stream_dedup")
-    stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
-    query = (dedup_stream(stream).writeStream.format("parquet").outputMode("append")
-             .option("path", f"{folder}/activities")
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return (spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{folder}/activities")
-            .select(*FIRST_SEEN_COLUMNS))
+    run_stream(stream, append, f"{folder}/checkpoint")
+    return spark.read.parquet(table).select(*FIRST_SEEN_COLUMNS)
 
 
 STREAM_ACTIVITIES_DEDUP_SQL = """
@@ -113,21 +68,19 @@ WORKSPACE_STATE_COLUMNS = ["workspace_id", "snapshot_date", "extracted_at", "wor
                            "workspace_type", "state", "capacity_id"]
 
 
-def stream_current_workspaces(spark: SparkSession, base_dir: str, chunks: int = 4) -> DataFrame:
+def stream_current_workspaces(spark: SparkSession, base_dir: str, folder: str | None = None,
+                              chunks: int = 4, files: int = 64, buckets: int = 8) -> DataFrame:
     """Maintain each workspace's current row from workspace extractions read
     as a stream: every micro-batch upserts into a keyed table, and an older
-    snapshot date arriving late never replaces a newer one."""
-    use_utc(spark)
-    folder = run_folder(spark, "stream_workspaces")
-    stream, _ = _replay(spark, base_dir, "workspace_snapshots", folder, chunks)
+    snapshot date arriving late never replaces a newer one. An extraction lists
+    all workspaces, so it touches every one of the ``buckets``."""
+    folder = folder or run_folder(spark, "stream_workspaces")
     table = f"{folder}/current"
+    stream = replayed(spark, read_table(spark, base_dir, "workspace_snapshots"), folder, chunks, files)
     prefer = [F.col("snapshot_date").desc(), F.col("extracted_at").desc()]
-
-    upsert = upsert_into(table, ["workspace_id"], prefer)
-    query = (stream.select(*WORKSPACE_STATE_COLUMNS).writeStream.foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_stream(stream.select(*WORKSPACE_STATE_COLUMNS),
+               lambda batch, _: upsert_by_bucket(batch.sparkSession, batch, table, ["workspace_id"], prefer, buckets),
+               f"{folder}/checkpoint")
     return spark.read.parquet(table).select(*WORKSPACE_STATE_COLUMNS)
 
 
@@ -138,6 +91,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY workspace_id ORDER BY snapshot_d
 """
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Distinct activities per workspace and UTC hour, for a stream or a
     table: a stateful de-duplication on (activity, workspace, hour), then a
@@ -149,32 +105,21 @@ def hourly_counts(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("activities")))
 
 
-def upsert_into(table: str, keys: list[str], prefer: list):
-    """A ``foreachBatch`` function upserting each micro-batch into the keyed
-    table at ``table`` (see :func:`upsert_by_bucket`)."""
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_bucket(batch.sparkSession, batch, table, keys, prefer)
-    return upsert
-
-
-def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, chunks: int = 4
-                                  ) -> DataFrame:
+def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, folder: str | None = None,
+                                  chunks: int = 4, files: int = 64) -> DataFrame:
     """Activities per workspace and UTC hour from the activity feed read as a
-    stream. Each window counts distinct activities: repeated and
-    re-extracted rows are dropped by a stateful de-duplication on
-    (activity, workspace, hour); the counts are emitted in update mode and
-    upserted, so late rows revise their window."""
-    use_utc(spark)
-    use_rocksdb_state(spark)
-    folder = run_folder(spark, "stream_hourly")
-    stream, _ = _replay(spark, base_dir, "activity_log", folder, chunks)
+    stream. Each window counts distinct activities; late rows revise their
+    window. The counts are upserted into a table partitioned by day, of which a
+    micro-batch rewrites only the days it changes. The state that recognises
+    repeated activities is kept in RocksDB, off the JVM heap."""
+    folder = folder or run_folder(spark, "stream_hourly")
     table = f"{folder}/hourly"
-    counts = hourly_counts(stream)
-    upsert = upsert_into(table, ["workspace_id", "window_start"], [F.col("activities").desc()])
-    query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    stream = replayed(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, files)
+    run_stream(hourly_counts(stream),
+               lambda batch, _: upsert_by_partition(batch, table, "day", utc_date("window_start"),
+                                                    ["workspace_id", "window_start"], [F.col("activities").desc()]),
+               f"{folder}/checkpoint", "update")
     return spark.read.parquet(table).select("workspace_id", "window_start", "activities")
 
 

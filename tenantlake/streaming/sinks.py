@@ -2,60 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.operators.dedup import latest_per_key
-from tenantlake.operators.tables import write_partitions
-from tenantlake.session import shared_root
-
-
-def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 8,
-                  files_per_chunk: int = 1) -> int:
-    """Append ``df`` to the landing folder ``path`` in ``chunks`` successive
-    writes of increasing ``order_col`` ranges, so a file stream reading the
-    folder sees rows in that order (files are taken oldest first). Returns
-    the number of files per chunk, the stream's ``maxFilesPerTrigger``."""
-    bounds = df.select(F.min(order_col), F.max(order_col)).first()
-    lo, hi = bounds[0], bounds[1]
-    if lo is None:
-        return files_per_chunk
-    step = (hi - lo) / chunks
-    cuts = [None] + [lo + step * i for i in range(1, chunks)] + [None]
-    for a, b in zip(cuts, cuts[1:]):
-        cond = F.lit(True)
-        if a is not None:
-            cond = cond & (F.col(order_col) >= F.lit(a))
-        if b is not None:
-            cond = cond & (F.col(order_col) < F.lit(b))
-        (df.where(cond).repartition(files_per_chunk).write.mode("append").parquet(path))
-    return files_per_chunk
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+from tenantlake.operators.tables import merge_partitions, path_exists
+
+
+def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 4) -> None:
+    """Append the rows of ``df`` that are later than all rows in the landing
+    folder ``path``, in ``chunks`` successive writes of increasing ``order_col``
+    ranges. A file stream takes the oldest files first, so it sees the rows in
+    that order. Each write is spread over as many files as its size asks for; a
+    stopped landing goes on where it was when called again."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        landed = spark.read.schema(df.schema).parquet(path).agg(F.max(order_col)).first()[0]
+        df = df.where(F.col(order_col) > F.lit(landed)) if landed is not None else df
+    low, high = df.select(F.min(order_col), F.max(order_col)).first()
+    if low is None:
+        return
+    edges = [low + (high - low) / chunks * k for k in range(1, chunks)]
+    for begin, end in zip([None, *edges], [*edges, None]):
+        part = df if begin is None else df.where(F.col(order_col) >= F.lit(begin))
+        part = part if end is None else part.where(F.col(order_col) < F.lit(end))
+        part.write.mode("append").parquet(path)
+
+
+def upsert_by_partition(changes: DataFrame, path: str, partition: str, value: Column,
+                        keys: Sequence[str], prefer: Sequence[Column]) -> None:
+    """Upsert ``changes`` into the keyed table at ``path``, partitioned by
+    ``value`` under the name ``partition``, which must follow from the keys.
+
+    Only the partitions that the changes touch are read, merged (per key the
+    first row by ``prefer``, NULL keys equal) and overwritten. Replaying a batch
+    gives the same table, which makes the sink safe under restarts."""
+    merge_partitions(changes.sparkSession, changes.withColumn(partition, value), path, partition,
+                     lambda rows: latest_per_key(rows, list(keys), list(prefer)))
 
 
 def upsert_by_bucket(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str],
-                     prefer: Sequence[Column], buckets: int = 16) -> None:
-    """Upsert ``changes`` into the keyed table at ``path``.
-
-    The table is partitioned by a hash bucket of ``keys``; only buckets the
-    change set touches are read, merged (per key the first row by
-    ``prefer``, NULL keys equal) and overwritten, so a micro-batch costs its
-    buckets, not the table. Replaying a batch gives the same table, which
-    makes the sink safe under restarts. The merge is checkpointed before
-    the overwrite replaces what it read."""
-    changes = changes.withColumn("bucket", bucket_of(keys, buckets))
-    try:
-        existing = spark.read.schema(changes.schema).parquet(path)
-        touched = changes.select("bucket").distinct()
-        current = existing.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_per_key(current.unionByName(changes), list(keys), list(prefer))
-    except Exception:  # first batch: no table yet
-        merged = latest_per_key(changes, list(keys), list(prefer))
-    shared_root(spark)
-    merged = merged.checkpoint(eager=True)
-    write_partitions(merged, path, ["bucket"])
+                     prefer: Sequence[Column], buckets: int = 64) -> None:
+    """Upsert into a table partitioned by a hash of its keys. Choose ``buckets``
+    so that a batch touches few of them; it must not change for a table."""
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    upsert_by_partition(changes, path, "bucket", bucket, keys, prefer)
+
+
+def run_stream(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str,
+               mode: str = "append") -> None:
+    """Pass all available rows of ``stream`` to ``batch`` in micro-batches. The
+    progress is kept at ``checkpoint``; a stopped run repeats its last batch."""
+    (stream.writeStream.outputMode(mode).foreachBatch(batch)
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tenantlake.functions.columns import decode_payload, encode_payload, strict_double
 from tenantlake.operators.reconcile import plan_upserts, resolve_names
 from tenantlake.operators.rewrite import rewrite_ids
-from tenantlake.operators.sketches import heavy_hitters
 from tenantlake.operators.timeseries import rolling_distinct, sessionize, trailing_baseline
 from tenantlake.operators.graph import dependency_levels, reachability
 
@@ -175,19 +174,6 @@ def test_rolling_distinct_and_baseline_match_brute_force(spark):
         assert r.baseline_mean == pytest.approx(mean) and r.baseline_std == pytest.approx(std)
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = random.Random(11)
-    values = ["hot"] * 3000 + ["warm"] * 150 + [f"v{rng.randrange(5000)}" for _ in range(6850)]
-    rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 50, "v string").repartition(4)
-    got = {r.value: r.approx_count for r in heavy_hitters(df, "v", 0.01, counters=50).collect()}
-    n = len(values)
-    exact = {v: values.count(v) for v in set(values)}
-    assert {v for v, c in exact.items() if c >= 0.01 * n} <= set(got)
-    for v, est in got.items():
-        assert est <= exact[v] and exact[v] - est <= n / 51
-
-
 def test_graph_levels_and_reachability(spark):
     # 0 -> 1 -> 2 ; 3 <-> 4 ; 5 -> 3 ; 6 alone
     edges = spark.createDataFrame([(1, 0, 1), (1, 1, 2), (1, 3, 4), (1, 4, 3), (1, 5, 3)],
@@ -203,17 +189,8 @@ def test_graph_levels_and_reachability(spark):
 
 def test_small_helpers(spark):
     import json
-    import os
     from tenantlake.functions.columns import cast_columns, extract_fields, nest_to_json
     from tenantlake.operators.reconcile import filter_mapped
-    from tenantlake.operators.tables import static_dimension
-    from tenantlake.session import run_folder
-    from tenantlake.sources.manifests import read_manifest_files
-    # made-up region rows for the test, with non-ASCII names and negative coordinates
-    dim = static_dimension(spark, [("Europe", "Nørd", -1.5, 2.25, "Ålesund")],
-                           "continent string, region string, latitude double, longitude double, "
-                           "location string")
-    assert dim.first().region == "Nørd"
     typed = cast_columns(spark.createDataFrame([("1", "2.5")], "a string, b string"),
                          {"a": "int", "b": "double"})
     assert tuple(typed.first()) == (1, 2.5)
@@ -229,15 +206,6 @@ def test_small_helpers(spark):
     cw = spark.createDataFrame([(0, "a", "n")], "seq int, old_id string, new_id string")
     assert [r.org_id for r in filter_mapped(items, cw, "org_id").collect()] == ["a"]
     assert [r.org_id for r in filter_mapped(items, cw, "org_id", keep=False).collect()] == ["b"]
-    folder = run_folder(spark, "test_manifest_files")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "one.json"), "w") as f:
-        f.write('{"old_workspace": "w",\n "items": [{"org_id": "i", "displayName": "n", "type": "T"}]}')
-    with open(os.path.join(folder, "two.json"), "w") as f:
-        f.write('{"old_workspace": "truncated", "items": [')   # made up: a truncated document
-    got = {os.path.basename(r.file_path): r for r in read_manifest_files(spark, folder).collect()}
-    assert got["one.json"].valid and got["one.json"].m.items[0].org_id == "i"
-    assert not got["two.json"].valid
 
 
 def test_connection_specs_for_missing_names(spark):

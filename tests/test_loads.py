@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from tenantlake.operators.tables import ensure_tables, overwrite_table, read_back
-from tenantlake.plans.curation import ACTIVITY_COLUMNS, load_activities
+from tenantlake.operators.tables import ddl_accepted_column, ensure_tables, path_exists, overwrite_table, read_back
+from tenantlake.plans.curation import ACTIVITY_COLUMNS, land_raw, load_activities, read_raw
 from tenantlake.plans.snapshots import WORKSPACE_COLUMNS, load_snapshot
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
@@ -68,9 +68,13 @@ def test_ensure_tables_creates_missing_only(spark):
     defs = [("t1", "CREATE TABLE IF NOT EXISTS t1 (a STRING, b BIGINT)"),
             ("t2", "  create table T2 (a INT)"),
             ("t3", "CREATE TABLE other (a INT)"),      # names another table: rejected
-            ("t4", "DROP TABLE t1")]                   # not a CREATE TABLE: rejected
-    assert ensure_tables(spark, defs, db, loc) == [("t1", "create"), ("t2", "create"),
-                                                   ("t3", "rejected"), ("t4", "rejected")]
+            ("t4", "DROP TABLE t1"),                   # not a CREATE TABLE: rejected
+            ("t5", "CREATE TABLE `T5` (a INT)"), ("t6", "CREATE TABLE db.t6 (a INT)"),
+            ("t7", "CREATE TABLE t7x (a INT)"), (None, "CREATE TABLE t8 (a INT)")]
+    expected = ["create", "create", "rejected", "rejected", "create", "rejected", "rejected", "rejected"]
+    assert [a for _, a in ensure_tables(spark, defs, db, loc)] == expected
+    accepted = spark.createDataFrame(defs, "t string, s string").select(ddl_accepted_column("t", "s")).collect()
+    assert [r[0] for r in accepted] == [a == "create" for a in expected]
     spark.sql(f"INSERT INTO `{db}`.t1 VALUES ('x', 1)")
     assert ensure_tables(spark, defs[:2], db, loc) == [("t1", "exists"), ("t2", "exists")]
     assert spark.table(f"`{db}`.t1").count() == 1
@@ -113,8 +117,73 @@ def test_quarantine_rows_are_kept_once_across_reruns(spark):
     batch = good.unionByName(broken).checkpoint(eager=True)
     root = run_folder(spark, "test_quarantine")
     for _ in range(2):
-        load_activities(spark, batch, f"{root}/t", f"{root}/q", run_id="r1")
+        load_activities(spark, batch, f"{root}/t", f"{root}/q")
     reasons = sorted(r.reason for r in spark.read.parquet(f"{root}/q").collect())
     assert reasons == ["bad_id", "future", "no_user"]
     kept = spark.read.parquet(f"{root}/t")
     assert kept.where(F.col("activity_id") == "not-an-id").count() == 0
+
+
+def _activity(spark, **changes):
+    """One made-up activity as landed, with ``changes`` to its columns."""
+    row = {"activity_id": "0" * 8 + "-0000-0000-0000-" + "0" * 12, "creation_time": dt.datetime(2026, 9, 1, 12),
+           "extracted_at": dt.datetime(2026, 9, 2), "activity": "ViewReport", "user_id": "a@x"} | changes
+    schema = read_table(spark, data_dir("sf0.01"), "activity_log").schema
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema)
+
+
+def test_a_moved_activity_keeps_one_row(spark):
+    root = run_folder(spark, "test_moved")
+    load = lambda batch: load_activities(spark, batch, f"{root}/t", f"{root}/q", lookback_days=0)
+    other = "1" * 8 + "-0000-0000-0000-" + "1" * 12
+    load(_activity(spark).unionByName(_activity(spark, activity_id=other, creation_time=dt.datetime(2026, 10, 1), extracted_at=dt.datetime(2026, 10, 2))))
+    load(_activity(spark, creation_time=dt.datetime(2026, 9, 20), extracted_at=dt.datetime(2026, 10, 3)))
+    days = sorted(r.activity_date for r in spark.read.parquet(f"{root}/t").collect())
+    assert days == [dt.date(2026, 9, 20), dt.date(2026, 10, 1)]
+
+
+def test_only_a_missing_path_is_a_first_load(spark, tmp_path):
+    assert not path_exists(spark, f"{tmp_path}/none")
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")    # made up: a damaged file
+    with pytest.raises(Exception):
+        load_snapshot(read_table(spark, data_dir("sf0.01"), "workspace_snapshots").select(*WORKSPACE_COLUMNS), f"{tmp_path}/broken", ["workspace_id"])
+    assert (tmp_path / "broken" / "part-0.parquet").read_text() == "not a table"
+
+
+def test_raw_documents_come_back_exactly(spark):
+    texts = ["plain", "two\nlines", "r\r\n", "back\\slash \\n \\\n \\\\", "\\", "", '{"a": "é\\n"}']
+    rows = [("f", dt.date(2026, 9, 1), t) for t in texts]
+    path = f"{run_folder(spark, 'test_raw')}/raw"
+    for _ in range(2):
+        land_raw(spark.createDataFrame(rows, "feed string, load_date date, line string"), path)
+    assert sorted(r.line for r in read_raw(spark, path).collect()) == sorted(texts)
+
+
+def test_late_landing_scans_are_loaded_and_reloads_change_nothing(spark):
+    from tenantlake.plans.monitoring import curated_row_counts, publish_tables, query_curated, refresh_lakehouse
+    scan = lambda k, day, text='{"id": "w", "reports": [{"id": "r"}]}': (k, f"w{k}", dt.datetime(2026, 9, day), text)
+    frame = lambda rows: {"scan_results": spark.createDataFrame(rows, "scan_id long, workspace_id string, scanned_at timestamp, payload string")}
+    first = [scan(1, 1), scan(2, 20), scan(3, 20, "{broken")]
+    root = run_folder(spark, "test_late")
+    counts = lambda: {r.table_name: r.row_count for r in curated_row_counts(spark, root).collect()}
+    refresh_lakehouse(spark, frame(first), root, "initial")
+    assert (counts()["scanned_workspaces"], counts()["scan_quarantine"]) == (2, 1)
+    refresh_lakehouse(spark, frame(first + [scan(4, 10)]), root, "incremental")    # lands late, between two loaded ones
+    for mode in ("incremental", "initial"):
+        refresh_lakehouse(spark, frame(first + [scan(4, 10)]), root, mode)
+        assert (counts()["scanned_workspaces"], counts()["scan_quarantine"]) == (3, 1)
+    database = "late_" + uuid.uuid4().hex
+    for _ in range(2):
+        publish_tables(spark, root, database)
+        sql = "SELECT count(*) AS n, count(DISTINCT i.item_id) AS items FROM scanned_workspaces JOIN scanned_items i USING (workspace_id)"
+        assert tuple(query_curated(spark, database, sql).first()) == (3, 1)
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_json_validity_does_not_depend_on_the_schema(spark):
+    from tenantlake.sources.scans import parse_scans
+    texts = {'{"name": "a", "users": 5}': "a", ' {"name": "b"}\n': "b", "{}": None}
+    broken = ["{'name': 'a'}", '{"name": "a"} x', '{"name": "a"}, {}', "[1]", "5", '{"name": "a"', "", None]
+    rows = parse_scans(spark.createDataFrame([(t,) for t in [*texts, *broken]], "payload string")).collect()
+    assert {r.payload: r.doc.name for r in rows if r.valid} == texts

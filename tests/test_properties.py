@@ -15,6 +15,8 @@ guid = st.builds(lambda a, b, c, d, e: f"{a}-{b}-{c}-{d}-{e}",
 @st.composite
 def cases(draw):
     ids = draw(st.lists(guid, min_size=1, max_size=6, unique=True))
+    # Ids of other shapes, some of which are parts of others or of GUIDs.
+    ids += draw(st.lists(st.sampled_from(["ws-new", "new", "final", "a", "a-b", "0"]), max_size=4, unique=True))
     pairs = draw(st.lists(st.tuples(st.sampled_from(ids), st.sampled_from(ids)),
                           min_size=0, max_size=8))
     words = ids + ["a", " ", "\n", "é", "-", "0"]

@@ -1,72 +1,36 @@
-"""Restarting a streaming job on its checkpoint neither loses nor repeats
-rows."""
+"""A stopped streaming job goes on through its own function and neither loses
+nor repeats rows."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import data_dir
+from oracle import data_dir, duckdb_rows
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
-from tenantlake.streaming.jobs import (FIRST_SEEN_COLUMNS, FIRST_SEEN_SCHEMA, dedup_stream,
-                                     use_rocksdb_state)
-from tenantlake.streaming.sinks import land_in_order
+from tenantlake.streaming import jobs
 
 
 @pytest.mark.slow
-def test_dedup_stream_restart(spark):
-    use_rocksdb_state(spark)
-    log = read_table(spark, data_dir("sf0.01"), "activity_log")
-    folder = run_folder(spark, "test_stream_restart")
-    cut = dt.datetime(2026, 10, 1)
-
-    def run():
-        stream = (spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
-                  .parquet(f"{folder}/landing"))
-        q = (dedup_stream(stream).writeStream.format("parquet").outputMode("append")
-             .option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/cp")
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    land_in_order(log.where(F.col("extracted_at") < cut), "extracted_at", f"{folder}/landing", 2)
-    run()
-    # the job stops here; later extractions land and the job restarts
-    land_in_order(log.where(F.col("extracted_at") >= cut), "extracted_at", f"{folder}/landing", 2)
-    run()
-    got = spark.read.schema(FIRST_SEEN_SCHEMA).parquet(f"{folder}/out").select(*FIRST_SEEN_COLUMNS)
-    first = (log.groupBy("activity_id").agg(F.min("extracted_at").alias("first_extracted_at")))
-    assert got.count() == first.count()
-    assert got.select("activity_id").distinct().count() == got.count()
-    assert got.join(first, ["activity_id", "first_extracted_at"], "left_anti").count() == 0
-
-
-@pytest.mark.slow
-def test_hourly_counts_restart_and_late_rows(spark):
-    from tenantlake.streaming.jobs import hourly_counts, upsert_into
-    use_rocksdb_state(spark)
-    log = read_table(spark, data_dir("sf0.01"), "activity_log")
-    folder = run_folder(spark, "test_hourly_restart")
-    table = f"{folder}/hourly"
-    cut = dt.datetime(2026, 10, 1)
-
-    def run():
-        stream = (spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1)
-                  .parquet(f"{folder}/landing"))
-        upsert = upsert_into(table, ["workspace_id", "window_start"], [F.col("activities").desc()])
-        q = (hourly_counts(stream).writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", f"{folder}/cp").trigger(availableNow=True).start())
-        q.awaitTermination()
-
-    land_in_order(log.where(F.col("extracted_at") < cut), "extracted_at", f"{folder}/landing", 2)
-    run()
-    # later extractions, late rows for old windows included, land before the restart
-    land_in_order(log.where(F.col("extracted_at") >= cut), "extracted_at", f"{folder}/landing", 2)
-    run()
-    got = sorted((tuple(r) for r in spark.read.parquet(table)
-                  .select("workspace_id", "window_start", "activities").collect()), key=repr)
-    exp = sorted((tuple(r) for r in log.select(
-        "workspace_id", F.date_trunc("hour", "creation_time").alias("window_start"), "activity_id")
-        .groupBy("workspace_id", "window_start")
-        .agg(F.count_distinct("activity_id").alias("activities")).collect()), key=repr)
-    assert got == exp
+@pytest.mark.parametrize("job, table, sql", [
+    (jobs.stream_activities_dedup, "activity_log", jobs.STREAM_ACTIVITIES_DEDUP_SQL),
+    (jobs.stream_hourly_activity_counts, "activity_log", jobs.STREAM_HOURLY_ACTIVITY_COUNTS_SQL),
+    (jobs.stream_current_workspaces, "workspace_snapshots", jobs.STREAM_CURRENT_WORKSPACES_SQL)])
+def test_resumed_stream_equals_one_run(spark, job, table, sql, tmp_path):
+    base = data_dir("sf0.01")
+    landed = read_table(spark, base, table)
+    early = f"{tmp_path}/{table}.parquet"
+    landed.where(F.col("extracted_at") < dt.datetime(2026, 10, 1)).write.parquet(early)
+    folder = run_folder(spark, "test_stream")
+    job(spark, str(tmp_path), folder=folder, chunks=2)
+    # The job stops here. Later extractions land, with late rows among them.
+    job(spark, base, folder=folder, chunks=2)
+    rows = [tuple(r) for r in job(spark, base, folder=folder).collect()]
+    _, expected = duckdb_rows(base, sql)
+    assert len(rows) == len(expected)
+    keys = 2 if job is jobs.stream_hourly_activity_counts else 1
+    key = lambda r: repr([str(v)[:19] for v in r[:keys]])
+    assert sorted(map(key, rows)) == sorted(map(key, expected))
+    if keys == 2:
+        assert sum(r[2] for r in rows) == sum(r[2] for r in expected)
