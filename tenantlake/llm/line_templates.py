@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 
 LEADING_WORDS = 3
+#: Up to so many hashes of recurring lines (under 20 MB) go to every task.
+BROADCAST_ROWS = 500_000
 _BLANKS = r"[\\x20\\x09-\\x0D]+"
 _VARIABLE = "<*>"
 _LINES = "split(coalesce(text, ''), '\\n')"
@@ -35,24 +38,31 @@ def _recurring(lines: DataFrame, key: list[str], least: int) -> DataFrame:
             .where(F.col("documents") >= least).drop("documents"))
 
 
+def _kept(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as a written table, which goes to every task if it is small."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    table = frame.sparkSession.read.parquet(path)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def recurring_lines(documents: DataFrame, least_documents: int, constant_share: float) -> DataFrame:
     """``doc_id, line`` (counted from 0) of all lines whose template an earlier
     document has and at least ``least_documents`` share."""
-    hashed = f"transform({_LINES}, l -> element_at(transform(array({_words('l')}), w -> " \
-             f"if(size(w) = 0, null, struct(xxhash64(size(w), slice(w, 1, {LEADING_WORDS})) as leaf, xxhash64(w) as words))), 1))"
-    lines = (documents.select("doc_id", F.posexplode(F.expr(hashed)).alias("line", "h"))
-             .where("h is not null").select("doc_id", "line", "h.leaf", "h.words"))
-    whole = _recurring(lines, ["leaf", "words"], least_documents)
+    parsed = lambda rest: (f"transform({_LINES}, l -> element_at(transform(array({_words('l')}), w -> if(size(w) = 0, null, "
+                           f"struct(xxhash64(size(w), slice(w, 1, {LEADING_WORDS})) as leaf, xxhash64(w) as words{rest}))), 1))")
+    split = lambda rest="": documents.select("doc_id", F.posexplode(F.expr(parsed(rest))).alias("line", "h")).where("h is not null").select("doc_id", "line", "h.*")
+    path = run_folder(documents.sparkSession, "lines")
+    split().write.parquet(path)
+    lines = documents.sparkSession.read.parquet(path)
+    whole = _kept(_recurring(lines, ["leaf", "words"], least_documents), "recurring-lines")
     exact = lines.join(whole, ["leaf", "words"]).where("doc_id > first_id").select("doc_id", "line")
 
     # Lines that recur only if some of their words may vary.
     others = lines.join(whole, ["leaf", "words"], "left_anti")
-    leaves = _recurring(others, ["leaf"], least_documents).select("leaf")
-    open_lines = (others.join(leaves, "leaf").groupBy(F.col("doc_id").alias("open_id"))
-                  .agg(F.collect_list(F.struct("line", "leaf")).alias("open")))
-    words = (documents.join(open_lines, F.col("doc_id") == F.col("open_id"))
-             .select("doc_id", F.explode(F.expr(f"element_at(transform(array({_LINES}), ls -> transform(open, o -> struct(o.line, o.leaf, ls[o.line] as text))), 1)")).alias("o"))
-             .select("doc_id", "o.line", "o.leaf", F.posexplode(F.expr(_words("o.text"))).alias("place", "word")))
+    leaves = _kept(_recurring(others, ["leaf"], least_documents).select("leaf"), "leaves")
+    words = (split(", w as text").join(leaves, "leaf", "left_semi").join(whole, ["leaf", "words"], "left_anti")
+             .select("doc_id", "line", "leaf", F.posexplode("text").alias("place", "word")))
     constant = _recurring(words.where(F.col("word") != _VARIABLE), ["leaf", "place", "word"], least_documents).select(
         "leaf", "place", "word", F.lit(1).alias("constant"))
     templates = (words.join(constant, ["leaf", "place", "word"], "left").groupBy("doc_id", "line", "leaf")
