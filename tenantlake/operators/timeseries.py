@@ -60,14 +60,13 @@ def rolling_distinct(day_members: DataFrame, key: str, day: str, member: str,
                      days: int = 7) -> DataFrame:
     """Distinct ``member`` values per ``key`` over the ``days`` days ending on
     each day the key has a row. Returns ``key, day, distinct_count``."""
-    present = day_members.select(key, day).distinct()
-    pairs = day_members.select(key, day, member).distinct()
-    spread = pairs.select(
-        key, member,
+    spread = day_members.select(key, day, member).distinct().select(
+        key, member, F.col(day).alias("__own"),
         F.explode(F.sequence(F.col(day), F.date_add(F.col(day), days - 1))).alias("__d"))
-    counted = (spread.join(present.withColumnRenamed(day, "__d"), [key, "__d"], "left_semi")
-               .groupBy(key, "__d").agg(F.count_distinct(member).alias("distinct_count")))
-    return counted.withColumnRenamed("__d", day)
+    # One row per member first; a day counts if any row falls on it itself.
+    members = spread.groupBy(key, "__d", member).agg(F.max(F.col("__own") == F.col("__d")).alias("__present"))
+    return (members.groupBy(key, "__d").agg(F.count(member).alias("distinct_count"), F.max("__present").alias("__present"))
+            .where("__present").select(key, F.col("__d").alias(day), "distinct_count"))
 
 
 def trailing_baseline(daily: DataFrame, key: str, day: str, value: str,

@@ -19,7 +19,7 @@ from tenantlake.operators.dedup import (current_rows, distinct_activities,
                                         rows_at_latest_date, with_activity_keys)
 from tenantlake.operators.timeseries import (rolling_distinct, sessionize,
                                              trailing_baseline)
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.tables import read_table
 
 # Shared SQL prelude: one row per activity from its latest extraction.
@@ -394,12 +394,14 @@ def item_activity_drilldown(spark: SparkSession, base_dir: str,
     driver-side list)."""
     acts = activities(spark, base_dir)
     if item_ids is None:
-        busiest = (acts.where(F.col("workspace_id").isNotNull())
-                   .groupBy("workspace_id").agg(F.count(F.lit(1)).alias("n"))
+        # Both choices need only the items of each workspace with their counts.
+        shared_root(spark)
+        seen = (acts.where(F.col("workspace_id").isNotNull()).groupBy("workspace_id", "item_id")
+                .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+        busiest = (seen.groupBy("workspace_id").agg(F.sum("n").alias("n"))
                    .orderBy(F.col("n").desc(), F.col("workspace_id")).limit(1)
                    .select("workspace_id"))
-        selected = (acts.join(busiest, "workspace_id", "left_semi")
-                    .where(F.col("item_id").isNotNull()).select("item_id").distinct())
+        selected = seen.join(busiest, "workspace_id", "left_semi").where(F.col("item_id").isNotNull()).select("item_id").distinct()
     else:
         selected = spark.createDataFrame([(i,) for i in sorted(set(item_ids))], "item_id string")
     return (acts.join(selected, "item_id", "left_semi")

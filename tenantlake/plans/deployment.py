@@ -518,12 +518,13 @@ def latest_release_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target workspace, from its latest valid manifest: the old SQL
     endpoint and the new one, when usable. ``workspace_id, file_id,
     old_server, old_database, new_server, new_database``."""
-    manifests = valid_manifests(_files(spark, base_dir))
-    latest = latest_per_key(manifests, ["target_workspace_id"],
-                            [F.col("landed_at").desc(), F.col("file_id").desc()])
-    rules = latest.select(F.col("target_workspace_id").alias("workspace_id"), "file_id",
-                          F.col("m.sqlEndPointProperties.connectionString").alias("old_server"),
-                          F.col("m.sqlEndPointProperties.id").alias("old_database"))
+    # Only the endpoint is carried on, not the items with their payloads.
+    endpoints = valid_manifests(_files(spark, base_dir)).select(
+        F.col("target_workspace_id").alias("workspace_id"), "file_id", "landed_at",
+        F.col("m.sqlEndPointProperties.connectionString").alias("old_server"),
+        F.col("m.sqlEndPointProperties.id").alias("old_database"))
+    rules = latest_per_key(endpoints, ["workspace_id"],
+                           [F.col("landed_at").desc(), F.col("file_id").desc()]).drop("landed_at")
     eps = lakehouse_endpoints(_responses(spark, base_dir))
     return (rules.join(eps, rules["file_id"] == eps["run_id"], "left").drop("run_id")
             .where(F.col("new_server").isNotNull()))
@@ -658,3 +659,28 @@ def deploy_release(spark: SparkSession, base_dir: str, output: str | None = None
     publish_regions(spark, read_table(spark, base_dir, "region_sites"), f"{out}/regions",
                     "release_" + out.rstrip("/").rsplit("/", 1)[-1])
     return read_back(spark, f"{out}/items", items.schema)
+
+
+def release_upgrade_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each release adds, changes, leaves behind or leaves alone, against
+    the release deployed to the same workspace before it.
+
+    Items are told apart by name and type. An item without definition leaves the
+    deployed one alone, so it counts as unchanged."""
+    files = valid_manifests(_files(spark, base_dir))
+    order = Window.partitionBy("target_workspace_id").orderBy("landed_at", "file_id")
+    chain = files.select("file_id", "target_workspace_id", "landed_at").select(
+        "file_id", F.lag("file_id").over(order).alias("before"), F.lead("file_id").over(order).alias("after"))
+    parts = F.transform("definition.parts", lambda p: F.struct(p["path"], p["payload"]))
+    # The digest stands for the definition, so payloads are not shuffled.
+    items = (manifest_items(files).select("file_id", "display_name", "item_type", "seq",
+                                          F.when(F.size("definition.parts") > 0, F.sha2(F.to_json(parts), 256)).alias("digest"))
+             .groupBy("file_id", "display_name", "item_type").agg(F.expr("max_by(digest, seq) filter (where digest is not null)").alias("digest"))
+             .join(chain, "file_id"))
+    side = lambda file, previous, new: items.where(f"{file} is not null and {previous} is not null").select(
+        F.col(file).alias("file_id"), F.col(previous).alias("previous_file_id"), "display_name", "item_type", F.lit(new).alias("new"), "digest")
+    both = side("file_id", "before", True).union(side("after", "file_id", False))
+    now, then = F.max(F.when(F.col("new"), F.col("digest"))), F.max(F.when(~F.col("new"), F.col("digest")))
+    change = (F.when(~F.max(~F.col("new")), "added").when(~F.max("new"), "removed")
+              .when(now.isNotNull() & ~now.eqNullSafe(then), "changed").otherwise("unchanged"))
+    return both.groupBy("file_id", "previous_file_id", "display_name", "item_type").agg(change.alias("change"))

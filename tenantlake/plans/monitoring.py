@@ -16,7 +16,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ from tenantlake.plans.scans import load_scans
 from tenantlake.plans.snapshots import (CAPACITY_COLUMNS, GIT_COLUMNS, SETTING_COLUMNS,
                                         SETTING_KEYS, WORKSPACE_COLUMNS, flatten_refreshables,
                                         load_snapshot)
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.tables import read_table
 
 # Landed feed tables, the time column that orders their extraction, and
@@ -219,3 +219,53 @@ def sql_over_curated(spark: SparkSession, base_dir: str, sql: str = CURATED_EXAM
         refresh_lakehouse(spark, {feed: read_table(spark, base_dir, feed) for feed in FEEDS}, root)
         publish_tables(spark, root, database)
     return query_curated(spark, database, sql)
+
+
+#: The feeds of dated snapshots, with the column that names their entities.
+SNAPSHOT_ENTITIES = {"workspace_snapshots": "workspace_id", "capacity_snapshots": "capacity_id",
+                     "setting_snapshots": "setting_name", "refreshables": "item_id",
+                     "git_connections": "workspace_id"}
+
+
+def feed_completeness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each feed has data for every expected date, when it began to
+    arrive, when it was complete, and its size beside that of the date before.
+
+    Activities are expected on every day of their span, and each snapshot feed on
+    every date that any of them has."""
+    def arrivals(feed: str, entity: str, date: F.Column) -> DataFrame:
+        rows = read_table(spark, base_dir, feed).select(F.lit(feed).alias("feed"), date.alias("data_date"), F.col(entity).alias("entity"), "extracted_at")
+        return (rows.where("data_date is not null").groupBy("feed", "data_date", "entity").agg(F.min("extracted_at").alias("arrived"))
+                .groupBy("feed", "data_date").agg(F.count("entity").alias("entities"), F.min("arrived").alias("first_extracted_at"),
+                                                  F.max(F.when(F.col("entity").isNotNull(), F.col("arrived"))).alias("complete_at")))
+
+    shared_root(spark)
+    snapshots = reduce(DataFrame.unionByName, [arrivals(f, e, F.col("snapshot_date")) for f, e in SNAPSHOT_ENTITIES.items()]).checkpoint()
+    activities = arrivals("activity_log", "activity_id", utc_date("creation_time")).checkpoint()
+    span = activities.agg(F.min("data_date").alias("a"), F.max("data_date").alias("b")).where("a is not null")
+    feeds = F.explode(F.array(*map(F.lit, SNAPSHOT_ENTITIES))).alias("feed")
+    expected = (snapshots.select("data_date").distinct().select(feeds, "data_date")
+                .union(span.select(F.lit("activity_log"), F.explode(F.sequence("a", "b")))))
+    before = Window.partitionBy("feed").orderBy("data_date")
+    return (expected.join(snapshots.union(activities), ["feed", "data_date"], "left").fillna(0, ["entities"])
+            .select("feed", "data_date", "entities", F.lag("entities").over(before).alias("previous_entities"),
+                    "first_extracted_at", "complete_at"))
+
+
+FEED_COMPLETENESS_AUDIT_SQL = """
+WITH s AS (
+  SELECT 'workspace_snapshots' AS feed, snapshot_date AS d, workspace_id AS e, extracted_at AS x FROM workspace_snapshots
+  UNION ALL SELECT 'capacity_snapshots', snapshot_date, capacity_id, extracted_at FROM capacity_snapshots
+  UNION ALL SELECT 'setting_snapshots', snapshot_date, setting_name, extracted_at FROM setting_snapshots
+  UNION ALL SELECT 'refreshables', snapshot_date, item_id, extracted_at FROM refreshables
+  UNION ALL SELECT 'git_connections', snapshot_date, workspace_id, extracted_at FROM git_connections
+), a AS (SELECT 'activity_log' AS feed, CAST(timezone('UTC', creation_time) AS DATE) AS d, activity_id AS e, extracted_at AS x FROM activity_log),
+expected AS (
+  SELECT f.feed, t.d FROM (SELECT DISTINCT feed FROM s) f CROSS JOIN (SELECT DISTINCT d FROM s) t
+  UNION ALL SELECT 'activity_log', CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) FROM a
+), firsts AS (SELECT feed, d, e, min(x) AS x FROM (SELECT * FROM s UNION ALL SELECT * FROM a) u GROUP BY 1, 2, 3),
+days AS (SELECT feed, d, count(e) AS n, min(x) AS lo, max(x) FILTER (e IS NOT NULL) AS hi FROM firsts GROUP BY 1, 2)
+SELECT feed, d AS data_date, coalesce(n, 0) AS entities,
+       lag(coalesce(n, 0)) OVER (PARTITION BY feed ORDER BY d) AS previous_entities, lo AS first_extracted_at, hi AS complete_at
+FROM expected LEFT JOIN days USING (feed, d)
+"""

@@ -273,9 +273,9 @@ GROUP BY c.continent, c.region
 
 
 def _latest_settings(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = snapshot_rows(read_table(spark, base_dir, "setting_snapshots"), SETTING_KEYS)
+    rows = read_table(spark, base_dir, "setting_snapshots")
     latest = rows.select(F.max("snapshot_date")).scalar()
-    return rows.where(F.col("snapshot_date") == latest)
+    return snapshot_rows(rows.where(F.col("snapshot_date") == latest), SETTING_KEYS)
 
 
 def delegated_setting_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -561,3 +561,58 @@ SELECT capacity_id,
        CAST(wh % 24 AS INTEGER) AS hour, count(DISTINCT item_id) AS running_models
 FROM x GROUP BY capacity_id, wh HAVING count(DISTINCT item_id) >= 2
 """
+
+
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def refresh_slot_rebalancing(spark: SparkSession, base_dir: str, window_hours: int = 3) -> DataFrame:
+    """For each crowded hour of a capacity's week, the least busy hours within
+    ``window_hours`` to which scheduled refreshes could move.
+
+    An hour is crowded when it has more slots than the capacity's mean over the
+    week. A move helps if the other hour has at least two slots fewer. The week
+    wraps from Sunday to Monday."""
+    days = F.array(*map(F.lit, WEEKDAYS))
+    hour_of_week = (F.array_position(days, F.col("day")) - 1) * 24 + F.split("time", ":")[0].cast("int")
+    busy = (current_rows(read_table(spark, base_dir, "refreshables"), ["item_id"])
+            .where("capacity_id is not null and schedule.enabled")
+            .select("item_id", "capacity_id", F.explode(F.array_distinct("schedule.days")).alias("day"), "schedule.times")
+            .select("capacity_id", "day", F.explode(F.array_distinct("times")).alias("time"))
+            .where(F.array_contains(days, F.col("day")))
+            .groupBy("capacity_id", hour_of_week.cast("int").alias("at")).agg(F.count(F.lit(1)).alias("slots")))
+    total = busy.groupBy("capacity_id").agg(F.sum("slots").alias("total"))
+    crowded = busy.join(total, "capacity_id").where("slots * 168 > total")
+    others = (crowded.select("capacity_id", "at", "slots", F.explode(F.expr(
+        f"array_distinct(transform(sequence(-{window_hours}, {window_hours}), k -> int(pmod(at + k, 168))))")).alias("to_at"))
+        .join(busy.select("capacity_id", F.col("at").alias("to_at"), F.col("slots").alias("held")), ["capacity_id", "to_at"], "left")
+        .withColumn("to_slots", F.coalesce("held", F.lit(0).cast("long"))).where("to_slots <= slots - 2"))
+    least = Window.partitionBy("capacity_id", "at")
+    name = lambda at: F.element_at(days, (F.floor(F.col(at) / 24) + 1).cast("int"))
+    return (others.withColumn("least", F.min("to_slots").over(least)).where("to_slots = least")
+            .select("capacity_id", name("at").alias("day"), (F.col("at") % 24).alias("hour"), "slots",
+                    name("to_at").alias("to_day"), (F.col("to_at") % 24).alias("to_hour"), "to_slots"))
+
+
+REFRESH_SLOT_REBALANCING_SQL = """
+WITH names AS (SELECT unnest(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']) AS day,
+                      unnest(range(7)) AS d),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date DESC, extracted_at DESC) rn
+                       FROM refreshables) t WHERE rn = 1 AND capacity_id IS NOT NULL AND schedule.enabled),
+ds AS (SELECT DISTINCT item_id, capacity_id, unnest(schedule.days) AS day FROM cur),
+ts AS (SELECT DISTINCT item_id, unnest(schedule.times) AS t FROM cur),
+used AS (SELECT capacity_id, d * 24 + CAST(split_part(t, ':', 1) AS INTEGER) AS hr, count(*) AS slots
+         FROM ds JOIN ts USING (item_id) JOIN names USING (day) GROUP BY 1, 2),
+week AS (SELECT c.capacity_id, h.hr, coalesce(u.slots, 0) AS slots
+         FROM (SELECT DISTINCT capacity_id FROM used) c CROSS JOIN (SELECT unnest(range(168)) AS hr) h
+         LEFT JOIN used u ON u.capacity_id = c.capacity_id AND u.hr = h.hr),
+busy AS (SELECT *, avg(slots) OVER (PARTITION BY capacity_id) AS mean FROM week),
+moves AS (SELECT b.capacity_id, b.hr, b.slots, w.hr AS to_hr, w.slots AS to_slots,
+                 min(w.slots) OVER (PARTITION BY b.capacity_id, b.hr) AS least
+          FROM busy b JOIN week w ON w.capacity_id = b.capacity_id AND w.slots <= b.slots - 2
+           AND least((w.hr - b.hr + 168) % 168, (b.hr - w.hr + 168) % 168) <= 3
+          WHERE b.slots > b.mean)
+SELECT capacity_id, a.day, CAST(hr % 24 AS INTEGER) AS hour, slots, b.day AS to_day,
+       CAST(to_hr % 24 AS INTEGER) AS to_hour, to_slots
+FROM moves JOIN names a ON a.d = hr // 24 JOIN names b ON b.d = to_hr // 24 WHERE to_slots = least
+"""

@@ -4,7 +4,7 @@
 import pytest
 
 from oracle import data_dir
-from release_reference import Reference
+from release_reference import Reference, parse_object, rows
 from tenantlake.plans import deployment as D
 
 
@@ -146,3 +146,29 @@ def test_deploy_release_items(spark, case):
             exp.append((f, p["seq"], p["org_id"], it.get("displayName"), it.get("type"), p["action"],
                         p["target_id"], payload))
     _same([tuple(r) for r in rows], exp)
+
+
+def _upgrades(base):
+    """``release_upgrade_diff`` over the landed files in plain Python."""
+    chains, found = {}, set()
+    for f in sorted(rows(base, "deployment_files"), key=lambda r: (r["landed_at"], r["file_id"])):
+        if (body := parse_object(f["body"])) is not None:
+            items = {}
+            for i in body.get("items") or []:
+                parts = [(p.get("path"), p.get("payload")) for p in (i.get("definition") or {}).get("parts") or []]
+                key = i.get("displayName"), i.get("type")
+                items[key] = parts or items.get(key)
+            chains.setdefault(f["target_workspace_id"], []).append((f["file_id"], items))
+    for files in chains.values():
+        for (before, old), (file, new) in zip(files, files[1:]):
+            for key in old.keys() | new.keys():
+                change = ("removed" if key not in new else "added" if key not in old
+                          else "changed" if new[key] and new[key] != old[key] else "unchanged")
+                found.add((file, before, *key, change))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_release_upgrade_diff(spark, scale):
+    got = [tuple(r) for r in D.release_upgrade_diff(spark, data_dir(scale)).collect()]
+    assert len(got) == len(set(got)) and set(got) == _upgrades(data_dir(scale))
