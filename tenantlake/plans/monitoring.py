@@ -24,7 +24,7 @@ from tenantlake.functions.columns import utc_date
 from tenantlake.operators.tables import (path_exists, read_back, register_table, stored_rows,
                                          write_partitions)
 from tenantlake.plans.curation import load_activities
-from tenantlake.plans.scans import load_scans
+from tenantlake.plans.scans import LEVEL_TABLES, load_scans
 from tenantlake.plans.snapshots import (CAPACITY_COLUMNS, GIT_COLUMNS, SETTING_COLUMNS,
                                         SETTING_KEYS, WORKSPACE_COLUMNS, flatten_refreshables,
                                         load_snapshot)
@@ -127,8 +127,6 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
 CURATED_TABLES = ["activities", "workspaces", "capacities", "tenant_settings",
                   "delegated_tenant_settings", "capacity_refreshables", "git_connections",
                   "scanned_workspaces", "scan_quarantine"]
-#: Further tables of the metadata scans, by level.
-LEVEL_TABLES = ["scanned_items", "scanned_dataset_tables", "scanned_datasources", "scanned_access"]
 
 
 def curated_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +191,7 @@ GROUP BY c.sku, w.workspace_type
 def publish_tables(spark: SparkSession, root: str, database: str) -> None:
     """Make the curated tables under ``root`` that hold rows readable as tables
     of ``database``."""
-    for name in CURATED_TABLES + LEVEL_TABLES:
+    for name in dict.fromkeys([*CURATED_TABLES, *LEVEL_TABLES.values()]):
         path = f"{root}/curated/{name}"
         if path_exists(spark, path) and not spark.read.schema("x int").parquet(path).isEmpty():
             register_table(spark, database, name, path)

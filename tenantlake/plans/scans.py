@@ -8,13 +8,15 @@ payload is a JSON object.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import utc_date
 from tenantlake.operators.dedup import latest_per_key, current_rows
 from tenantlake.operators.graph import reachability
-from tenantlake.operators.tables import read_back, write_partitions
+from tenantlake.operators.tables import read_back, register_table, write_partitions
 from tenantlake.plans.activity import activities
 from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.scans import (ACCESS_RIGHTS, ITEM_KINDS, current_scans, item_entries,
@@ -351,10 +353,16 @@ def load_scan_results(spark: SparkSession, base_dir: str, output: str | None = N
     return load_scans(spark, read_table(spark, base_dir, "scan_results"), out)
 
 
+#: The levels of the metadata scans and the tables that hold them.
+LEVEL_TABLES = {"workspaces": "scanned_workspaces", "items": "scanned_items", "tables": "scanned_dataset_tables",
+                "columns": "scanned_columns", "measures": "scanned_measures", "datasources": "scanned_datasources",
+                "upstreams": "scanned_upstreams", "users": "scanned_access"}
+
+
 def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFrame:
     """Quarantine payloads that are not JSON objects, keep the latest valid scan
-    per workspace and UTC day, and write the workspace, item, dataset table,
-    data source and access tables, partitioned by ``scan_date``. The dates that
+    per workspace and UTC day, and write a table for each of ``LEVEL_TABLES``,
+    partitioned by ``scan_date``, whose rows carry the keys of their parents. The dates that
     ``scan_results`` holds are replaced, so it must hold all their scans. Every
     document is parsed once. Returns the workspace table."""
     parsed = parse_scans(scan_results).withColumn("scan_date", utc_date("scanned_at"))
@@ -385,6 +393,21 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
         F.col("t.name").alias("table_name"), F.size("t.columns").alias("column_count"),
         F.size("t.measures").alias("measure_count"))
     write_partitions(tables, f"{out}/scanned_dataset_tables", ["scan_date"])
+    for field, attribute, kind in (("columns", "dataType", "data_type"), ("measures", "expression", "expression")):
+        level = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
+            "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
+            F.posexplode("ds.tables").alias("table_pos", "t")).select(
+            "workspace_id", "scan_date", "dataset_id", "table_pos", F.col("t.name").alias("table_name"),
+            F.posexplode(f"t.{field}").alias("pos", "f")).select(
+            "workspace_id", "scan_date", "dataset_id", "table_pos", "table_name", "pos", "f.name",
+            F.col(f"f.{attribute}").alias(kind))
+        write_partitions(level, f"{out}/scanned_{field}", ["scan_date"])
+    upstream = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
+        "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
+        F.explode(F.concat(*(F.coalesce(f"ds.{k}", F.array().cast("array<struct<targetId: string>>"))
+                             for k in ("upstreamDatasets", "upstreamDataflows")))).alias("u")).select(
+        "workspace_id", "scan_date", "dataset_id", F.col("u.targetId").alias("target_id"))
+    write_partitions(upstream, f"{out}/scanned_upstreams", ["scan_date"])
     sources = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
         "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
         F.posexplode("ds.datasourceUsages").alias("pos", "u")).select(
@@ -401,7 +424,7 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
     return read_back(spark, f"{out}/scanned_workspaces", workspaces.schema)
 
 
-LOAD_SCAN_RESULTS_SQL = """
+_DAILY_SCANS_CTE = """
 WITH v AS (
   SELECT scan_id, workspace_id, scanned_at, CAST(timezone('UTC', scanned_at) AS DATE) AS scan_date,
          CAST(payload AS JSON) AS doc
@@ -411,6 +434,8 @@ WITH v AS (
                                               ORDER BY scanned_at DESC, scan_id DESC) rn FROM v) t
   WHERE rn = 1
 )
+"""
+LOAD_SCAN_RESULTS_SQL = _DAILY_SCANS_CTE + """
 SELECT workspace_id, scan_date, scan_id, doc->>'name' AS workspace_name, doc->>'type' AS workspace_type,
        doc->>'state' AS state, doc->>'capacityId' AS capacity_id,
        CAST(coalesce(json_array_length(doc, '$.reports'), 0) + coalesce(json_array_length(doc, '$.dashboards'), 0)
@@ -423,6 +448,45 @@ FROM d
 """
 
 
+def load_metadata_levels(spark: SparkSession, base_dir: str, output: str | None = None,
+                         database: str | None = None) -> DataFrame:
+    """Load every level of the landed metadata scans into a table of its own,
+    readable by name in ``database``, and count the rows per level and day."""
+    out = output or run_folder(spark, "scans")
+    database = database or "metadata_" + out.rstrip("/").rsplit("/", 1)[-1]
+    days = load_scans(spark, read_table(spark, base_dir, "scan_results"), out).select("scan_date").distinct()
+    dated = lambda name: spark.read.schema("scan_date date").parquet(f"{out}/{name}")
+    counts = []
+    for level, name in LEVEL_TABLES.items():
+        if not dated(name).isEmpty():
+            register_table(spark, database, name, f"{out}/{name}")
+        counts.append(dated(name).groupBy("scan_date").agg(F.count(F.lit(1)).alias("n")).select(F.lit(level).alias("level"), "scan_date", "n"))
+    return (days.select(F.explode(F.array(*map(F.lit, LEVEL_TABLES))).alias("level"), "scan_date")
+            .join(reduce(DataFrame.unionByName, counts), ["level", "scan_date"], "left")
+            .select("level", "scan_date", F.coalesce("n", F.lit(0).cast("long")).alias("row_count")))
+
+
+def _elements(rows: str, value: str, field: str) -> str:
+    return (f"SELECT scan_date, unnest(CAST({value}->'$.{field}' AS JSON[])) AS x FROM {rows} "
+            f"WHERE json_type({value}->'$.{field}') = 'ARRAY'")
+
+
+LOAD_METADATA_LEVELS_SQL = _DAILY_SCANS_CTE + ", ds AS (" + _elements("d", "doc", "datasets") + "), ts AS (" + _elements("ds", "x", "tables") + ")," + """
+found AS (SELECT 'workspaces' AS level, scan_date FROM d
+          UNION ALL SELECT 'columns', scan_date FROM (""" + _elements("ts", "x", "columns") + """)
+          UNION ALL SELECT 'measures', scan_date FROM (""" + _elements("ts", "x", "measures") + """)
+          UNION ALL SELECT 'tables', scan_date FROM ts
+          UNION ALL SELECT 'datasources', scan_date FROM (""" + _elements("ds", "x", "datasourceUsages") + """)
+          UNION ALL SELECT 'users', scan_date FROM (""" + _elements("d", "doc", "users") + """)
+""" + "".join(f"UNION ALL SELECT 'upstreams', scan_date FROM ({_elements('ds', 'x', k)})\n" for k in ("upstreamDatasets", "upstreamDataflows")) \
+    + "".join(f"UNION ALL SELECT 'items', scan_date FROM ({_elements('d', 'doc', k)})\n" for k in ITEM_KINDS) + """)
+SELECT l.level, t.scan_date, count(f.level) AS row_count
+FROM (SELECT unnest(['workspaces', 'items', 'tables', 'columns', 'measures', 'datasources', 'upstreams', 'users']) AS level) l
+CROSS JOIN (SELECT DISTINCT scan_date FROM d) t LEFT JOIN found f ON f.level = l.level AND f.scan_date = t.scan_date
+GROUP BY 1, 2
+"""
+
+
 def refreshed_but_unused_models(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
     """Models still refreshing although neither they nor any report or
     dashboard on them was used in the last ``days`` days of activity."""
