@@ -643,3 +643,110 @@ SELECT workspace_id, scan_id, scanned_at, identifier,
             ELSE 'changed' END AS change, old_right, new_right
 FROM j WHERE old_right IS DISTINCT FROM new_right
 """
+
+
+def _dependent_items(scans: DataFrame) -> DataFrame:
+    """``model_id, item_id`` of every report and dashboard on a semantic model."""
+    return (item_entries(scans).where(F.col("item_kind").isin("reports", "dashboards") & F.col("item_id").isNotNull())
+            .select(F.col("dataset_id").alias("model_id"), "item_id").distinct())
+
+
+def _recent_users(spark: SparkSession, base_dir: str, days: int) -> DataFrame:
+    """``item_id, account`` of the last ``days`` dates of activity."""
+    log = read_table(spark, base_dir, "activity_log").withColumn("day", utc_date("creation_time"))
+    last = log.select(F.max("day")).scalar()
+    return (log.where((F.col("day") > F.date_sub(last, days)) & F.col("item_id").isNotNull())
+            .select("item_id", F.lower(F.trim("user_id")).alias("account")).distinct())
+
+
+def datasource_change_impact(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """For every data source, the models, reports and recent users that a change
+    or outage would reach, through models that build on others."""
+    shared_root(spark)
+    scans = _current(spark, base_dir)
+    source = ["datasource_type", "server", "database"]
+    uses = (_datasets(scans).select(F.col("ds.id").alias("model_id"), F.explode("ds.datasourceUsages").alias("u"))
+            .select(F.col("u.datasourceType").alias("datasource_type"), F.lower(F.trim("u.connectionDetails.server")).alias("server"),
+                    F.col("u.connectionDetails.database").alias("database"), "model_id").distinct().checkpoint())
+    edges = (_datasets(scans).select(F.col("ds.id").alias("src"), F.explode("ds.upstreamDatasets").alias("t"))
+             .select("src", F.col("t.targetId").alias("dst")).where("src is not null and dst is not null"))
+    built = reachability(edges).select("src", F.col("dst").alias("model_id"))
+    models = uses.union(uses.join(built, "model_id").select(*source, "src")).distinct()
+    reports = models.join(_dependent_items(scans), "model_id").select(*source, "item_id").distinct()
+    kind = lambda rows, item, name: rows.select(*source, F.col(item).alias("item_id"), F.lit(name).alias("kind"))
+    reached = kind(uses, "model_id", "direct").union(kind(models, "model_id", "model")).union(kind(reports, "item_id", "report"))
+    count = lambda name: F.count_distinct(F.when(F.col("kind") == name, F.col("item_id")))
+    return (reached.join(_recent_users(spark, base_dir, days), "item_id", "left").groupBy(*source)
+            .agg(count("direct").alias("direct_models"), count("model").alias("affected_models"),
+                 count("report").alias("affected_reports"), F.count_distinct("account").alias("recent_users")))
+
+
+_SCANNED_CTE = CURRENT_SCANS_CTE.replace("WITH cur", "WITH RECURSIVE cur") + """
+, ds AS (SELECT unnest(CAST(json_extract(doc, '$.datasets[*]') AS JSON[])) AS d FROM cur),
+reps AS (SELECT DISTINCT x->>'id' AS item_id, x->>'datasetId' AS model_id FROM (
+           SELECT unnest(CAST(json_extract(doc, '$.reports[*]') AS JSON[])) AS x FROM cur
+           UNION ALL SELECT unnest(CAST(json_extract(doc, '$.dashboards[*]') AS JSON[])) FROM cur) t),
+seen AS (SELECT DISTINCT item_id, lower(trim(user_id)) AS account FROM activity_log
+         WHERE CAST(timezone('UTC', creation_time) AS DATE) > (SELECT max(CAST(timezone('UTC', creation_time) AS DATE)) FROM activity_log) - 30)
+"""
+DATASOURCE_CHANGE_IMPACT_SQL = _SCANNED_CTE + """
+, uses AS (SELECT DISTINCT json_extract_string(u, '$.datasourceType') AS datasource_type,
+                  lower(trim(json_extract_string(u, '$.connectionDetails.server'))) AS server,
+                  json_extract_string(u, '$.connectionDetails.database') AS database, model_id
+           FROM (SELECT d->>'id' AS model_id, unnest(CAST(json_extract(d, '$.datasourceUsages[*]') AS JSON[])) AS u FROM ds) t),
+edges AS (SELECT d->>'id' AS src, unnest(json_extract_string(d, '$.upstreamDatasets[*].targetId')) AS dst FROM ds),
+models AS (SELECT * FROM uses
+           UNION SELECT m.datasource_type, m.server, m.database, e.src FROM models m JOIN edges e ON e.dst = m.model_id),
+reached AS (SELECT *, 'direct' AS kind FROM uses UNION ALL SELECT *, 'model' FROM models
+            UNION ALL SELECT datasource_type, server, database, item_id, 'report' FROM models JOIN reps USING (model_id))
+SELECT datasource_type, server, database, count(DISTINCT model_id) FILTER (kind = 'direct') AS direct_models,
+       count(DISTINCT model_id) FILTER (kind = 'model') AS affected_models,
+       count(DISTINCT model_id) FILTER (kind = 'report') AS affected_reports, count(DISTINCT account) AS recent_users
+FROM reached LEFT JOIN seen ON item_id = model_id GROUP BY 1, 2, 3
+"""
+
+
+def account_closure_impact(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """What closing each account would break: workspaces it alone administers,
+    the scheduled refreshes it configured, and the people who rely on them."""
+    scans = _current(spark, base_dir)
+    entries = (scans.select("workspace_id", F.explode("doc.users").alias("u"))
+               .select("workspace_id", F.lower(F.trim("u.identifier")).alias("account"), (F.col("u.principalType") == "User").alias("person"),
+                       (F.col("u.workspaceUserAccessRight") == "Admin").alias("admin")).where("account is not null"))
+    listed = entries.groupBy("workspace_id", "account").agg(F.max("person").alias("person"), F.max("admin").alias("admin"))
+    alone = (listed.where("admin").groupBy("workspace_id").agg(F.count(F.lit(1)).alias("n"), F.min("account").alias("account"))
+             .where("n = 1").groupBy("account").agg(F.count(F.lit(1)).alias("sole_admin")))
+    member = listed.groupBy("account").agg(F.max("person").alias("person"), F.count(F.lit(1)).alias("workspaces"))
+    models = (current_rows(read_table(spark, base_dir, "refreshables"), ["item_id"])
+              .where("schedule.enabled and configured_by is not null")
+              .select(F.lower(F.trim("configured_by")).alias("account"), F.col("item_id").alias("model_id")))
+    relied = (models.select("account", F.col("model_id").alias("item_id"))
+              .union(models.join(_dependent_items(scans), "model_id").select("account", "item_id")).distinct()
+              .join(_recent_users(spark, base_dir, days).withColumnRenamed("account", "other"), "item_id")
+              .where("other <> account").groupBy("account").agg(F.count_distinct("other").alias("dependent_users")))
+    last = (read_table(spark, base_dir, "activity_log").groupBy(F.lower(F.trim("user_id")).alias("account"))
+            .agg(F.max("creation_time").alias("last_activity")))
+    number = lambda name: F.coalesce(name, F.lit(0).cast("long")).alias(name)
+    return (member.join(models.groupBy("account").agg(F.count_distinct("model_id").alias("scheduled_models")), "account", "full")
+            .where("person or scheduled_models > 0")
+            .join(alone, "account", "left").join(relied, "account", "left").join(last, "account", "left")
+            .select("account", *map(number, ("workspaces", "sole_admin", "scheduled_models", "dependent_users")), "last_activity"))
+
+
+ACCOUNT_CLOSURE_IMPACT_SQL = _SCANNED_CTE + """
+, us AS (SELECT workspace_id, unnest(CAST(json_extract(doc, '$.users[*]') AS JSON[])) AS u FROM cur),
+e AS (SELECT workspace_id, lower(trim(u->>'identifier')) AS account, u->>'principalType' AS kind, u->>'workspaceUserAccessRight' AS access FROM us),
+alone AS (SELECT workspace_id, min(account) AS account FROM e WHERE access = 'Admin' GROUP BY 1 HAVING count(DISTINCT account) = 1),
+models AS (SELECT lower(trim(configured_by)) AS account, item_id AS model_id FROM (
+             SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY snapshot_date DESC, extracted_at DESC) rn FROM refreshables) t
+           WHERE rn = 1 AND schedule.enabled AND configured_by IS NOT NULL),
+items AS (SELECT account, model_id AS item_id FROM models UNION SELECT account, item_id FROM models JOIN reps USING (model_id)),
+relied AS (SELECT i.account, count(DISTINCT s.account) AS n FROM items i JOIN seen s ON s.item_id = i.item_id AND s.account <> i.account GROUP BY 1),
+accounts AS (SELECT account FROM e WHERE kind = 'User' AND account IS NOT NULL UNION SELECT account FROM models)
+SELECT a.account, (SELECT count(DISTINCT workspace_id) FROM e WHERE e.account = a.account) AS workspaces,
+       (SELECT count(*) FROM alone WHERE alone.account = a.account) AS sole_admin,
+       (SELECT count(DISTINCT model_id) FROM models WHERE models.account = a.account) AS scheduled_models,
+       coalesce((SELECT max(n) FROM relied WHERE relied.account = a.account), 0) AS dependent_users,
+       (SELECT max(creation_time) FROM activity_log l WHERE lower(trim(l.user_id)) = a.account) AS last_activity
+FROM accounts a
+"""
