@@ -140,14 +140,14 @@ def language_references(documents: DataFrame) -> dict[str, Reference]:
     return result
 
 
-def judge_quality(documents: DataFrame, least_words: int = 30, character_limit: float = 0.05, word_limit: float = 0.08) -> DataFrame:
+def judge_quality(documents: DataFrame, least_words: int = 30, character_limit: float = 0.08, word_limit: float = 0.08) -> DataFrame:
     """Repetition counts of every whole text and whether it is kept.
 
     Words are separated by ASCII white space. A text fails the base rules with
     fewer than 10 words, or with more than a fifth of its words in windows of
     five that repeat. Of the others, a text of ``least_words`` or more fails if
     its characters or its words diverge from every language's reference by more
-    than the limits (in bits); for words, three standard deviations of chance at
+    than the limits (in bits); for words, two standard deviations of chance at
     the text's length are allowed besides.
 
     Takes ``doc_id``, ``text`` and ``lang`` (of which the references are made).
@@ -174,7 +174,7 @@ def judge_quality(documents: DataFrame, least_words: int = 30, character_limit:
                     width = len(reference.words)
                     common = np.bincount(text * width + slot[bins], minlength=size * width).reshape(-1, width)
                     near = np.minimum(near, [divergence(classes, reference.classes), divergence(common, reference.words)])
-                chance = 3 * np.sqrt(2 * COMMON) / (8 * np.log(2) * np.maximum(n, 1))
+                chance = 2 * np.sqrt(2 * COMMON) / (8 * np.log(2) * np.maximum(n, 1))
                 far = (n >= least_words) & np.isfinite(near[0]) & ((near[0] > character_limit) | (near[1] > word_limit + chance))
                 blank = (n == 0) | ~np.isfinite(near[0])
                 numbers = (n, total(~SPACE[data] & ~_CONTINUES[data]), total(_SYMBOL[data]), repeated_lines(block, words), repeats)
