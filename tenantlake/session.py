@@ -3,8 +3,10 @@ work folder every writing job uses."""
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +72,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """The path of a new folder under the shared root for one run of ``job``.
     Spark's writers create it where the shared storage is."""
     return f"{shared_root(spark)}/tenantlake-runs/{job}/{uuid.uuid4().hex}"
+
+
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the executors, once for each Spark context. Python
+    tasks then find it even where it is not installed."""
+    context = spark.sparkContext
+    if not getattr(context, "_has_tenantlake", False):
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='tenantlake-')}/{package.name}", "zip", package.parent, package.name)
+        context.addPyFile(archive)
+        context._has_tenantlake = True
