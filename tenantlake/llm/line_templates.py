@@ -25,8 +25,12 @@ _LINES = "split(coalesce(text, ''), '\\n')"
 
 
 def _words(line: str) -> str:
-    """SQL for the words of a line, with those that hold a digit made variable."""
-    return f"transform(array_remove(split({line}, '{_BLANKS}'), ''), v -> if(v rlike '[0-9]', '{_VARIABLE}', v))"
+    """SQL for the words of a line, with those that hold a digit made variable.
+    Most lines have no digit and no blank but the space, and are split without
+    regular expressions."""
+    rare = " or ".join(f"contains({line}, char({code}))" for code in (9, 11, 12, 13))
+    words = f"array_remove(if({rare}, split({line}, '{_BLANKS}'), split({line}, ' ')), '')"
+    return f"if({line} rlike '[0-9]', transform({words}, v -> if(v rlike '[0-9]', '{_VARIABLE}', v)), {words})"
 
 
 def _recurring(lines: DataFrame, key: list[str], least: int) -> DataFrame:
