@@ -11,7 +11,8 @@ all pairs:
 3. Within a family, shingles are hashed into groups, and a document becomes the
    point of its group counts. Points are packed into a tree of bounding boxes.
    The sum of coordinate minima bounds the common shingles of two documents, or
-   of a document and all those in a box. What passes is verified exactly.
+   of a document and all those in a box. What passes is verified exactly. Where
+   few of the family share a part with a document, only these are looked at.
 
 A family too large for one task is split into tiles by set size and hash, and
 every pair of tiles that can hold similar documents is searched.
@@ -123,33 +124,60 @@ def _part_keys(values: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[np.
 
 
 class CountTree:
-    """Points of group counts in boxes, for sets that may have much in common."""
+    """Points of group counts in boxes, for sets that may have much in common.
+    ``open`` tells which points a search may still return."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    def __init__(self, sets: list[np.ndarray], bands: Bands):
+        self.percent = bands.percent
         self.sizes = np.array([len(s) for s in sets])
         self.points = np.stack([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]).astype(np.int32)
         self.order = np.argsort(self.sizes, kind="stable")
         self.boxes = np.stack([self.points[self.order[k:k + BOX]].max(0) for k in range(0, len(sets), BOX)])
         self.open = np.ones(len(sets), dtype=bool)
-
-    def search(self, k: int, percent: int) -> np.ndarray:
+        # The holders of each part, part by part, and the parts of each point.
+        keys, holders = _part_keys(np.concatenate(sets), np.r_[0, np.cumsum(self.sizes)], bands)
+        order = np.argsort(keys, kind="stable")
+        fresh = np.r_[True, keys[order][1:] != keys[order][:-1]]
+        self.holders = holders[order]
+        self.begin = np.flatnonzero(fresh)
+        self.count = np.diff(np.r_[self.begin, len(keys)])
+        part = (np.cumsum(fresh) - 1)[self.count[np.cumsum(fresh) - 1] > 1]
+        holder = self.holders[self.count[np.cumsum(fresh) - 1] > 1]
+        order = np.argsort(holder, kind="stable")
+        self.parts = part[order]
+        self.first = np.searchsorted(holder[order], np.arange(len(sets) + 1))
+
+    def _sharing(self, k: int) -> np.ndarray | None:
+        """Open points that share a part with ``k``, or None if they are too many
+        to be worth listing."""
+        parts = self.parts[self.first[k]:self.first[k + 1]]
+        count = self.count[parts]
+        total = int(count.sum())
+        if total > self.open.sum():
+            return None
+        places = np.repeat(self.begin[parts] - np.cumsum(count) + count, count) + np.arange(total)
+        near = np.unique(self.holders[places])
+        return near[self.open[near]]
+
+    def search(self, k: int) -> np.ndarray:
         """Open points whose bound on the shingles in common with ``k`` allows
-        the similarity, with ``k`` itself."""
+        the similarity."""
         point, size = self.points[k], self.sizes[k]
-        least = -(-percent * size // 100)
-        near = np.flatnonzero(np.minimum(self.boxes, point).sum(1) >= least)
-        if not len(near):
-            return near
-        at = self.order[(near[:, None] * BOX + np.arange(BOX)).ravel().clip(max=len(self.order) - 1)]
-        at = np.unique(at[self.open[at]])
+        at = self._sharing(k)
+        if at is None:
+            near = np.flatnonzero(np.minimum(self.boxes, point).sum(1) >= -(-self.percent * size // 100))
+            at = self.order[(near[:, None] * BOX + np.arange(BOX)).ravel().clip(max=len(self.order) - 1)]
+            at = np.unique(at[self.open[at]])
+        fits = (100 * self.sizes[at] >= self.percent * size) & (self.percent * self.sizes[at] <= 100 * size)
+        at = at[fits]
         bound = np.minimum(self.points[at], point).sum(1)
-        return at[100 * bound >= percent * (self.sizes[at] + size - bound)]
+        return at[100 * bound >= self.percent * (self.sizes[at] + size - bound)]
 
 
-def _tile_links(owners: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def _tile_links(owners: np.ndarray, sets: list[np.ndarray], bands: Bands) -> Iterator[tuple[int, int]]:
     """Links that connect all similar sets of a tile: from each document reached,
     search among those not reached yet."""
-    tree = CountTree(sets)
+    tree, percent = CountTree(sets, bands), bands.percent
     for seed in range(len(sets)):
         if not tree.open[seed]:
             continue
@@ -157,7 +185,7 @@ def _tile_links(owners: np.ndarray, sets: list[np.ndarray], percent: int) -> Ite
         reached = [seed]
         while reached:
             k = reached.pop()
-            near = tree.search(k, percent)
+            near = tree.search(k)
             for part in np.array_split(near, max(1, int(tree.sizes[near].sum()) >> 20)):
                 if not len(part):
                     continue
@@ -264,7 +292,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 
         def links() -> Iterator[pa.RecordBatch]:
             if len(sets) > 1:
-                pairs = np.array(list(_tile_links(np.array(owners), sets, percent)), dtype=np.int64).reshape(-1, 2)
+                pairs = np.array(list(_tile_links(np.array(owners), sets, bands)), dtype=np.int64).reshape(-1, 2)
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
