@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm.text import Words, blocks, byte_set, find_words
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, share_code
 from tenantlake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -111,6 +111,7 @@ def find_credentials(documents: DataFrame, discovery_rate: float = 0.01, least_r
     has no spans; repeated rows return once each.
     """
     spark = documents.sparkSession
+    share_code(spark)
     texts = documents.select("doc_id", "text")
     usual = spark.sparkContext.broadcast(_character_counts(texts))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm.text import LOWER, NO_ID, Block, blocks, find_words, ids, mix, word_hashes
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, share_code
 from tenantlake.sources.tables import read_table
 
 #: A word's key holds its affix class in the upper bits and its fingerprint below.
@@ -273,6 +273,7 @@ def score_texts(documents: DataFrame, held_out: Column, states: int = 8, passes:
     often as they occur. Without training texts every word is unknown.
     """
     spark = documents.sparkSession
+    share_code(spark)
     context = spark.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                              (~F.coalesce(held_out, F.lit(False))).alias("training"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm.text import LOWER, Block, blocks
+from tenantlake.session import share_code
 from tenantlake.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -155,6 +156,7 @@ def sampled_texts(documents: DataFrame, texts_per_language: int) -> tuple[list[s
 def language_column(documents: DataFrame, held_out: Column, texts_per_language: int = 600) -> Column:
     """Train a model and return what it says about the column ``text``: a struct
     of ``lang, score, rejected`` as ``identify_languages`` describes them."""
+    share_code(documents.sparkSession)
     out = F.coalesce(held_out, F.lit(False))
     texts, labels = sampled_texts(documents.where(~out), texts_per_language)
     model = documents.sparkSession.sparkContext.broadcast(train(texts, labels) if texts else None)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlake.session import share_code
 from tenantlake.sources.tables import read_table
 
 GROUP_PIECES = 1 << 16
@@ -77,6 +78,7 @@ def pack_sequences(documents: DataFrame, costs: dict[int, float]) -> DataFrame:
     Returns ``sequence_id, capacity, n_tokens, pieces``: structs of ``doc_id,
     start, length`` (tokens of the document) in their order in the sequence.
     """
+    share_code(documents.sparkSession)
     longest = max(costs)
     sized = documents.where("n_tokens > 0").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("n_tokens").cast("long").alias("n_tokens"))
     count = sized.agg(F.expr(f"sum((n_tokens - 1) div {longest} + 1)")).first()[0] or 0

@@ -21,6 +21,7 @@ from tenantlake.llm import sketch
 from tenantlake.llm.occurrences import Found, later_occurrences
 from tenantlake.llm.text import (NO_ID, Block, Words, blocks, find_words, ids, sliding,
                                  window_hashes, word_hashes)
+from tenantlake.session import share_code
 from tenantlake.sources.tables import read_table
 
 _SHORT = 8
@@ -83,6 +84,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20) -> DataFram
     as one document: a position removed in one is removed in all, so exact
     copies of a row all keep what the first one keeps.
     """
+    share_code(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantlake.llm.text import LOWER, SPACE, Block, Words, blocks, byte_set, find_words, mix, window_hashes, word_hashes
+from tenantlake.session import share_code
 from tenantlake.sources.tables import read_table
 
 BINS = 1 << 14
@@ -156,6 +157,7 @@ def judge_quality(documents: DataFrame, least_words: int = 30, character_limit:
     references, which are null where no language is known or the text has no
     word. A null text has no words and fails.
     """
+    share_code(documents.sparkSession)
     references = documents.sparkSession.sparkContext.broadcast(list(language_references(documents).values()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
