@@ -6,8 +6,9 @@ all pairs:
 
 1. Documents with equal sets form a class; one of each class goes on.
 2. Each set is cut by shingle fingerprint into more parts than two similar sets
-   can differ in, so such sets have a part in common. Documents that share a
-   part, directly or through others, form a family. Most documents are alone.
+   can differ in, so such sets have about a fifth of their parts in common. Sets
+   with fewer parts that occur elsewhere are similar to none. Of the others,
+   those that share a part, directly or through others, form a family.
 3. Within a family, shingles are hashed into groups, and a document becomes the
    point of its group counts. Points are packed into a tree of bounding boxes.
    The sum of coordinate minima bounds the common shingles of two documents, or
@@ -32,7 +33,7 @@ from tenantlake.llm.components import connected_components
 from tenantlake.llm.occurrences import Found, later_occurrences
 from tenantlake.llm.text import LOWER, NO_ID, Block, blocks, find_words, ids, mix, window_hashes, word_hashes
 from tenantlake.sources.tables import read_table
-from tenantlake.session import run_folder
+from tenantlake.session import run_folder, share_code
 
 #: Shingle fingerprints have 52 bits; the others tell the texts of a block apart.
 _BITS = 52
@@ -81,18 +82,20 @@ class Bands:
         #: Most shingles in which a set of the band can differ from a similar
         #: one that is no smaller.
         self.apart = (self.edges[1:] - 1) * (100 - percent) // percent
-        self.parts = self.apart * 23 // 20 + 1
+        self.parts = self.apart * 5 // 4 + 1
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.edges, sizes, "right") - 1
 
 
-def _part_keys(values: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of the parts of every set, and the set each belongs to. Each
-    set is cut as its own band and as the band below demand."""
+def _part_keys(values: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of the parts of every set. Each set is cut twice, as its own
+    band and as the band below demand. With them come the cut each part belongs
+    to (twice the number of its set, plus one for the band below) and, for every
+    cut, how many of its parts a similar set must share."""
     sizes = np.diff(edges)
     full = np.flatnonzero(sizes)
-    keys, owners = [], []
+    keys, cuts, shared = [], [], np.ones(2 * len(sizes), dtype=np.int64)
     scrambled = mix(values)
     text = np.repeat(np.arange(len(sizes)), sizes)
     for below in (0, 1):
@@ -109,9 +112,10 @@ def _part_keys(values: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[np.
         slot, owner = slot[begin], text[used][begin]
         place = (band[owner].astype(np.uint64) << np.uint64(40)) + (slot - first[owner]).astype(np.uint64)
         keys.append(mix(_sums(scrambled[used], begin, end) ^ mix(place)))
-        owners.append(owner)
+        cuts.append(2 * owner + below)
         # Similar sets might have only empty parts in common if this many are empty.
         empty = parts - np.bincount(owner, minlength=len(parts))
+        shared[below::2] = np.maximum(parts - bands.apart[band] - empty, 1)
         at = full[(parts[full] > 0) & (empty[full] > 0) & (empty[full] >= parts[full] - bands.apart[band[full]])]
         if len(at):
             text_of = np.repeat(at, parts[at])
@@ -119,8 +123,8 @@ def _part_keys(values: np.ndarray, edges: np.ndarray, bands: Bands) -> tuple[np.
             bare = ~np.isin(slots, slot)
             place = (band[text_of].astype(np.uint64) << np.uint64(40)) + (slots - first[text_of]).astype(np.uint64)
             keys.append(mix(~place[bare]))
-            owners.append(text_of[bare])
-    return (np.concatenate(keys), np.concatenate(owners)) if keys else (values[:0], text[:0])
+            cuts.append(2 * text_of[bare] + below)
+    return (np.concatenate(keys), np.concatenate(cuts), shared) if keys else (values[:0], text[:0], shared)
 
 
 class CountTree:
@@ -135,10 +139,10 @@ class CountTree:
         self.boxes = np.stack([self.points[self.order[k:k + BOX]].max(0) for k in range(0, len(sets), BOX)])
         self.open = np.ones(len(sets), dtype=bool)
         # The holders of each part, part by part, and the parts of each point.
-        keys, holders = _part_keys(np.concatenate(sets), np.r_[0, np.cumsum(self.sizes)], bands)
+        keys, cuts, _ = _part_keys(np.concatenate(sets), np.r_[0, np.cumsum(self.sizes)], bands)
         order = np.argsort(keys, kind="stable")
         fresh = np.r_[True, keys[order][1:] != keys[order][:-1]]
-        self.holders = holders[order]
+        self.holders = cuts[order] // 2
         self.begin = np.flatnonzero(fresh)
         self.count = np.diff(np.r_[self.begin, len(keys)])
         part = (np.cumsum(fresh) - 1)[self.count[np.cumsum(fresh) - 1] > 1]
@@ -234,6 +238,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     missing id stays missing and is a component's smallest.
     """
     spark = documents.sparkSession
+    share_code(spark)
     bands = Bands(percent)
     texts = documents.select("doc_id", "text")
 
@@ -253,21 +258,23 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     measured = spark.read.parquet(measured)
     classes = measured.where("size > 0").groupBy("size", "a", "b").agg(F.min("node").alias("head"))
 
-    def part_keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        owners = ids(batch)
+    def part_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for block in blocks(batch.column("text")):
-            keys, owner = _part_keys(*shingle_sets(block, shingle_words), bands)
-            yield keys, owner, owners[block.rows][owner]
+            yield _part_keys(*shingle_sets(block, shingle_words), bands)[0]
 
     total = measured.agg(F.sum("size")).first()[0] or 0
-    # A set of n shingles has about 2.3 n (100 - percent) / percent parts.
-    bits = sketch.cell_bits(int(total * 2.3 * (100 - percent) / percent), 1)
-    repeated = sketch.repeated_cells(texts, lambda batch: (keys for keys, _, _ in part_keys(batch)), bits)
+    # A set of n shingles has about 2.5 n (100 - percent) / percent parts.
+    bits = sketch.cell_bits(int(total * 2.5 * (100 - percent) / percent), 1)
+    repeated = sketch.repeated_cells(texts, part_keys, bits)
 
     def shared_parts(batch: pa.RecordBatch) -> Iterator[Found]:
-        for keys, _, owner in part_keys(batch):
-            at = np.flatnonzero(sketch.maybe_repeated(repeated.value, keys))
-            yield keys[at], np.zeros(len(at), np.uint32), owner[at], np.zeros(len(at), np.int32)
+        owners = ids(batch)
+        for block in blocks(batch.column("text")):
+            keys, cuts, shared = _part_keys(*shingle_sets(block, shingle_words), bands)
+            again = sketch.maybe_repeated(repeated.value, keys)
+            enough = np.bincount(cuts[again], minlength=len(shared)) >= shared
+            at = np.flatnonzero(again & enough[cuts])
+            yield keys[at], np.zeros(len(at), np.uint32), owners[block.rows][cuts[at] // 2], np.zeros(len(at), np.int32)
 
     families = connected_components(later_occurrences(texts, shared_parts).select("doc_id", "first_id"))
     heads = classes.join(families, F.col("head") == F.col("node"), "left").select(
