@@ -1,11 +1,14 @@
 """Removal of lines that recur across documents with variable fields.
 
 Lines go down a tree of fixed depth: by their number of words, then by their
-leading words. Words with a digit count as variable from the start. In a leaf, a
-word stays constant if enough documents have it at its place in the line; all
-others are variable too. A line's constant words and the places of its variable
-ones are its template. A template that recurs in many documents is boilerplate:
-its lines stay in the first document that has it and go from all others.
+leading words. Words with a digit count as variable from the start. In a leaf,
+every word has the number of documents that have it at its place. The words of a
+line that most documents have are constant, up to the share that a template needs,
+and all others are variable. Counts are compared only within a line, so the values
+of a field stay variable however large the corpus is. A line's constant words and
+their places are its template. A template that recurs in many documents is
+boilerplate: its lines stay in the first document that has it and go from all
+others.
 """
 
 from __future__ import annotations
@@ -34,12 +37,13 @@ def _words(line: str) -> str:
 
 
 def _recurring(lines: DataFrame, key: list[str], least: int) -> DataFrame:
-    """Keys that at least so many documents have, and the first of these. Lines
-    are counted once for each document before they meet, so a line that stands
-    everywhere is no burden."""
-    return (lines.select(*key, "doc_id").distinct()
-            .groupBy(*key).agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"))
-            .where(F.col("documents") >= least).drop("documents"))
+    """Keys that at least so many documents have, with their number and the first
+    of them. Lines are counted once for each document before they meet, so a line
+    that stands everywhere is no burden. ``held_by`` is the number of documents
+    that a row stands for."""
+    return (lines.groupBy(*key, "doc_id").agg(F.max("held_by").alias("held_by"))
+            .groupBy(*key).agg(F.sum("held_by").alias("documents"), F.min("doc_id").alias("first_id"))
+            .where(F.col("documents") >= least))
 
 
 def _kept(frame: DataFrame, name: str) -> DataFrame:
@@ -59,21 +63,26 @@ def recurring_lines(documents: DataFrame, least_documents: int, constant_share:
     path = run_folder(documents.sparkSession, "lines")
     split().write.parquet(path)
     lines = documents.sparkSession.read.parquet(path)
-    whole = _kept(_recurring(lines, ["leaf", "words"], least_documents), "recurring-lines")
+    whole = _kept(_recurring(lines.withColumn("held_by", F.lit(1)), ["leaf", "words"], least_documents), "recurring-lines")
     exact = lines.join(whole, ["leaf", "words"]).where("doc_id > first_id").select("doc_id", "line")
 
-    # Lines that recur only if some of their words may vary.
-    others = lines.join(whole, ["leaf", "words"], "left_anti")
-    leaves = _kept(_recurring(others, ["leaf"], least_documents).select("leaf"), "leaves")
-    words = (split(", w as text").join(leaves, "leaf", "left_semi").join(whole, ["leaf", "words"], "left_anti")
-             .select("doc_id", "line", "leaf", F.posexplode("text").alias("place", "word")))
-    constant = _recurring(words.where(F.col("word") != _VARIABLE), ["leaf", "place", "word"], least_documents).select(
-        "leaf", "place", "word", F.lit(1).alias("constant"))
-    templates = (words.join(constant, ["leaf", "place", "word"], "left").groupBy("doc_id", "line", "leaf")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count("constant").alias("fixed"),
-                      F.bit_xor(F.when(F.col("constant") == 1, F.xxhash64("place", "word")).otherwise(F.lit(0))).alias("words"))
-                 .where(F.col("fixed") >= constant_share * F.col("n")))
-    general = templates.join(_recurring(templates, ["leaf", "words"], least_documents), ["leaf", "words"])
+    # Lines that recur only if some of their words may vary. Of those that recur as
+    # they are, the one that stays stands for all documents that have it.
+    remaining = lambda rows: (rows.join(whole, ["leaf", "words"], "left").where("first_id is null or doc_id = first_id")
+                              .withColumn("held_by", F.coalesce("documents", F.lit(1))).drop("documents", "first_id"))
+    leaves = _kept(_recurring(remaining(lines), ["leaf"], least_documents).select("leaf"), "leaves")
+    words = (remaining(split(", w as text").join(leaves, "leaf", "left_semi"))
+             .select("doc_id", "line", "leaf", "words", "held_by", F.size("text").alias("n"), F.posexplode("text").alias("place", "word"))
+             .where(F.col("word") != _VARIABLE))
+    frequent = _recurring(words, ["leaf", "place", "word"], least_documents).drop("first_id")
+    needed = F.ceil(constant_share * F.col("n")).cast("int")
+    templates = (words.join(frequent, ["leaf", "place", "word"]).groupBy("doc_id", "line", "leaf", "words", "n", "held_by")
+                 .agg(F.collect_set(F.struct("documents", "place", F.xxhash64("word").alias("word"))).alias("found"))
+                 .where(F.size("found") >= needed)
+                 .withColumn("least", F.element_at(F.sort_array("found.documents", asc=False), F.greatest(needed, F.lit(1))))
+                 .select("doc_id", "line", "leaf", "held_by", F.expr(
+                     "xxhash64(array_sort(transform(filter(found, w -> w.documents >= least), w -> struct(w.place, w.word))))").alias("template")))
+    general = templates.join(_recurring(templates, ["leaf", "template"], least_documents), ["leaf", "template"])
     return exact.union(general.where("doc_id > first_id").select("doc_id", "line"))
 
 

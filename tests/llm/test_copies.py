@@ -2,6 +2,7 @@
 versions of the same rules."""
 
 import collections
+import random
 import re
 
 import pytest
@@ -127,6 +128,18 @@ def test_recurring_lines(spark, documents):
     assert kept.columns == documents.columns and kept.exceptAll(documents).count() == 0 and kept.count() == documents.count()
 
 
+@pytest.mark.parametrize("size", [100, 3000])
+def test_recurring_lines_with_frequent_field_values(spark, size):
+    # Invented bylines: ten first names, ten last names.
+    names = ["Ada", "Ben", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hana", "Ivo", "Jo"]
+    byline = "This article was written by {} {}son for our weekly newsletter readers"
+    made = random.Random(5)
+    rows = [(k, byline.format(names[k % 10], names[k // 10 % 10]) + f"\nThis article was {' '.join(made.choices('abcdefghijklmnopqrst', k=9))}")
+            for k in range(size)]
+    found = dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == {k: text if k == 0 else text.split("\n")[1] for k, text in rows}
+
+
 def test_licences(spark):
     known = known_licences(spark)
     text = {r["licence_id"]: r["text"] for r in known.where("length(text) > 500").collect()}["MIT"]
