@@ -8,6 +8,8 @@ licences, and each of their lines as a notice that names one.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "artefact": "artifact", "authoris": "authoriz",
     "behaviour": "behavior", "cancell": "cancel", "catalogue": "catalog", "centre": "center",
     "copyright holder": "copyright owner", "customis": "customiz", "defence": "defense", "favour": "favor",
-    "fulfilment": "fulfillment", "initialis": "initializ", "judgement": "judgment", "labour": "labor",
+    "fulfilment": "fulfillment", "https": "http", "initialis": "initializ", "judgement": "judgment", "labour": "labor",
     "licence": "license", "merchantibility": "merchantability", "non commercial": "noncommercial",
     "non infringement": "noninfringement", "organis": "organiz", "per cent": "percent", "practise": "practice",
     "programme": "program", "recognis": "recogniz", "sub license": "sublicense", "utilis": "utiliz",
@@ -31,7 +33,8 @@ PHRASES = ("licensed under", "released under", "distributed under", "available u
            "this project is licensed under", "this software is licensed under", "this software is released under")
 #: Names of licences in notices.
 NAMES = {
-    "Apache-2.0": ("the apache license version 2 0", "the apache license 2 0", "apache 2 0", "apache license 2 0"),
+    "Apache-2.0": ("the apache license version 2 0", "the apache license 2 0", "apache 2 0", "apache license 2 0",
+                   "the apache license version 2 0 the license"),
     "MIT": ("the mit license", "mit", "mit license", "the terms of the mit license"),
     "GPL-2.0": ("the gnu general public license version 2", "the gnu gpl version 2", "gpl 2 0", "the gpl v2", "gplv2"),
     "GPL-3.0": ("the gnu general public license version 3", "the gnu gpl version 3", "gpl 3 0", "the gpl v3", "gplv3"),
@@ -43,20 +46,43 @@ NAMES = {
     **{f"CC-{'-'.join(terms).upper()}-4.0": (f"cc {' '.join(terms)} 4 0", f"a cc {' '.join(terms)} 4 0 license")
        for terms in (("by",), ("by", "sa"), ("by", "nd"), ("by", "nc"), ("by", "nc", "sa"), ("by", "nc", "nd"))},
 }
-_COPYRIGHT = r"(?m)^[^\\p{L}\\p{N}\\n(©]*(?:copyright\\s*(?:\\(c\\)|©|[0-9:<]|by\\b)|\\(c\\)\\s*[0-9<]|©)[^\\n]*$"
+_COPYRIGHT = r"(?m)^[^\\p{L}\\p{N}\\n(©]*(?:copyright\\s*(?:\\(c\\)|©|[0-9:<{\\[]|by\\b)|\\(c\\)\\s*[0-9<]|©)[^\\n]*$"
+
+#: Where the Free Software Foundation can be reached, as its licences have said over the years.
+ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>", "")
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _respelled(text: str, spellings: Iterable[str]) -> str:
+    """SQL for a text in which the usual spelling stands for each of these."""
+    for other in spellings:
+        text = f"replace({text}, '{other}', '{SPELLINGS[other]}')"
+    return text
 
 
 def canonical_lines(text: str = "text") -> str:
     """SQL for the lines of a text in canonical form, without the empty ones."""
     form = f"regexp_replace(regexp_replace(lower({text}), '{_COPYRIGHT}', ''), '[^\\\\p{{L}}\\\\p{{N}}\\\\n]+', ' ')"
-    for other, usual in SPELLINGS.items():
-        form = f"replace({form}, '{other}', '{usual}')"
-    return f"array_remove(transform(split({form}, '\\n'), l -> trim(l)), '')"
+    return f"array_remove(transform(split({_respelled(form, SPELLINGS)}, '\\n'), l -> trim(l)), '')"
+
+
+def _editions(text: str) -> set[str]:
+    """The forms in which a licence is handed on: with or without what stands
+    before and after its terms, and with any address of its publisher."""
+    forms = {text, max(re.split(r"\n=+\n", text), key=len)}
+    for form in list(forms):
+        terms, end, _ = form.partition(_END)
+        forms |= {terms, terms + end}
+    return forms | {_ADDRESS.sub(address, form) for form in forms for address in ADDRESSES}
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence_id, text`` of the licences and notices that come with the library."""
-    texts = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
+    """``licence_id, text`` of the licences and notices that come with the library.
+    A file is named after its licence; what follows an underscore tells editions apart."""
+    texts = [(p.stem.partition("_")[0], form) for p in sorted((Path(__file__).parent / "licences").glob("*.txt"))
+             for form in sorted(_editions(p.read_text(encoding="utf-8").strip()))]
     # Texts are often given without the heading that names the licence.
     texts += [(name, text.split("\n", 1)[1]) for name, text in texts if len(text.split("\n", 1)[0].split()) < 5]
     texts += [(name, f"{phrase} {said}") for name, names in NAMES.items() for said in names for phrase in PHRASES]
@@ -73,7 +99,9 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     empty text is no licence. Rows that share a ``doc_id`` return once each with
     what was found in all of them.
     """
-    digest = lambda lines: f"if(size({lines}) = 0, null, sha2(array_join({lines}, ' '), 256))"
+    # A spelling of two words may stand across a line break.
+    split_words = [other for other in SPELLINGS if " " in other]
+    digest = lambda lines: f"if(size({lines}) = 0, null, sha2({_respelled(f"array_join({lines}, ' ')", split_words)}, 256))"
     licences = (known.select("licence_id", F.expr(f"element_at(transform(array({canonical_lines()}), ls -> {digest('ls')}), 1)").alias("digest"))
                 .where("digest is not null").groupBy("digest").agg(F.min("licence_id").alias("licence_id")))
     units = (f"element_at(transform(array({canonical_lines()}), ls -> concat(array(struct(true as whole, {digest('ls')} as digest)), "

@@ -4,10 +4,12 @@ versions of the same rules."""
 import collections
 import random
 import re
+import textwrap
+from pathlib import Path
 
 import pytest
 
-from tenantlake.llm import near_duplicates
+from tenantlake.llm import licence_scan, near_duplicates
 from tenantlake.llm.components import connected_components
 from tenantlake.llm.contamination import benchmark_overlap, hit_words
 from tenantlake.llm.licence_scan import find_licences, known_licences
@@ -148,3 +150,19 @@ def test_licences(spark):
     found = {r[0]: (r[1], r[2]) for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()}
     assert found == {1: ("MIT", []), 2: ("MIT", []), 3: (None, []), 4: (None, ["MIT"]), 5: (None, []), 6: (None, []), 7: (None, []),
                      None: ("CC-BY-4.0", ["CC-BY-4.0"])}
+
+
+def test_long_licences(spark):
+    folder = Path(licence_scan.__file__).parent / "licences"
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    wrapped = lambda text: "\n\n".join(p if re.search(r"Copyright [\[(]", p) else textwrap.fill(p, 50, break_long_words=False) for p in text.split("\n\n"))
+    rows = [(name, wrapped(text).upper()) for name, text in texts.items()]
+    # Invented owner and an invented source file.
+    rows += [("filled in", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person")),
+             ("terms only", texts["GPL-3.0"].split("END OF TERMS")[0]), ("cut", texts["GPL-3.0"][:9000]),
+             ("header", '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file')]
+    found = {r[0]: (r[1], r[2]) for r in find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()}
+    assert {name: found[name][0] for name in names} == {name: name for name in names}
+    assert (found["filled in"][0], found["terms only"][0], found["cut"][0]) == ("Apache-2.0", "GPL-3.0", None)
+    assert found["header"] == (None, ["Apache-2.0"])
