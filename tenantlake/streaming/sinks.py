@@ -7,20 +7,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlake.functions.columns import utc_date
 from tenantlake.operators.dedup import latest_per_key
 from tenantlake.operators.tables import merge_partitions, path_exists
 
 
 def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 4) -> None:
-    """Append the rows of ``df`` that are later than all rows in the landing
-    folder ``path``, in ``chunks`` successive writes of increasing ``order_col``
-    ranges. A file stream takes the oldest files first, so it sees the rows in
-    that order. Each write is spread over as many files as its size asks for; a
-    stopped landing goes on where it was when called again."""
+    """Append the rows of ``df`` that the landing folder ``path`` does not hold
+    yet, in ``chunks`` successive writes of increasing ``order_col`` ranges. A file
+    stream takes the oldest files first, so it sees the rows in that order. Each
+    write is spread over as many files as its size asks for; a stopped landing goes
+    on where it was when called again. Rows may arrive late: every date for which
+    ``df`` has more rows than have landed is compared row by row."""
     spark = df.sparkSession
     if path_exists(spark, path):
-        landed = spark.read.schema(df.schema).parquet(path).agg(F.max(order_col)).first()[0]
-        df = df.where(F.col(order_col) > F.lit(landed)) if landed is not None else df
+        landed, day = spark.read.schema(df.schema).parquet(path), utc_date(order_col)
+        per_day = lambda rows: dict(tuple(r) for r in rows.where(F.col(order_col).isNotNull()).groupBy(day).count().collect())
+        held = per_day(landed)
+        grown = day.isin(sorted(d for d, n in per_day(df).items() if n > held.get(d, 0)))
+        df = df.where(grown).exceptAll(landed.where(grown))
     low, high = df.select(F.min(order_col), F.max(order_col)).first()
     if low is None:
         return

@@ -10,6 +10,7 @@ from oracle import data_dir, duckdb_rows
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 from tenantlake.streaming import jobs
+from tenantlake.streaming.sinks import land_in_order
 
 
 @pytest.mark.slow
@@ -34,3 +35,14 @@ def test_resumed_stream_equals_one_run(spark, job, table, sql, tmp_path):
     assert sorted(map(key, rows)) == sorted(map(key, expected))
     if keys == 2:
         assert sum(r[2] for r in rows) == sum(r[2] for r in expected)
+
+
+def test_late_rows_land_once(spark, tmp_path):
+    at = lambda day: dt.datetime(2026, 1, day, 12)
+    rows = [("a", at(2)), ("b", at(4)), ("b", at(4))]
+    # Later rows come with an earlier, an equal and a greater time, one as a copy.
+    for new in ([], [("c", at(1)), ("d", at(4)), ("b", at(4)), ("e", at(5))], []):
+        rows += new
+        land_in_order(spark.createDataFrame(rows, "id string, at timestamp"), "at", f"{tmp_path}/landing", 2)
+        found = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/landing").collect()]
+        assert sorted(found) == sorted(rows)
