@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tenantlake.llm import (contamination, credentials, hidden_markov, language_id, licence_scan,
+from tenantlake.llm import (byte_pairs, contamination, credentials, hidden_markov, language_id, licence_scan,
                             line_templates, near_duplicates, packing, passages, quality)
 
 
@@ -36,7 +36,7 @@ def test_run_packs_what_is_left(spark, landed):
 @pytest.mark.parametrize("job", [
     hidden_markov.text_likelihoods, line_templates.documents_without_boilerplate, near_duplicates.near_duplicate_groups,
     packing.packed_documents, language_id.document_languages, contamination.benchmark_contamination, licence_scan.document_licences,
-    quality.document_quality, passages.repeated_passage_removal, credentials.credential_spans, corpus_pipeline.run])
+    quality.document_quality, passages.repeated_passage_removal, credentials.credential_spans, byte_pairs.token_round_trip, corpus_pipeline.run])
 def test_empty_tables(spark, tmp_path, job):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
