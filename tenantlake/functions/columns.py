@@ -8,12 +8,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of a text; ``$`` also matches before a final line break.
 # An identifier shaped as 8-4-4-4-12 hexadecimal digits, either case.
 GUID_PATTERN = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 # Standard base64 alphabet with padding, nothing else (no blanks, no breaks).
-BASE64_PATTERN = "^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = "^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\\z"
 # A plain decimal number with an optional sign (no exponent, no grouping).
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 
 
 def col_or(c: str | Column) -> Column:
@@ -39,7 +40,7 @@ def guid_from_md5(text: Column) -> Column:
 
 
 def is_guid(c: str | Column) -> Column:
-    return F.coalesce(col_or(c).rlike("^" + GUID_PATTERN + "$"), F.lit(False))
+    return F.coalesce(col_or(c).rlike("^" + GUID_PATTERN + r"\z"), F.lit(False))
 
 
 def decode_base64_strict(c: str | Column) -> Column:

@@ -3,14 +3,21 @@ keep old columns, and provisioning tables from declared DDL."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenantlake.session import shared_root
+from tenantlake.operators.dedup import latest_per_key
+from tenantlake.session import run_folder, shared_root
+
+
+#: How folder names write a partition value that is NULL.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -41,11 +48,110 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def stored_dates(spark: SparkSession, path: str, partition: str) -> set[dt.date | None]:
+    """The dates that the table at ``path`` has a partition for, from its folder names."""
+    if not path_exists(spark, path):
+        return set()
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in location.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(location)]
+    values = [n.removeprefix(f"{partition}=") for n in names if n.startswith(f"{partition}=")]
+    return {None if v == NO_VALUE else dt.date.fromisoformat(v) for v in values}
+
+
 def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path``, or None before its first load."""
     return read_back(spark, path, schema) if path_exists(spark, path) else None
 
 
+def kept_aside(rows: DataFrame) -> DataFrame:
+    """``rows`` written once to a new folder in the shared work folder and read
+    from there, so that a table they come from can be replaced and a lost executor
+    costs nothing."""
+    path = run_folder(rows.sparkSession, "kept-aside")
+    rows.write.parquet(path)
+    return read_back(rows.sparkSession, path, rows.schema)
+
+
+def in_partitions(column: str, values: Collection) -> F.Column:
+    """Whether a partition column has one of ``values``, None among them."""
+    known = F.col(column).isin(sorted(v for v in values if v is not None))
+    return known | F.col(column).isNull() if None in values else known
+
+
+def empty_dates(spark: SparkSession, path: str, schema: T.StructType, partition: str, dates: Iterable) -> None:
+    """Leave these partitions of the table at ``path`` without rows."""
+    columns = T.StructType([f for f in schema if f.name != partition])
+    for date in dates:
+        folder = f"{path}/{partition}={NO_VALUE if date is None else date}"
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(folder)
+
+
+def replace_dates(rows: DataFrame, path: str, partition: str, dates: Collection) -> None:
+    """Make ``rows`` all that the table at ``path`` holds for ``dates``. A stored
+    date for which there are no rows now is emptied, not left as it was."""
+    spark = rows.sparkSession
+    stored = stored_dates(spark, path, partition) & set(dates)
+    write_partitions(rows, path, [partition])
+    if stored:
+        empty_dates(spark, path, rows.schema, partition, stored - {r[0] for r in rows.select(partition).distinct().collect()})
+
+
+@dataclass
+class Merge:
+    """A batch merged with what a table holds, ready to be written. ``new``, ``stored``
+    and ``merged`` count rows of each partition it replaces: those of the batch, and
+    all before and after."""
+
+    batch: DataFrame
+    rows: DataFrame
+    path: str
+    partition: str
+    new: dict | None = None
+    stored: int = 0
+    merged: dict | None = None
+    replaces: Collection = ()
+
+    @property
+    def added(self) -> int:
+        """Keys that the table did not hold."""
+        return self.rows.count() if self.merged is None else sum(self.merged.values()) - self.stored
+
+    @property
+    def replaced(self) -> int:
+        """Keys of the batch that the table held already."""
+        return 0 if self.new is None else sum(self.new.values()) - self.added
+
+    def write(self) -> None:
+        """Store the merged rows. Doing so again changes nothing."""
+        write_partitions(self.rows, self.path, [self.partition])
+        left = set(self.replaces) - set(self.merged or ())  # all their rows have moved
+        empty_dates(self.rows.sparkSession, self.path, self.rows.schema, self.partition, left)
+
+
+def plan_merge(batch: DataFrame, path: str, keys: Sequence[str], partition: str,
+               also: Callable[[DataFrame, DataFrame], Collection] | None = None) -> Merge:
+    """Merge ``batch`` into the table at ``path``, one row per key: the one of
+    greatest ``extracted_at``, nulls among the keys being equal. Nothing is written
+    to the table yet.
+
+    Only the partitions that the batch touches are read and later replaced. Where a
+    key may be stored under another partition than its new row's, ``also`` names
+    those too, from the deduplicated batch and the stored table."""
+    spark, newest = batch.sparkSession, [F.col("extracted_at").desc()]
+    batch = latest_per_key(batch, keys, newest)
+    table = stored_rows(spark, path, batch.schema)
+    if table is None:
+        return Merge(batch, batch, path, partition)
+    batch = kept_aside(batch)
+    sizes = lambda rows: dict(tuple(r) for r in rows.groupBy(partition).count().collect())
+    new = sizes(batch)
+    touched = {*new, *(also(batch, table) if also else ())}
+    held = table.where(in_partitions(partition, touched))
+    merged = latest_per_key(held.unionByName(batch), keys, newest)
+    merged = kept_aside(merged)
+    return Merge(batch, merged, path, partition, new, held.count(), sizes(merged), touched)
+
+
 def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str,
                      merge: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``rows`` into the table at ``path``, partitioned by ``partition``:
@@ -55,7 +161,7 @@ def merge_partitions(spark: SparkSession, rows: DataFrame, path: str, partition:
     stored = stored_rows(spark, path, rows.schema)
     if stored is not None:
         touched = [r[0] for r in rows.select(partition).distinct().collect()]
-        rows = stored.where(F.col(partition).isin(touched) | F.lit(None in touched) & F.col(partition).isNull()).unionByName(rows)
+        rows = stored.where(in_partitions(partition, touched)).unionByName(rows)
     shared_root(spark)
     write_partitions(merge(rows).checkpoint(), path, [partition])
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenantlake.functions.columns import GUID_PATTERN, user_key, utc_date
+from tenantlake.functions.columns import is_guid, user_key, utc_date
 from tenantlake.operators.dedup import (current_rows, distinct_activities,
                                         rows_at_latest_date, with_activity_keys)
 from tenantlake.operators.timeseries import (rolling_distinct, sessionize,
@@ -512,11 +512,10 @@ def quarantine_reasons(log: DataFrame) -> DataFrame:
     """``log`` with ``reason``: the first load rule each row breaks, NULL when
     it breaks none. Rules in order: a malformed id, a creation after the
     extraction, an empty user, a malformed workspace id."""
-    guid = "^" + GUID_PATTERN + "$"
-    bad_id = ~F.coalesce(F.col("activity_id").rlike(guid), F.lit(False))
+    bad_id = ~is_guid("activity_id")
     future = F.coalesce(F.col("creation_time") > F.col("extracted_at"), F.lit(False))
     no_user = F.coalesce(F.trim("user_id") == "", F.lit(True))
-    bad_ws = F.col("workspace_id").isNotNull() & ~F.col("workspace_id").rlike(guid)
+    bad_ws = F.col("workspace_id").isNotNull() & ~is_guid("workspace_id")
     return log.withColumn("reason", F.when(bad_id, "bad_id").when(future, "future")
                           .when(no_user, "no_user").when(bad_ws, "bad_workspace"))
 

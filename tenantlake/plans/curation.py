@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import strict_double, utc_date
-from tenantlake.operators.dedup import current_rows, distinct_activities, latest_per_key
-from tenantlake.operators.tables import (merge_partitions, overwrite_table, read_back,
-                                         register_table, stored_rows, write_partitions)
+from tenantlake.operators.dedup import current_rows
+from tenantlake.operators.tables import (Merge, merge_partitions, overwrite_table, path_exists, plan_merge,
+                                         read_back, register_table, stored_dates)
 from tenantlake.plans.activity import quarantine_reasons
-from tenantlake.session import run_folder, shared_root
+from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 
 # --- the region dimension -------------------------------------------------------
@@ -185,53 +185,65 @@ SELECT 'api_' || request_kind, CAST(timezone('UTC', fetched_at) AS DATE), body F
 ACTIVITY_COLUMNS = ["activity_id", "activity_date", "creation_time", "extracted_at", "activity",
                     "user_id", "user_type", "workspace_id", "workspace_name", "capacity_id",
                     "item_id", "item_name", "item_type", "is_success", "details"]
+#: Leading digits of an activity id that name its bucket in the index of days.
+BUCKET_DIGITS = 1
 
 
-def _curated_activities(batch: DataFrame) -> DataFrame:
-    return (distinct_activities(batch)
-            .withColumn("activity_date", utc_date("creation_time"))
-            .select(*ACTIVITY_COLUMNS))
+def _index_days(rows: DataFrame, path: str) -> None:
+    """Add the day of every activity to the index at ``path``, in a folder for
+    the first digits of the ids. Repeated entries do no harm."""
+    bucket = F.lower(F.substring("activity_id", 1, BUCKET_DIGITS)).alias("bucket")
+    (rows.select("activity_id", "activity_date", bucket).repartition("bucket")
+     .write.mode("append").partitionBy("bucket").parquet(path))
 
 
-def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
-                    lookback_days: int = 2) -> dict:
-    """Load one landed batch of the activity feed into the curated table at
-    ``table`` (partitioned by ``activity_date``).
+def indexed_days(batch: DataFrame, path: str) -> DataFrame:
+    """``activity_date`` of every day under which an activity of ``batch`` was ever
+    stored. Only the index buckets that its ids fall into are read."""
+    spark = batch.sparkSession
+    bucket = F.lower(F.substring("activity_id", 1, BUCKET_DIGITS))
+    buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
+    index = spark.read.schema("activity_id string, activity_date date, bucket string").parquet(path)
+    return index.where(F.col("bucket").isin(buckets)).join(batch.select("activity_id"), "activity_id", "left_semi").select("activity_date").distinct()
+
 
-    Rows breaking a load rule go to ``quarantine`` first, once each however
-    often they are loaded. The first run writes everything. Later runs rewrite
+def merge_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
+                     lookback_days: int = 2) -> Merge:
+    """Plan the load of one landed batch of the activity feed into the curated
+    table at ``table`` (partitioned by ``activity_date``).
+
+    Rows breaking a load rule go to ``quarantine`` at once, once each however
+    often they are loaded. The first load takes everything. Later ones replace
     the days from the last loaded day minus ``lookback_days``, the days of the
     batch, and the days under which its activities are stored: an activity whose
-    time was corrected moves. These days' stored rows are merged with the batch,
-    keeping each activity's latest extraction; other days are not rewritten.
-
-    Returns a small run record: the mode and the first day of the lookback."""
+    time was corrected moves. An index beside the table tells these days, so that
+    no load reads the ids of the whole history. It is written ahead of the table
+    and never misses a stored activity."""
     checked = quarantine_reasons(batch)
     bad = checked.where(F.col("reason").isNotNull()).withColumn("extracted_date", utc_date("extracted_at"))
     if not bad.isEmpty():
         merge_partitions(spark, bad, quarantine, "extracted_date", DataFrame.distinct)
-    rows = _curated_activities(checked.where(F.col("reason").isNull()))
-    current = stored_rows(spark, table, rows.schema)
-    if current is None:
-        write_partitions(rows, table, ["activity_date"])
-        return {"mode": "initial", "from_day": None}
-    shared_root(spark)
-    rows = rows.checkpoint()
-    again = rows.select("activity_id", F.lit(True).alias("again"))
-    known = {day: held for day, held in current.select("activity_id", "activity_date").join(again, "activity_id", "left")
-             .groupBy("activity_date").agg(F.max("again")).collect()}
-    from_day = max((d for d in known if d), default=dt.date.max) - dt.timedelta(days=lookback_days)
-    days = {day for day, held in known.items() if held or (day and day >= from_day)}
-    days |= {r[0] for r in rows.select("activity_date").distinct().collect()}
-    stored = current.where(F.col("activity_date").isin(sorted(d for d in days if d))
-                           | (F.lit(None in days) & F.col("activity_date").isNull()))
-    merged = latest_per_key(stored.unionByName(rows), ["activity_id"], [F.col("extracted_at").desc()]).checkpoint()
-    write_partitions(merged.select(*ACTIVITY_COLUMNS), table, ["activity_date"])
-    left = {r[0] for r in merged.select("activity_date").distinct().collect()}
-    for day in known.keys() & days - left:  # all activities of the day have moved
-        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-        merged.drop("activity_date").limit(0).write.mode("overwrite").parquet(f"{table}/activity_date={name}")
-    return {"mode": "incremental", "from_day": from_day}
+    rows = (checked.where(F.col("reason").isNull()).withColumn("activity_date", utc_date("creation_time"))
+            .select(*ACTIVITY_COLUMNS))
+    index = f"{table.rstrip('/')}_days"
+
+    def other_days(new: DataFrame, stored: DataFrame) -> set:
+        if not path_exists(spark, index):  # a table from before it had an index
+            _index_days(stored, index)
+        days = {r[0] for r in indexed_days(new, index).collect()}
+        loaded = stored_dates(spark, table, "activity_date") - {None}
+        from_day = max(loaded, default=dt.date.max) - dt.timedelta(days=lookback_days)
+        return days | {d for d in loaded if d >= from_day}
+
+    merge = plan_merge(rows, table, ["activity_id"], "activity_date", other_days)
+    _index_days(merge.batch, index)
+    return merge
+
+
+def load_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
+                    lookback_days: int = 2) -> None:
+    """Load one landed batch of the activity feed (see :func:`merge_activities`)."""
+    merge_activities(spark, batch, table, quarantine, lookback_days).write()
 
 
 def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int = 4,
@@ -257,8 +269,7 @@ def load_activities_incremental(spark: SparkSession, base_dir: str, runs: int =
             cond = cond & (F.col("extracted_at") < F.lit(b))
         load_activities(spark, log.where(cond), f"{out}/activities", f"{out}/quarantine",
                         lookback_days)
-    table = read_back(spark, f"{out}/activities",
-                      _curated_activities(log).schema)
+    table = read_back(spark, f"{out}/activities", log.withColumn("activity_date", utc_date("creation_time")).select(*ACTIVITY_COLUMNS).schema)
     return table.select(*ACTIVITY_COLUMNS)
 
 

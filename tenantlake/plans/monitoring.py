@@ -5,6 +5,8 @@ into their tables, in ``initial`` or ``incremental`` mode. A run log records,
 per run and feed, when the feed finished and its latest extraction time; a
 restarted run skips the feeds it already finished, and an incremental run
 takes the extraction dates that have grown, late-landing ones included.
+A journal names the dates of a feed before any of them is copied. Whatever stops a
+run, the next one of either mode curates the dates that no finished run settled.
 Every step replaces whole partitions (dates, days, scan dates), so repeating
 a step cannot duplicate rows.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import utc_date
-from tenantlake.operators.tables import (path_exists, read_back, register_table, stored_rows,
+from tenantlake.operators.tables import (in_partitions, path_exists, read_back, register_table, stored_rows,
                                          write_partitions)
 from tenantlake.plans.curation import load_activities
 from tenantlake.plans.scans import LEVEL_TABLES, load_scans
@@ -47,7 +49,9 @@ _RUN_LOG = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("feed", T.StringType()),
     T.StructField("mode", T.StringType()), T.StructField("watermark", T.TimestampType()),
     T.StructField("rows", T.LongType()), T.StructField("finished_at", T.TimestampType()),
+    T.StructField("step", T.LongType()),
 ])
+_JOURNAL = "feed string, step long, load_date date"
 
 
 def _run_log(spark: SparkSession, root: str) -> DataFrame:
@@ -75,20 +79,33 @@ def _curate(spark: SparkSession, feed: str, batch: DataFrame, cur: str) -> None:
         load_scans(spark, batch, cur)
 
 
-def _raw_rows(spark: SparkSession, feed: str, landed: DataFrame, raw: str, everything: bool) -> DataFrame:
+def _unsettled(spark: SparkSession, root: str, feed: str) -> tuple[int, set[dt.date | None]]:
+    """The number of the feed's next step, and the dates that its earlier steps
+    named after the last one that finished."""
+    if not path_exists(spark, f"{root}/_journal"):
+        return 1, set()
+    steps = spark.read.schema(_JOURNAL).parquet(f"{root}/_journal/*").where(F.col("feed") == feed)
+    finished = _run_log(spark, root).where(F.col("feed") == feed).agg(F.max("step")).first()[0] or 0
+    named = steps.where(F.col("step") > finished).select("step", "load_date").distinct().collect()
+    return max([finished, *(r.step for r in named)]) + 1, {r.load_date for r in named}
+
+
+def _raw_rows(spark: SparkSession, feed: str, landed: DataFrame, root: str, everything: bool) -> tuple[int, DataFrame]:
     """Copy the feed's rows unchanged into the raw layer, partitioned by the
     date of their extraction, and read them back: curation only ever reads what
     was copied. Unless ``everything`` is asked for, these are the dates for which
-    more rows have landed than the raw layer holds, whenever they landed."""
-    dated = landed.withColumn("load_date", utc_date(FEEDS[feed]))
-    stored = None if everything else stored_rows(spark, f"{raw}/{feed}", dated.schema)
-    chosen = F.lit(True)
-    if stored is not None:
-        held = dict(tuple(r) for r in stored.groupBy("load_date").count().collect())
-        grown = {day for day, n in dated.groupBy("load_date").count().collect() if n > held.get(day, 0)}
-        chosen = F.col("load_date").isin(sorted(d for d in grown if d)) | (F.lit(None in grown) & F.col("load_date").isNull())
-    write_partitions(dated.where(chosen), f"{raw}/{feed}", ["load_date"])
-    return read_back(spark, f"{raw}/{feed}", dated.schema).where(chosen).drop("load_date")
+    more rows have landed than the raw layer holds, whenever they landed, and those
+    that an interrupted run left unsettled. Returns the number of this step too."""
+    raw, dated = f"{root}/raw/{feed}", landed.withColumn("load_date", utc_date(FEEDS[feed]))
+    landed_rows = dict(tuple(r) for r in dated.groupBy("load_date").count().collect())
+    stored = None if everything else stored_rows(spark, raw, dated.schema)
+    held = {} if stored is None else dict(tuple(r) for r in stored.groupBy("load_date").count().collect())
+    step, dates = _unsettled(spark, root, feed)
+    dates |= {day for day, n in landed_rows.items() if n > held.get(day, 0)}
+    journal = spark.createDataFrame([(feed, step, day) for day in dates], _JOURNAL)
+    journal.coalesce(1).write.mode("overwrite").parquet(f"{root}/_journal/{feed}-{step}")
+    write_partitions(dated.where(in_partitions("load_date", dates)), raw, ["load_date"])
+    return step, read_back(spark, raw, dated.schema).where(in_partitions("load_date", dates)).drop("load_date")
 
 
 def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: str,
@@ -96,8 +113,9 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
                       parallel_feeds: int = 4) -> str:
     """Copy and curate every feed in ``landed`` (feed name to all its landed
     rows) under ``root``. ``mode`` is ``initial`` (load everything) or
-    ``incremental`` (load the extraction dates that have grown). Pass the ``run_id`` of an interrupted run to resume it:
-    feeds that run finished are skipped. Returns the run id."""
+    ``incremental`` (load the extraction dates that have grown). Dates that an
+    interrupted run named but did not finish are loaded in any case. Pass the
+    ``run_id`` of that run to skip the feeds it finished. Returns the run id."""
     if mode not in ("initial", "incremental"):
         raise ValueError("mode is 'initial' or 'incremental'")
     run_id = run_id or uuid.uuid4().hex
@@ -105,13 +123,13 @@ def refresh_lakehouse(spark: SparkSession, landed: dict[str, DataFrame], root: s
     done = {r.feed for r in log.where(F.col("run_id") == run_id).select("feed").collect()}
 
     def load_feed(feed: str, df: DataFrame) -> None:
-        batch = _raw_rows(spark, feed, df, f"{root}/raw", mode == "initial")
+        step, batch = _raw_rows(spark, feed, df, root, mode == "initial")
         stats = batch.agg(F.max(FEEDS[feed]).alias("wm"), F.count(F.lit(1)).alias("n")).first()
         if stats.n:
             _curate(spark, feed, batch, f"{root}/curated")
         entry = spark.createDataFrame(
             [(run_id, feed, mode, stats.wm, int(stats.n),
-              dt.datetime.now(dt.timezone.utc))], _RUN_LOG)
+              dt.datetime.now(dt.timezone.utc), step)], _RUN_LOG)
         # one folder per run and feed: finishing a feed is a single write
         entry.coalesce(1).write.mode("overwrite").parquet(f"{root}/_run_log/{run_id}-{feed}")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantlake.functions.columns import utc_date
 from tenantlake.operators.dedup import latest_per_key, current_rows
 from tenantlake.operators.graph import reachability
-from tenantlake.operators.tables import read_back, register_table, write_partitions
+from tenantlake.operators.tables import read_back, register_table, replace_dates
 from tenantlake.plans.activity import activities
 from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.scans import (ACCESS_RIGHTS, ITEM_KINDS, current_scans, item_entries,
@@ -363,12 +363,14 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
     """Quarantine payloads that are not JSON objects, keep the latest valid scan
     per workspace and UTC day, and write a table for each of ``LEVEL_TABLES``,
     partitioned by ``scan_date``, whose rows carry the keys of their parents. The dates that
-    ``scan_results`` holds are replaced, so it must hold all their scans. Every
+    ``scan_results`` holds are replaced on every level, also where nothing of a level
+    is left, so it must hold all their scans. Every
     document is parsed once. Returns the workspace table."""
     parsed = parse_scans(scan_results).withColumn("scan_date", utc_date("scanned_at"))
+    dates = [r[0] for r in scan_results.select(utc_date("scanned_at")).distinct().collect()]
     quarantine = parsed.where(~F.col("valid")).select("scan_id", "workspace_id", "scanned_at",
                                                       "scan_date", "payload")
-    write_partitions(quarantine, f"{out}/scan_quarantine", ["scan_date"])
+    replace_dates(quarantine, f"{out}/scan_quarantine", "scan_date", dates)
     daily = latest_per_key(parsed.where("valid"), ["workspace_id", "scan_date"],
                            [F.col("scanned_at").desc(), F.col("scan_id").desc()])
     shared_root(spark)
@@ -379,20 +381,20 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
         F.col("doc.capacityId").alias("capacity_id"), item_count.cast("int").alias("item_count"),
         F.when(F.col("doc.users").isNull(), None).otherwise(F.size("doc.users"))
         .cast("int").alias("user_count"))
-    write_partitions(workspaces, f"{out}/scanned_workspaces", ["scan_date"])
+    replace_dates(workspaces, f"{out}/scanned_workspaces", "scan_date", dates)
     items = item_entries(daily.select("workspace_id", "scan_date", "doc")
                          .withColumn("workspace_id", F.struct("workspace_id", "scan_date")))
     items = items.select(F.col("workspace_id.workspace_id").alias("workspace_id"),
                          F.col("workspace_id.scan_date").alias("scan_date"),
                          "item_kind", "pos", "item_id", "item_name", "dataset_id")
-    write_partitions(items, f"{out}/scanned_items", ["scan_date"])
+    replace_dates(items, f"{out}/scanned_items", "scan_date", dates)
     tables = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
         "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
         F.posexplode("ds.tables").alias("table_pos", "t")).select(
         "workspace_id", "scan_date", "dataset_id", "table_pos",
         F.col("t.name").alias("table_name"), F.size("t.columns").alias("column_count"),
         F.size("t.measures").alias("measure_count"))
-    write_partitions(tables, f"{out}/scanned_dataset_tables", ["scan_date"])
+    replace_dates(tables, f"{out}/scanned_dataset_tables", "scan_date", dates)
     for field, attribute, kind in (("columns", "dataType", "data_type"), ("measures", "expression", "expression")):
         level = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
             "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
@@ -401,13 +403,13 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
             F.posexplode(f"t.{field}").alias("pos", "f")).select(
             "workspace_id", "scan_date", "dataset_id", "table_pos", "table_name", "pos", "f.name",
             F.col(f"f.{attribute}").alias(kind))
-        write_partitions(level, f"{out}/scanned_{field}", ["scan_date"])
+        replace_dates(level, f"{out}/scanned_{field}", "scan_date", dates)
     upstream = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
         "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
         F.explode(F.concat(*(F.coalesce(f"ds.{k}", F.array().cast("array<struct<targetId: string>>"))
                              for k in ("upstreamDatasets", "upstreamDataflows")))).alias("u")).select(
         "workspace_id", "scan_date", "dataset_id", F.col("u.targetId").alias("target_id"))
-    write_partitions(upstream, f"{out}/scanned_upstreams", ["scan_date"])
+    replace_dates(upstream, f"{out}/scanned_upstreams", "scan_date", dates)
     sources = daily.select("workspace_id", "scan_date", F.explode("doc.datasets").alias("ds")).select(
         "workspace_id", "scan_date", F.col("ds.id").alias("dataset_id"),
         F.posexplode("ds.datasourceUsages").alias("pos", "u")).select(
@@ -415,12 +417,12 @@ def load_scans(spark: SparkSession, scan_results: DataFrame, out: str) -> DataFr
         F.col("u.datasourceType").alias("datasource_type"),
         F.col("u.connectionDetails.server").alias("server"),
         F.col("u.connectionDetails.database").alias("database"))
-    write_partitions(sources, f"{out}/scanned_datasources", ["scan_date"])
+    replace_dates(sources, f"{out}/scanned_datasources", "scan_date", dates)
     access = daily.select("workspace_id", "scan_date", F.explode("doc.users").alias("u")).select(
         "workspace_id", "scan_date", F.col("u.identifier").alias("identifier"),
         F.col("u.principalType").alias("principal_type"),
         F.col("u.workspaceUserAccessRight").alias("access_right"))
-    write_partitions(access, f"{out}/scanned_access", ["scan_date"])
+    replace_dates(access, f"{out}/scanned_access", "scan_date", dates)
     return read_back(spark, f"{out}/scanned_workspaces", workspaces.schema)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import null_safe_changed
 from tenantlake.operators.dedup import current_rows, rows_at_latest_date, snapshot_rows
-from tenantlake.operators.tables import merge_partitions, read_back
+from tenantlake.operators.tables import plan_merge, read_back
 from tenantlake.plans.activity import activities
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
@@ -56,8 +56,7 @@ def load_snapshot(df: DataFrame, path: str, keys: Sequence[str],
     and date from the latest extraction. Only the dates of the batch are
     rewritten."""
     rows = df if columns is None else df.select(*columns)
-    merge_partitions(df.sparkSession, rows, path, "snapshot_date",
-                     lambda both: snapshot_rows(both, keys).select(*rows.columns))
+    plan_merge(rows, path, [*keys, "snapshot_date"], "snapshot_date").write()
 
 
 def _load_and_read(spark: SparkSession, df: DataFrame, job: str, keys: Sequence[str],

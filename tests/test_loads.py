@@ -187,3 +187,67 @@ def test_json_validity_does_not_depend_on_the_schema(spark):
     broken = ["{'name': 'a'}", '{"name": "a"} x', '{"name": "a"}, {}', "[1]", "5", '{"name": "a"', "", None]
     rows = parse_scans(spark.createDataFrame([(t,) for t in [*texts, *broken]], "payload string")).collect()
     assert {r.payload: r.doc.name for r in rows if r.valid} == texts
+
+
+@pytest.mark.parametrize("mode", ["initial", "incremental"])
+@pytest.mark.parametrize("after", ["raw copy", "first table"])
+def test_a_stopped_load_loses_nothing(spark, monkeypatch, mode, after):
+    from tenantlake.plans import monitoring
+    feeds = ["workspace_snapshots", "setting_snapshots"]
+    landed = {f: read_table(spark, data_dir("sf0.001"), f) for f in feeds}
+    early = {f: df.where("snapshot_date < '2026-09-20'") for f, df in landed.items()}
+    tables = lambda root: {t: _rows(spark.read.parquet(f"{root}/curated/{t}")) for t in ("workspaces", "tenant_settings", "delegated_tenant_settings")}
+    whole, stopped = run_folder(spark, "test_whole"), run_folder(spark, "test_stopped")
+    monitoring.refresh_lakehouse(spark, landed, whole, "initial")
+    if mode == "incremental":
+        monitoring.refresh_lakehouse(spark, early, stopped, "initial")
+
+    def stop(*args, real=monitoring.load_snapshot):
+        if after == "first table" and not args[1].endswith("delegated_tenant_settings"):
+            return real(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(monitoring, "load_snapshot", stop)
+        for _ in range(2):
+            with pytest.raises(InterruptedError):
+                monitoring.refresh_lakehouse(spark, landed, stopped, mode)
+    monitoring.refresh_lakehouse(spark, landed, stopped, "incremental")
+    assert tables(stopped) == tables(whole)
+    run = monitoring.refresh_lakehouse(spark, landed, stopped, "incremental")    # nothing is left to do
+    assert {r.rows for r in spark.read.parquet(f"{stopped}/_run_log/*").where(F.col("run_id") == run).collect()} == {0}
+    assert tables(stopped) == tables(whole)
+
+
+def test_a_later_emptier_scan_leaves_nothing_behind(spark):
+    from tenantlake.plans.scans import LEVEL_TABLES, load_scans
+    full = '{"id": "w", "reports": [{"id": "r"}], "users": [{"identifier": "a@x"}], "datasets": [{"id": "d", "tables": [{"name": "t", "columns": [{"name": "c"}]}]}]}'
+    scan = lambda k, text: (k, "w", dt.datetime(2026, 9, 1, k), text)
+    frame = lambda *rows: spark.createDataFrame(rows, "scan_id long, workspace_id string, scanned_at timestamp, payload string")
+    first, both = frame(scan(1, full), scan(2, "{broken")), frame(scan(1, full), scan(3, '{"id": "w"}'))
+    again, once = run_folder(spark, "test_emptier"), run_folder(spark, "test_emptier")
+    for rows in (first, both):
+        load_scans(spark, rows, again)
+    load_scans(spark, both, once)
+    counts = lambda root: {t: spark.read.schema("x int").parquet(f"{root}/{t}").count() for t in [*LEVEL_TABLES.values(), "scan_quarantine"]}
+    assert counts(again) == counts(once) and sum(counts(once).values()) == 1
+
+
+def test_ids_and_numbers_that_end_in_a_line_break_are_rejected(spark):
+    from tenantlake.functions.columns import decode_payload, is_guid, strict_double
+    good = spark.createDataFrame([("0" * 8 + "-0000-0000-0000-" + "0" * 12, "YWI=", "1.5")], "a string, b string, c string")
+    columns = [is_guid("a"), decode_payload("b"), strict_double("c")]
+    assert tuple(good.select(*columns).first()) == (True, "ab", 1.5)
+    broken = good.select(*(F.concat(c, F.lit("\n")).alias(c) for c in good.columns))
+    assert tuple(broken.select(*columns).first()) == (False, None, None)
+
+
+def test_a_load_reads_only_its_buckets_of_the_index(spark):
+    from tenantlake.plans.curation import indexed_days
+    root = run_folder(spark, "test_index")
+    ids = ["1" * 8 + "-0000-0000-0000-" + "0" * 12, "A" * 8 + "-0000-0000-0000-" + "0" * 12]
+    for k, i in enumerate(ids):
+        load_activities(spark, _activity(spark, activity_id=i, creation_time=dt.datetime(2026, 9, 1 + k)), f"{root}/t", f"{root}/q", lookback_days=0)
+    found = indexed_days(spark.createDataFrame([(ids[1],)], "activity_id string"), f"{root}/t_days")
+    assert [r[0] for r in found.collect()] == [dt.date(2026, 9, 2)]
+    assert "PartitionFilters: [bucket" in found._jdf.queryExecution().toString().replace("isnotnull(bucket", "bucket")
