@@ -14,9 +14,10 @@ Instead, the pairs that can act on a text are found with a join:
   by round (a cascade A to B, then B to C).
 
 Only those pairs are folded over the text, in crosswalk order, with Spark's
-``replace``; any other pair would not change the text. An id of another shape
-can appear anywhere in a text, also out of parts of earlier replacements. A
-crosswalk that holds such ids is folded whole.
+``replace``; any other pair would not change the text. Ids of another shape are
+found by a join too, on short runs of characters. What they write can make up any
+other id together with the text around it, so from the first replacement by such a
+pair on, that text, and only that text, is given the rest of its crosswalk.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ from tenantlake.functions.columns import GUID_PATTERN, is_guid
 from tenantlake.session import shared_root
 
 
+#: Characters of an indexed run.
+_GRAM = 4
+
+
 def _pairs(crosswalk: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (crosswalk.where(F.col("old_id").isNotNull() & (F.col("old_id") != "")
                             & F.col("new_id").isNotNull())
@@ -93,6 +98,23 @@ def applicable_pairs(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str
     return hits.dropDuplicates([*scope, "seq", "p_seq"])
 
 
+def _odd_pairs_by_text(texts: DataFrame, odd: DataFrame, scope: Sequence[str], text: str, seq: str) -> DataFrame:
+    """Pairs with an ``old_id`` of another shape than a GUID beside the texts they may
+    act on while only GUIDs are exchanged in them: ``*scope, seq, p_seq, old_id, new_id``.
+
+    Characters that no GUID has then stay next to each other as in the original
+    text. An id with a run of ``_GRAM`` of them is looked up in an index of such runs of
+    the texts; any other id goes with every text of its crosswalk."""
+    plain = f"[^0-9a-fA-F-]{{{_GRAM}}}"
+    odd = odd.withColumn("gram", F.get(F.regexp_extract_all("old_id", F.lit(plain), 0), F.lit(0)))
+    keyed, others = odd.where("gram is not null"), odd.where("gram is null").drop("gram")
+    places = texts.select(*scope, F.col(seq).alias("seq"), F.col(text).alias("__text"))
+    indexed = (places.join(keyed.select(*scope).distinct(), scope, "left_semi")
+               .select(*scope, "seq", F.explode(F.array_distinct(F.regexp_extract_all("__text", F.lit(f"(?s)(?=({plain}))"), 1))).alias("gram")))
+    return (indexed.join(keyed, [*scope, "gram"]).drop("gram")
+            .unionByName(places.drop("__text").join(others, scope)))
+
+
 def rewrite_ids(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = ("file_id",),
                 text: str = "text", seq: str = "seq", out: str = "text_out",
                 earlier_only: bool = True) -> DataFrame:
@@ -100,19 +122,33 @@ def rewrite_ids(texts: DataFrame, crosswalk: DataFrame, scope: Sequence[str] = (
     every occurrence of each applicable old id by its new id. With
     ``earlier_only`` a row sees only pairs whose ``seq`` is smaller than its
     own; otherwise the whole crosswalk applies."""
-    scope = list(scope)
+    scope, pair = list(scope), F.struct("p_seq", "old_id", "new_id")
     pairs = _pairs(crosswalk, scope)
+    odd = pairs.where(~is_guid("old_id"))
+    hits = applicable_pairs(texts, crosswalk.where(is_guid("old_id")), scope, text, seq, earlier_only)
+    by_shape = _odd_pairs_by_text(texts, odd, scope, text, seq)
+    hits = hits.unionByName(by_shape.where("p_seq < seq") if earlier_only else by_shape)
+    lists = hits.groupBy(*scope, "seq").agg(F.array_sort(F.collect_list(pair)).alias("__pairs"))
+    joined = texts.join(lists.withColumnRenamed("seq", seq), [*scope, seq], "left")
+
+    def apply(state: F.Column, p: F.Column) -> F.Column:
+        """Go on until a pair that is not of two GUIDs has changed the text."""
+        changed = F.replace(state["text"], p["old_id"], p["new_id"])
+        plain = is_guid(p["old_id"]) & is_guid(p["new_id"])
+        return F.when(state["stopped"].isNotNull(), state).otherwise(F.struct(
+            changed.alias("text"), F.when(~plain & (changed != state["text"]), p["p_seq"]).alias("stopped")))
+
+    nothing = F.array().cast(lists.schema["__pairs"].dataType)
+    start = F.struct(F.col(text).alias("text"), F.lit(None).cast(pairs.schema["p_seq"].dataType).alias("stopped"))
+    done = joined.withColumn("__state", F.aggregate(F.coalesce("__pairs", nothing), start, apply)).drop("__pairs")
+    # What such a pair wrote can make up any other id together with the text around it.
     mixed = pairs.where(~is_guid("old_id") | ~is_guid("new_id")).select(*scope).distinct()
-    whole = (pairs.join(mixed, scope, "left_semi").groupBy(*scope)
-             .agg(F.array_sort(F.collect_list(F.struct("p_seq", "old_id", "new_id"))).alias("__whole")))
-    hits = applicable_pairs(texts, crosswalk.join(mixed, scope, "left_anti"), scope, text, seq, earlier_only)
-    lists = hits.groupBy(*scope, "seq").agg(F.array_sort(F.collect_list(
-        F.struct("p_seq", "old_id", "new_id"))).alias("__pairs"))
-    joined = texts.join(lists.withColumnRenamed("seq", seq), [*scope, seq], "left").join(whole, scope, "left")
-    seen = F.filter("__whole", lambda p: p["p_seq"] < F.col(seq)) if earlier_only else F.col("__whole")
-    folded = F.aggregate(F.coalesce(seen, "__pairs", F.array().cast(lists.schema["__pairs"].dataType)),
-                         F.col(text), lambda acc, p: F.replace(acc, p["old_id"], p["new_id"]))
-    return joined.withColumn(out, folded).drop("__pairs", "__whole")
+    whole = (pairs.join(mixed, scope, "left_semi").groupBy(*scope).agg(F.array_sort(F.collect_list(pair)).alias("__whole"))
+             .withColumn("__stopped", F.lit(True)))
+    done = done.withColumn("__stopped", F.col("__state.stopped").isNotNull()).join(whole, [*scope, "__stopped"], "left")
+    rest = F.filter("__whole", lambda p: (p["p_seq"] > F.col("__state.stopped")) & ((p["p_seq"] < F.col(seq)) if earlier_only else F.lit(True)))
+    folded = F.aggregate(F.coalesce(rest, nothing), F.col("__state.text"), lambda acc, p: F.replace(acc, p["old_id"], p["new_id"]))
+    return done.select(*texts.columns, folded.alias(out))
 
 
 def count_occurrences(text: F.Column, needle: F.Column) -> F.Column:
