@@ -1,14 +1,15 @@
 """Structured Streaming forms of the activity and workspace feeds.
 
 The landed tables are replayed into a landing folder in extraction order and
-read back with the file stream source and a bounded number of files per
-micro-batch. Each job keeps its landing, its table and its progress in
+read back with the file stream source, one landed chunk per micro-batch. Each job keeps its landing, its table and its progress in
 ``folder``. Called again with the same folder, it lands what is new, resumes
 after the last finished micro-batch, and neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,16 +24,25 @@ FIRST_SEEN_COLUMNS = ["activity_id", "creation_time", "first_extracted_at", "act
                       "workspace_id", "item_id"]
 
 
-def replayed(spark: SparkSession, landed: DataFrame, folder: str, chunks: int, files: int) -> DataFrame:
-    """``landed`` as a stream in extraction order, ``files`` per micro-batch."""
+def replay(spark: SparkSession, landed: DataFrame, folder: str, chunks: int, shape: Callable[[DataFrame], DataFrame],
+           batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Pass ``landed``, read as a stream and given its ``shape``, to ``batch`` in
+    extraction order. Each chunk of the landing is one micro-batch, whatever its
+    number of files, so no row of it can overtake an earlier one."""
     use_utc(spark)
-    land_in_order(landed, "extracted_at", f"{folder}/landing", chunks)
-    return (spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files)
-            .parquet(f"{folder}/landing"))
+    landing = f"{folder}/landing"
+
+    def process() -> None:
+        stream = spark.readStream.schema(landed.schema).parquet(landing)
+        run_stream(shape(stream), batch, f"{folder}/checkpoint", mode)
+
+    if path_exists(spark, landing):  # a stopped run may have landed a chunk without reading it
+        process()
+    land_in_order(landed, "extracted_at", landing, chunks, process)
 
 
 def stream_activities_dedup(spark: SparkSession, base_dir: str, folder: str | None = None,
-                            chunks: int = 4, files: int = 64) -> DataFrame:
+                            chunks: int = 4) -> DataFrame:
     """Replay the activity feed as a stream in landing order and keep an
     append-only table holding each activity once, from its earliest-arriving row.
 
@@ -41,7 +51,6 @@ def stream_activities_dedup(spark: SparkSession, base_dir: str, folder: str | No
     the ids are read. A re-extraction is recognised however late it comes."""
     folder = folder or run_folder(spark, "stream_dedup")
     table = f"{folder}/activities"
-    stream = replayed(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, files)
 
     def append(batch: DataFrame, number: int) -> None:
         first = (batch.groupBy("activity_id")
@@ -53,7 +62,7 @@ def stream_activities_dedup(spark: SparkSession, base_dir: str, folder: str | No
             first = first.join(earlier.select("activity_id"), "activity_id", "left_anti")
         first.write.mode("overwrite").parquet(f"{table}/batch={number}")
 
-    run_stream(stream, append, f"{folder}/checkpoint")
+    replay(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, lambda stream: stream, append)
     return spark.read.parquet(table).select(*FIRST_SEEN_COLUMNS)
 
 
@@ -69,18 +78,16 @@ WORKSPACE_STATE_COLUMNS = ["workspace_id", "snapshot_date", "extracted_at", "wor
 
 
 def stream_current_workspaces(spark: SparkSession, base_dir: str, folder: str | None = None,
-                              chunks: int = 4, files: int = 64, buckets: int = 8) -> DataFrame:
+                              chunks: int = 4, buckets: int = 8) -> DataFrame:
     """Maintain each workspace's current row from workspace extractions read
     as a stream: every micro-batch upserts into a keyed table, and an older
     snapshot date arriving late never replaces a newer one. An extraction lists
     all workspaces, so it touches every one of the ``buckets``."""
     folder = folder or run_folder(spark, "stream_workspaces")
     table = f"{folder}/current"
-    stream = replayed(spark, read_table(spark, base_dir, "workspace_snapshots"), folder, chunks, files)
     prefer = [F.col("snapshot_date").desc(), F.col("extracted_at").desc()]
-    run_stream(stream.select(*WORKSPACE_STATE_COLUMNS),
-               lambda batch, _: upsert_by_bucket(batch.sparkSession, batch, table, ["workspace_id"], prefer, buckets),
-               f"{folder}/checkpoint")
+    replay(spark, read_table(spark, base_dir, "workspace_snapshots"), folder, chunks, lambda stream: stream.select(*WORKSPACE_STATE_COLUMNS),
+           lambda batch, _: upsert_by_bucket(batch.sparkSession, batch, table, ["workspace_id"], prefer, buckets))
     return spark.read.parquet(table).select(*WORKSPACE_STATE_COLUMNS)
 
 
@@ -106,7 +113,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
 
 
 def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, folder: str | None = None,
-                                  chunks: int = 4, files: int = 64) -> DataFrame:
+                                  chunks: int = 4) -> DataFrame:
     """Activities per workspace and UTC hour from the activity feed read as a
     stream. Each window counts distinct activities; late rows revise their
     window. The counts are upserted into a table partitioned by day, of which a
@@ -115,11 +122,9 @@ def stream_hourly_activity_counts(spark: SparkSession, base_dir: str, folder: st
     folder = folder or run_folder(spark, "stream_hourly")
     table = f"{folder}/hourly"
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = replayed(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, files)
-    run_stream(hourly_counts(stream),
-               lambda batch, _: upsert_by_partition(batch, table, "day", utc_date("window_start"),
-                                                    ["workspace_id", "window_start"], [F.col("activities").desc()]),
-               f"{folder}/checkpoint", "update")
+    replay(spark, read_table(spark, base_dir, "activity_log"), folder, chunks, hourly_counts,
+           lambda batch, _: upsert_by_partition(batch, table, "day", utc_date("window_start"),
+                                                ["workspace_id", "window_start"], [F.col("activities").desc()]), "update")
     return spark.read.parquet(table).select("workspace_id", "window_start", "activities")
 
 

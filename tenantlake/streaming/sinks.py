@@ -12,11 +12,17 @@ from tenantlake.operators.dedup import latest_per_key
 from tenantlake.operators.tables import merge_partitions, path_exists
 
 
-def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 4) -> None:
+#: Rows of a landed chunk, about.
+CHUNK_ROWS = 50_000_000
+
+
+def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 4,
+                  landed_chunk: Callable[[], None] = lambda: None) -> None:
     """Append the rows of ``df`` that the landing folder ``path`` does not hold
-    yet, in ``chunks`` successive writes of increasing ``order_col`` ranges. A file
-    stream takes the oldest files first, so it sees the rows in that order. Each
-    write is spread over as many files as its size asks for; a stopped landing goes
+    yet, in ``chunks`` or more successive writes of increasing ``order_col`` ranges of
+    about equal size, and call ``landed_chunk`` after each. The files of one write are
+    in no order, so a stream that needs the order must read each chunk as a whole
+    before the next one lands. A stopped landing goes
     on where it was when called again. Rows may arrive late: every date for which
     ``df`` has more rows than have landed is compared row by row."""
     spark = df.sparkSession
@@ -26,14 +32,17 @@ def land_in_order(df: DataFrame, order_col: str, path: str, chunks: int = 4) ->
         held = per_day(landed)
         grown = day.isin(sorted(d for d, n in per_day(df).items() if n > held.get(d, 0)))
         df = df.where(grown).exceptAll(landed.where(grown))
-    low, high = df.select(F.min(order_col), F.max(order_col)).first()
-    if low is None:
+    rows = df.where(F.col(order_col).isNotNull()).count()
+    if not rows:
         return
-    edges = [low + (high - low) / chunks * k for k in range(1, chunks)]
+    chunks = max(chunks, -(-rows // CHUNK_ROWS))
+    shares = [k / chunks for k in range(1, chunks)]
+    edges = sorted(set(df.select(F.percentile_approx(order_col, shares)).first()[0])) if shares else []
     for begin, end in zip([None, *edges], [*edges, None]):
         part = df if begin is None else df.where(F.col(order_col) >= F.lit(begin))
         part = part if end is None else part.where(F.col(order_col) < F.lit(end))
         part.write.mode("append").parquet(path)
+        landed_chunk()
 
 
 def upsert_by_partition(changes: DataFrame, path: str, partition: str, value: Column,

@@ -46,3 +46,12 @@ def test_late_rows_land_once(spark, tmp_path):
         land_in_order(spark.createDataFrame(rows, "id string, at timestamp"), "at", f"{tmp_path}/landing", 2)
         found = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/landing").collect()]
         assert sorted(found) == sorted(rows)
+
+
+def test_the_earliest_row_is_kept_whatever_the_files(spark, tmp_path):
+    """Many small files per chunk, which a stream may read in any order."""
+    landed = read_table(spark, data_dir("sf0.001"), "activity_log")
+    landed.repartition(23).write.parquet(f"{tmp_path}/activity_log.parquet")
+    first = {r[0]: r[1] for r in landed.groupBy("activity_id").agg(F.min("extracted_at")).collect()}
+    found = jobs.stream_activities_dedup(spark, str(tmp_path), chunks=3).collect()
+    assert len(found) == len(first) and {r.activity_id: r.first_extracted_at for r in found} == first
