@@ -11,6 +11,8 @@ holding a large share of all rows) never lands in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,3 +98,36 @@ def trailing_baseline(daily: DataFrame, key: str, day: str, value: str,
         "baseline_mean": F.col("__s1") / F.lit(float(n)),
         "baseline_std": F.sqrt(var_num.cast("double") / F.lit(float(n * n))),
     }).drop("__first", "__s1", "__s2"))
+
+
+def as_of_join(events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str,
+               out: str = "state", chunk: str = "day") -> DataFrame:
+    """Every row of ``events`` with ``out``: the row of ``states`` with the same
+    ``keys`` that was the latest at ``event_time``, null where there was none.
+
+    Both sides are merged in order of time, so states are not expanded into days and
+    no event is matched with more than one. The order is kept within a ``chunk`` of
+    time of each key, and every chunk begins with the state that the ones before
+    left; a key that holds most events is spread over its chunks. Events without a
+    key or time find no state. Of states of the same time, ``states`` must hold one."""
+    keys, begin = list(keys), lambda column: F.date_trunc(chunk, column)
+    state = F.struct(*states.columns)
+    shape = states.select(state.alias("s")).schema["s"].dataType
+    marks = states.select(*keys, begin(F.col(state_time)).alias("__chunk"), F.col(state_time).cast("timestamp").alias("__time"), state.alias("__state"))
+    rows = events.select(*keys, begin(F.col(event_time)).alias("__chunk"), F.col(event_time).cast("timestamp").alias("__time"), F.struct(*events.columns).alias("__event"))
+    # One row per key and chunk: the last state in it, carried on to the following ones.
+    ends = (marks.groupBy(*keys, "__chunk").agg(F.max_by("__state", "__time").alias("__state"))
+            .unionByName(rows.select(*keys, "__chunk").distinct().withColumn("__state", F.lit(None).cast(shape)))
+            .groupBy(*keys, "__chunk").agg(F.first("__state", ignorenulls=True).alias("__state")))
+    before = Window.partitionBy(*keys).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.withColumn("__state", F.last("__state", ignorenulls=True).over(before)).where("__state is not null")
+    merged = (rows.unionByName(marks, allowMissingColumns=True)
+              .unionByName(carried.withColumn("__time", F.lit(None).cast("timestamp")), allowMissingColumns=True))
+    # At equal times the state comes first, and so does the carried one of a chunk.
+    order = Window.partitionBy(*keys, "__chunk").orderBy(F.asc_nulls_first("__time"), F.col("__event").isNotNull())
+    known = F.last("__state", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    usable = F.col("__time").isNotNull()
+    for key in keys:
+        usable = usable & F.col(key).isNotNull()
+    return (merged.withColumn("__known", known).where("__event is not null")
+            .select("__event.*", F.when(usable, F.col("__known")).alias(out)))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tenantlake.functions.columns import is_guid, user_key, utc_date
 from tenantlake.operators.dedup import (current_rows, distinct_activities,
-                                        rows_at_latest_date, with_activity_keys)
-from tenantlake.operators.timeseries import (rolling_distinct, sessionize,
+                                        rows_at_latest_date, snapshot_rows, with_activity_keys)
+from tenantlake.operators.timeseries import (as_of_join, rolling_distinct, sessionize,
                                              trailing_baseline)
 from tenantlake.session import run_folder, shared_root
 from tenantlake.sources.tables import read_table
@@ -480,6 +480,25 @@ LEFT JOIN caps c ON c.capacity_id = a.capacity_id
 """
 
 
+def activities_with_workspace_then(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each activity with the name, state and capacity that its workspace had at that
+    moment, by the latest snapshot taken until then. Reports on past months then show
+    what was true in them, not today's names."""
+    snapshots = snapshot_rows(read_table(spark, base_dir, "workspace_snapshots"), ["workspace_id"]).select(
+        "workspace_id", "snapshot_date", "workspace_name", "state", "capacity_id")
+    acts = activities(spark, base_dir).select("activity_id", "creation_time", "activity", "user_key", "workspace_id")
+    joined = as_of_join(acts, snapshots, ["workspace_id"], "creation_time", "snapshot_date", "then")
+    return joined.select(*acts.columns, "then.snapshot_date", "then.workspace_name", F.col("then.state").alias("workspace_state"), "then.capacity_id")
+
+
+ACTIVITIES_WITH_WORKSPACE_THEN_SQL = ACTIVITIES_CTE + """
+, ws AS (SELECT *, CAST(snapshot_date AS TIMESTAMP) AT TIME ZONE 'UTC' AS since FROM (
+           SELECT *, row_number() OVER (PARTITION BY workspace_id, snapshot_date ORDER BY extracted_at DESC) AS place FROM workspace_snapshots) t WHERE place = 1)
+SELECT a.activity_id, a.creation_time, a.activity, a.user_key, a.workspace_id, w.snapshot_date, w.workspace_name, w.state AS workspace_state, w.capacity_id
+FROM acts a ASOF LEFT JOIN ws w ON a.workspace_id = w.workspace_id AND a.creation_time >= w.since
+"""
+
+
 def tenant_activity_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities and distinct users rolled up from (continent, region,
     capacity, activity) to the tenant total; ``level`` counts the grouped
