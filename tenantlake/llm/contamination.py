@@ -23,8 +23,9 @@ _BREAKS = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 _CAPITALS = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORDS = f"array_remove(split(translate(coalesce(text, ''), {_CAPITALS}), '{_BREAKS}'), '')"
 #: As above, but other capitals become small too. Faster, and good enough to find
-#: candidates: words that are equal above are equal here.
-_LOOSE_WORDS = f"array_remove(split(lower(coalesce(text, '')), '{_BREAKS}'), '')"
+#: candidates: words that are equal above are equal here. The small form of a Greek
+#: capital sigma depends on what follows the word, so both forms are taken as one.
+_LOOSE_WORDS = f"array_remove(split(translate(lower(coalesce(text, '')), 'ς', 'σ'), '{_BREAKS}'), '')"
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -138,10 +138,17 @@ def find_credentials(documents: DataFrame, discovery_rate: float = 0.01, least_r
 
                 for text, start, length in long_runs(find_words(block, _NO_HEX), 32):
                     found[text].append((start, 2, start + length))
+                edges = np.zeros(len(block.data) + 1, dtype=np.int64)
+                for offset, spans in zip(block.offsets.tolist(), found):
+                    for begin, _, end in spans:
+                        edges[offset + begin] += 1
+                        edges[offset + end] -= 1
+                covered = np.r_[0, np.cumsum(np.cumsum(edges) > 0)]
                 others: list[list[dict]] = [[] for _ in range(size)]
                 for text, start, length in long_runs(find_words(block, _NO_TOKEN), SHORTEST):
-                    if all(end <= start or begin >= start + length for begin, _, end in found[text]):
-                        string = whole[block.offsets[text] + start:block.offsets[text] + start + length]
+                    begin = int(block.offsets[text]) + start
+                    if covered[begin] == covered[begin + length]:
+                        string = whole[begin:begin + length]
                         encoding, chance = randomness(string)
                         surprise = _surprise(string, encoding, usual.value) if chance >= least_random else 0.0
                         others[text].append((start, 3, start + length, sum(length >= b for b in BANDS), min(_TOP, int(surprise * 20))))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenantlake.llm.text import LOWER, Block, blocks
@@ -24,6 +24,10 @@ from tenantlake.sources.tables import read_table
 
 UNKNOWN = "und"
 BUCKET_BITS, DIMENSIONS, GRAMS = 15, 16, (2, 3, 4)
+#: Characters that a text is learned from, and texts that are learned from in all.
+PIECE, MOST_TEXTS = 8192, 30_000
+#: Texts of each language that a training pass shows at least.
+SHOWN_TEXTS = 50
 _BUCKETS = 1 << BUCKET_BITS
 _LETTERS = LOWER.copy()
 _LETTERS[:128][~np.isin(LOWER[:128], np.arange(97, 123))] = 0x20
@@ -98,6 +102,10 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
     random = np.random.default_rng(11)
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
+    # The texts of a language that has few are shown again and again.
+    of = [np.flatnonzero(target == k) for k in range(len(languages))]
+    again = np.concatenate([np.resize(own, max(0, SHOWN_TEXTS - len(own))) for own in of])
+    texts, target = texts + [texts[k] for k in again], np.r_[target, target[again]]
     order = random.permutation(len(texts))
     apart, seen = order[:len(order) // 5], order[len(order) // 5:]
     embed = random.normal(0, 0.1, (_BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -140,16 +148,18 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, rate: float = 0.
 
 
 def sampled_texts(documents: DataFrame, texts_per_language: int) -> tuple[list[str], list[str]]:
-    """About as many labelled texts of every language, at most 32 KB long."""
-    labelled = documents.where("lang is not null and text is not null and octet_length(text) <= 32768")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    """Different labelled texts, about ``texts_per_language`` of every language and
+    ``MOST_TEXTS`` of all. Of a text over ``PIECE`` characters, its middle stands for it."""
+    begin = F.greatest(F.lit(1), F.floor((F.length("text") - PIECE) / 2)).cast("int")
+    labelled = documents.where("lang is not null and text is not null").select("lang", F.xxhash64("text").alias("key"), F.substr("text", begin, F.lit(PIECE)).alias("text"))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if not counts:
         return [], []
-    chosen = F.lit(False)
-    for language, count in counts.items():
-        rate = max(1, count // texts_per_language)
-        chosen = chosen | ((F.col("lang") == language) & (F.pmod(F.xxhash64("text"), F.lit(rate)) == 0))
-    rows = labelled.where(chosen).select("text", "lang").limit(3 * texts_per_language * len(counts)).toArrow()
+    wanted = max(1, min(texts_per_language, MOST_TEXTS // len(counts)))
+    rates = F.create_map(*(F.lit(x) for language, count in counts.items() for x in (language, max(1, count // wanted))))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    rows = (labelled.where(F.pmod("key", rates[F.col("lang")]) == 0).dropDuplicates(["lang", "key"])
+            .withColumn("place", place).where(F.col("place") <= 2 * wanted).select("text", "lang").toArrow())
     return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
 
