@@ -75,12 +75,14 @@ class Release:
     large bodies should neither repeat per branch nor sit in every plan.
     Derived frames are built lazily and memoised."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, latest_only: bool = False):
+        """``latest_only`` leaves out all but the last manifest of each workspace."""
         self.spark = spark
         self.base_dir = base_dir
         self.responses = _responses(spark, base_dir)
         shared_root(spark)
-        self.manifests = valid_manifests(_files(spark, base_dir)).checkpoint(eager=True)
+        manifests = valid_manifests(_files(spark, base_dir))
+        self.manifests = (latest_manifests(manifests) if latest_only else manifests).checkpoint(eager=True)
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, key: str, build) -> DataFrame:
@@ -138,6 +140,11 @@ class Release:
         return self._get("payload_rows", build)
 
 
+def latest_manifests(manifests: DataFrame) -> DataFrame:
+    """The last manifest deployed to each workspace."""
+    return latest_per_key(manifests, ["target_workspace_id"], [F.col("landed_at").desc(), F.col("file_id").desc()])
+
+
 def catalog_entries(responses: DataFrame) -> DataFrame:
     """Item listings flattened: ``run_id, workspace_id, page_no, pos,
     item_id, display_name, item_type`` (a refetched page counts once)."""
