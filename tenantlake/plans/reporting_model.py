@@ -10,6 +10,7 @@ finds exactly one row, and inner joins neither drop nor repeat facts.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,10 +73,10 @@ def build_model(spark: SparkSession, base_dir: str, folder: str) -> None:
         rows.write.parquet(f"{folder}/{name}")
 
 
-def name_model(spark: SparkSession, folder: str, database: str) -> None:
-    """Let the tables of ``database`` be those in ``folder``. Their rows change at
+def name_tables(spark: SparkSession, folder: str, database: str, tables: Iterable[str] = MODEL_TABLES) -> None:
+    """Let ``tables`` of ``database`` be those in ``folder``. Their rows change at
     once, and queries that still read the former ones end undisturbed."""
-    for name in MODEL_TABLES:
+    for name in tables:
         if spark.catalog.databaseExists(database):
             spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
         register_table(spark, database, name, f"{folder}/{name}")
@@ -90,7 +91,7 @@ def publish_reporting_model(spark: SparkSession, base_dir: str, output: str | No
     folder = f"{output.rstrip('/')}/{uuid.uuid4().hex}" if output else run_folder(spark, "reporting-model")
     database = database or "reporting_" + folder.rsplit("/", 1)[-1]
     build_model(spark, base_dir, folder)
-    name_model(spark, folder, database)
+    name_tables(spark, folder, database)
     counts = []
     for name in MODEL_TABLES:
         table = spark.table(f"`{database}`.`{name}`")

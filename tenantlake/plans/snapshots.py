@@ -35,8 +35,9 @@ GIT_COLUMNS = ["workspace_id", "snapshot_date", "extracted_at", "git_provider_ty
 SETTING_KEYS = ["setting_name", "scope_type", "scope_id"]
 
 
-def flatten_refreshables(df: DataFrame) -> DataFrame:
-    """Refreshable rows with the last refresh and schedule structs flattened."""
+def flatten_refreshables(df: DataFrame, *more: str) -> DataFrame:
+    """Refreshable rows with the last refresh and schedule structs flattened, and the
+    columns ``more`` after them."""
     return df.select(
         "item_id", "snapshot_date", "extracted_at", "capacity_id", "workspace_id", "item_name",
         "refresh_count", "refresh_failures", "refreshes_per_day", "average_duration",
@@ -46,7 +47,7 @@ def flatten_refreshables(df: DataFrame) -> DataFrame:
         F.col("last_refresh.status").alias("last_refresh_status"),
         F.col("schedule.enabled").alias("schedule_enabled"),
         F.col("schedule.days").alias("schedule_days"),
-        F.col("schedule.times").alias("schedule_times"))
+        F.col("schedule.times").alias("schedule_times"), *more)
 
 
 def load_snapshot(df: DataFrame, path: str, keys: Sequence[str],

@@ -10,7 +10,8 @@ from oracle import compare, data_dir
 MODULES = ["tenantlake.plans.activity", "tenantlake.plans.snapshots", "tenantlake.plans.scans",
            "tenantlake.plans.deployment", "tenantlake.plans.curation",
            "tenantlake.plans.monitoring", "tenantlake.plans.history", "tenantlake.plans.listings",
-           "tenantlake.plans.reporting_model", "tenantlake.plans.schema_changes", "tenantlake.streaming.jobs"]
+           "tenantlake.plans.reporting_model", "tenantlake.plans.schema_changes", "tenantlake.plans.capacity_planning",
+           "tenantlake.plans.freshness", "tenantlake.plans.pseudonyms", "tenantlake.plans.release_results", "tenantlake.streaming.jobs"]
 SLOW = {"refresh_monitoring_lakehouse", "replay_weekly_loads", "stream_activities_dedup", "stream_current_workspaces",
         "stream_hourly_activity_counts"}
 
