@@ -3,7 +3,8 @@
 Two texts that differ only in case, punctuation, line breaks, copyright lines or
 spelling are the same licence. Each text is brought to one canonical form, and
 its digest is joined with those of known texts. Whole documents are looked up as
-licences, and each of their lines as a notice that names one.
+licences, with and without their heading, and each of their lines as a notice that
+names one, alone or within a sentence.
 """
 
 from __future__ import annotations
@@ -46,7 +47,11 @@ NAMES = {
     **{f"CC-{'-'.join(terms).upper()}-4.0": (f"cc {' '.join(terms)} 4 0", f"a cc {' '.join(terms)} 4 0 license")
        for terms in (("by",), ("by", "sa"), ("by", "nd"), ("by", "nc"), ("by", "nc", "sa"), ("by", "nc", "nd"))},
 }
-_COPYRIGHT = r"(?m)^[^\\p{L}\\p{N}\\n(©]*(?:copyright\\s*(?:\\(c\\)|©|[0-9:<{\\[]|by\\b)|\\(c\\)\\s*[0-9<]|©)[^\\n]*$"
+# A copyright line, with up to two lines that go on with its holders before a blank one.
+_COPYRIGHT = (r"(?m)^[^\\p{L}\\p{N}\\n(©]*(?:copyright\\s*(?:\\(c\\)|©|[0-9:<{\\[]|by\\b)|\\(c\\)\\s*[0-9<]|©)[^\\n]*"
+              r"(?:(?:\\n(?![^\\n]*(?:licen|permi|redistribut|http))[^\\n]{0,80}[^\\s]){1,2}(?=[ \\t\\r]*\\n[ \\t\\r]*\\n))?$")
+# What a sentence says a work is under: the words that may be a licence's name.
+_SAID = "(?:licensed|released|distributed|available) under((?: [^ ]+){2,10})"
 
 #: Where the Free Software Foundation can be reached, as its licences have said over the years.
 ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
@@ -65,7 +70,7 @@ def _respelled(text: str, spellings: Iterable[str]) -> str:
 def canonical_lines(text: str = "text") -> str:
     """SQL for the lines of a text in canonical form, without the empty ones."""
     form = f"regexp_replace(regexp_replace(lower({text}), '{_COPYRIGHT}', ''), '[^\\\\p{{L}}\\\\p{{N}}\\\\n]+', ' ')"
-    return f"array_remove(transform(split({_respelled(form, SPELLINGS)}, '\\n'), l -> trim(l)), '')"
+    return f"array_remove(array_remove(transform(split({_respelled(form, SPELLINGS)}, '\\n'), l -> trim(l)), ''), 'all rights reserved')"
 
 
 def _editions(text: str) -> set[str]:
@@ -95,7 +100,7 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` has ``licence_id, text``; texts of one canonical form must be of one
     licence, or the first in order is taken. Takes ``doc_id, text``; other columns
     are ignored. Returns ``doc_id, licence_id`` (the whole text is this licence,
-    else null), ``notices`` (licences named by single lines, in order). A null or
+    else null), ``notices`` (licences named within single lines, in order). A null or
     empty text is no licence. Rows that share a ``doc_id`` return once each with
     what was found in all of them.
     """
@@ -104,7 +109,13 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     digest = lambda lines: f"if(size({lines}) = 0, null, sha2({_respelled(f"array_join({lines}, ' ')", split_words)}, 256))"
     licences = (known.select("licence_id", F.expr(f"element_at(transform(array({canonical_lines()}), ls -> {digest('ls')}), 1)").alias("digest"))
                 .where("digest is not null").groupBy("digest").agg(F.min("licence_id").alias("licence_id")))
+    # A heading that names the licence may stand before its text.
+    headed = "contains(get(ls, 0), 'license') and length(get(ls, 0)) < 80"
+    named = (f"flatten(transform(filter(ls, l -> contains(l, ' under ')), l -> flatten(transform(regexp_extract_all(l, '{_SAID}', 1), "
+             "s -> transform(sequence(2, size(split(trim(s), ' '))), n -> struct(false as whole, "
+             "sha2(concat('licensed under ', array_join(slice(split(trim(s), ' '), 1, n), ' ')), 256) as digest))))))")
     units = (f"element_at(transform(array({canonical_lines()}), ls -> concat(array(struct(true as whole, {digest('ls')} as digest)), "
+             f"if({headed}, array(struct(true as whole, {digest('slice(ls, 2, size(ls))')} as digest)), array()), {named}, "
              "transform(array_distinct(ls), l -> struct(false as whole, sha2(l, 256) as digest)))), 1)")
     found = (documents.where("text is not null").select(F.col("doc_id").alias("found_id"), F.explode(F.expr(units)).alias("unit"))
              .select("found_id", "unit.*").join(licences, "digest")

@@ -1,7 +1,9 @@
 """Removal of lines that recur across documents with variable fields.
 
 Lines go down a tree of fixed depth: by their number of words, then by their
-leading words. Words with a digit count as variable from the start. In a leaf,
+leading words. A second branch goes by their last words, for templates that begin
+with a variable field; a line takes the branch that more documents share. Words with
+a digit count as variable from the start. In a leaf,
 every word has the number of documents that have it at its place. The words of a
 line that most documents have are constant, up to the share that a template needs,
 and all others are variable. Counts are compared only within a line, so the values
@@ -58,7 +60,8 @@ def recurring_lines(documents: DataFrame, least_documents: int, constant_share:
     """``doc_id, line`` (counted from 0) of all lines whose template an earlier
     document has and at least ``least_documents`` share."""
     parsed = lambda rest: (f"transform({_LINES}, l -> element_at(transform(array({_words('l')}), w -> if(size(w) = 0, null, "
-                           f"struct(xxhash64(size(w), slice(w, 1, {LEADING_WORDS})) as leaf, xxhash64(w) as words{rest}))), 1))")
+                           f"struct(xxhash64(size(w), slice(w, 1, {LEADING_WORDS})) as leaf, xxhash64(-size(w), slice(w, -least(size(w), {LEADING_WORDS}), {LEADING_WORDS})) as tail, "
+                           f"xxhash64(w) as words{rest}))), 1))")
     split = lambda rest="": documents.select("doc_id", F.posexplode(F.expr(parsed(rest))).alias("line", "h")).where("h is not null").select("doc_id", "line", "h.*")
     path = run_folder(documents.sparkSession, "lines")
     split().write.parquet(path)
@@ -70,8 +73,10 @@ def recurring_lines(documents: DataFrame, least_documents: int, constant_share:
     # they are, the one that stays stands for all documents that have it.
     remaining = lambda rows: (rows.join(whole, ["leaf", "words"], "left").where("first_id is null or doc_id = first_id")
                               .withColumn("held_by", F.coalesce("documents", F.lit(1))).drop("documents", "first_id"))
-    leaves = _kept(_recurring(remaining(lines), ["leaf"], least_documents).select("leaf"), "leaves")
-    words = (remaining(split(", w as text").join(leaves, "leaf", "left_semi"))
+    branch = lambda key: _kept(_recurring(remaining(lines), [key], least_documents).select(key, F.col("documents").alias(f"in_{key}")), f"{key}-branches")
+    shared = (split(", w as text").join(branch("leaf"), "leaf", "left").join(branch("tail"), "tail", "left")
+              .where("in_leaf is not null or in_tail is not null"))
+    words = (remaining(shared).withColumn("leaf", F.expr("if(coalesce(in_tail, 0) > coalesce(in_leaf, 0), tail, leaf)"))
              .select("doc_id", "line", "leaf", "words", "held_by", F.size("text").alias("n"), F.posexplode("text").alias("place", "word"))
              .where(F.col("word") != _VARIABLE))
     frequent = _recurring(words, ["leaf", "place", "word"], least_documents).drop("first_id")

@@ -142,6 +142,29 @@ def test_recurring_lines_with_frequent_field_values(spark, size):
     assert found == {k: text if k == 0 else text.split("\n")[1] for k, text in rows}
 
 
+def test_recurring_lines_that_begin_with_a_variable_field(spark):
+    said = "commented on this post in our weekly newsletter"
+    rows = [(k, f"first{chr(97 + k % 26)} last{chr(97 + k // 26)} {said}\nown {chr(97 + k % 26) * 3} {chr(97 + k // 26) * 3}") for k in range(500)]
+    found = dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert [k for k, text in found.items() if said in text] == [0]
+    assert all(text.splitlines()[-1].startswith("own ") for text in found.values())
+
+
+def test_usual_forms_of_licences(spark):
+    known = known_licences(spark)
+    text = lambda name: (Path(licence_scan.__file__).parent / "licences" / f"{name}.txt").read_text(encoding="utf-8")
+    terms = lambda name, start: text(name)[text(name).index(start):]
+    mit, bsd = terms("MIT", "Permission is"), terms("BSD-3-Clause", "Redistribution and")
+    rows = [("bsd", f"Copyright (c) 2019, A. Person\nAll rights reserved.\n\n{bsd}"), ("heading", f"The MIT License (MIT)\n\nCopyright (c) 2019 A. Person\n\n{mit}"),
+            ("holders", f"MIT License\n\nCopyright (c) 2019 A. Person, B. Person\nand the other authors\n\n{mit}"),
+            ("sentence", "This file is licensed under the MIT License."), ("more", "Unless noted, it is released under the Apache License, Version 2.0, see the file."),
+            ("none", "He was released under the bridge.\nCopyright 2019 A. Person\nA line of the text\n\nThe end"),
+            ("header", 'Copyright 2019 A. Person\nLicensed under the Apache License, Version 2.0 (the "License");\n\nmore')]
+    found = {r[0]: (r[1], r[2]) for r in find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known).collect()}
+    assert found == {"bsd": ("BSD-3-Clause", []), "heading": ("MIT", []), "holders": ("MIT", []), "sentence": (None, ["MIT"]),
+                     "more": (None, ["Apache-2.0"]), "none": (None, []), "header": (None, ["Apache-2.0"])}
+
+
 def test_licences(spark):
     known = known_licences(spark)
     text = {r["licence_id"]: r["text"] for r in known.where("length(text) > 500").collect()}["MIT"]
