@@ -13,13 +13,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenantlake.functions.columns import strict_double, utc_date
 from tenantlake.operators.dedup import current_rows
-from tenantlake.operators.tables import (Merge, merge_partitions, overwrite_table, path_exists, plan_merge,
+from tenantlake.operators.tables import (Merge, in_partitions, merge_partitions, overwrite_table, path_exists, plan_merge,
                                          read_back, register_table, stored_dates)
 from tenantlake.plans.activity import quarantine_reasons
 from tenantlake.session import run_folder
@@ -197,14 +199,17 @@ def _index_days(rows: DataFrame, path: str) -> None:
      .write.mode("append").partitionBy("bucket").parquet(path))
 
 
-def indexed_days(batch: DataFrame, path: str) -> DataFrame:
-    """``activity_date`` of every day under which an activity of ``batch`` was ever
-    stored. Only the index buckets that its ids fall into are read."""
+def indexed_days(batch: DataFrame, path: str, known: Collection = ()) -> DataFrame:
+    """``activity_date`` of every day but the ``known`` ones under which an activity of
+    ``batch`` was ever stored. Only the index buckets that its ids fall into are read.
+    Ids are compared by digest: should two ever agree, a day too many is found."""
     spark = batch.sparkSession
     bucket = F.lower(F.substring("activity_id", 1, BUCKET_DIGITS))
     buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
     index = spark.read.schema("activity_id string, activity_date date, bucket string").parquet(path)
-    return index.where(F.col("bucket").isin(buckets)).join(batch.select("activity_id"), "activity_id", "left_semi").select("activity_date").distinct()
+    digest = F.xxhash64("activity_id").alias("digest")
+    others = index.where(F.col("bucket").isin(buckets) & ~in_partitions("activity_date", known)).select(digest, "activity_date")
+    return others.join(batch.select(digest), "digest", "left_semi").select("activity_date").distinct()
 
 
 def merge_activities(spark: SparkSession, batch: DataFrame, table: str, quarantine: str,
@@ -227,13 +232,13 @@ def merge_activities(spark: SparkSession, batch: DataFrame, table: str, quaranti
             .select(*ACTIVITY_COLUMNS))
     index = f"{table.rstrip('/')}_days"
 
-    def other_days(new: DataFrame, stored: DataFrame) -> set:
+    def other_days(new: DataFrame, stored: DataFrame, own: Collection) -> set:
         if not path_exists(spark, index):  # a table from before it had an index
             _index_days(stored, index)
-        days = {r[0] for r in indexed_days(new, index).collect()}
         loaded = stored_dates(spark, table, "activity_date") - {None}
         from_day = max(loaded, default=dt.date.max) - dt.timedelta(days=lookback_days)
-        return days | {d for d in loaded if d >= from_day}
+        recent = {d for d in loaded if d >= from_day}
+        return recent | {r[0] for r in indexed_days(new, index, recent | set(own)).collect()}
 
     merge = plan_merge(rows, table, ["activity_id"], "activity_date", other_days)
     _index_days(merge.batch, index)

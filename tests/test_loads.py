@@ -251,3 +251,29 @@ def test_a_load_reads_only_its_buckets_of_the_index(spark):
     found = indexed_days(spark.createDataFrame([(ids[1],)], "activity_id string"), f"{root}/t_days")
     assert [r[0] for r in found.collect()] == [dt.date(2026, 9, 2)]
     assert "PartitionFilters: [bucket" in found._jdf.queryExecution().toString().replace("isnotnull(bucket", "bucket")
+
+
+def test_only_repeated_keys_are_compared(spark):
+    from tenantlake.operators import tables
+    path = f"{run_folder(spark, 'test_compared')}/t"
+    batch = lambda *rows: spark.createDataFrame([(k, dt.date(2026, 9, day), dt.datetime(2026, 10, at), v) for k, day, at, v in rows],
+                                                "id string, day date, extracted_at timestamp, value string")
+    tables.plan_merge(batch(("a", 1, 1, "old"), ("b", 1, 1, "stays"), ("c", 2, 1, "moves"), (None, 2, 1, "no id")), path, ["id"], "day").write()
+    merge = tables.plan_merge(batch(("a", 1, 2, "new"), ("a", 1, 3, "newest"), ("c", 3, 2, "moved"), ("d", 1, 2, "added"), (None, 2, 1, "no id")),
+                              path, ["id"], "day", lambda new, stored, own: {dt.date(2026, 9, 2)})
+    assert {r.id for r in merge.compared.collect()} == {"a", "c", None}
+    assert (merge.added, merge.replaced) == (1, 3)
+    merge.write()
+    assert {(r.id, r.day.day, r.value) for r in spark.read.parquet(path).collect()} == {
+        ("a", 1, "newest"), ("b", 1, "stays"), ("c", 3, "moved"), ("d", 1, "added"), (None, 2, "no id")}
+
+
+def test_many_small_files_of_a_partition_are_joined(spark, monkeypatch):
+    from tenantlake.operators import tables
+    monkeypatch.setattr(tables, "MOST_FILES", 2)
+    path = f"{run_folder(spark, 'test_crowded')}/t"
+    for k in range(6):
+        tables.plan_merge(spark.createDataFrame([(k, dt.date(2026, 9, 1), dt.datetime(2026, 10, 1))], "id int, day date, extracted_at timestamp"),
+                          path, ["id"], "day").write()
+    stored = spark.read.parquet(path)
+    assert sorted(r.id for r in stored.collect()) == list(range(6)) and len(stored.inputFiles()) <= 4
