@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tenantlake.functions.columns import is_guid, user_key, utc_date
 from tenantlake.operators.dedup import (current_rows, distinct_activities,
                                         rows_at_latest_date, snapshot_rows, with_activity_keys)
+from tenantlake.operators.tables import kept_aside
 from tenantlake.operators.timeseries import (as_of_join, rolling_distinct, sessionize,
                                              trailing_baseline)
 from tenantlake.session import run_folder, shared_root
@@ -427,13 +428,13 @@ FROM acts WHERE item_id IN (SELECT item_id FROM sel) GROUP BY 1, 2, 3
 def capacity_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each capacity's latest name, SKU and region, with the region's
     continent. The region dimension is a fixed, hand-kept list of regions,
-    so it is broadcast."""
+    so it is broadcast. The result is stored first: see :func:`enrich_activities`."""
     caps = current_rows(read_table(spark, base_dir, "capacity_snapshots"), ["capacity_id"])
     regions = read_table(spark, base_dir, "region_sites").select(
         F.col("region_name").alias("region"), "continent")
-    return (caps.select("capacity_id", F.col("display_name").alias("capacity_name"), "sku",
-                        "region")
-            .join(F.broadcast(regions), "region", "left"))
+    return kept_aside(caps.select("capacity_id", F.col("display_name").alias("capacity_name"), "sku",
+                                  "region")
+                      .join(F.broadcast(regions), "region", "left"))
 
 
 CAPACITY_ATTRIBUTES_CTE = """
@@ -454,11 +455,13 @@ def enrich_activities(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Both dimensions are one row per key, so the left joins never multiply
     activities. Spark broadcasts them when their measured size allows and
-    otherwise sort-merge joins with skewed partitions split by adaptive
-    execution."""
+    otherwise sort-merge joins. A busy workspace, or all activities without a
+    capacity, would then meet in one task. Adaptive execution splits them only
+    where both sides come straight from a shuffle, so the dimensions are stored
+    before the join, not computed within it."""
     acts = activities(spark, base_dir)
-    workspaces = current_rows(read_table(spark, base_dir, "workspace_snapshots"),
-                              ["workspace_id"]).select("workspace_id", "workspace_type")
+    workspaces = kept_aside(current_rows(read_table(spark, base_dir, "workspace_snapshots"),
+                                         ["workspace_id"]).select("workspace_id", "workspace_type"))
     return (acts.join(workspaces, "workspace_id", "left")
             .join(capacity_attributes(spark, base_dir), "capacity_id", "left")
             .select("activity_id", "creation_time", "activity", "user_key", "workspace_id",

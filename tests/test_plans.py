@@ -45,3 +45,10 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<activity_id:string,creation_time:timestamp,extracted_at:timestamp," \
            "activity:string,user_id:string,is_success:boolean>" in plan
     assert "user_agent" not in plan and "details" not in plan
+
+
+def test_dimensions_are_stored_before_activities_join_them(spark):
+    """Else a busy workspace cannot be split over several tasks."""
+    read = enrich_activities(spark, data_dir("sf0.001")).inputFiles()
+    assert any("activity_log" in f for f in read)
+    assert not any("_snapshots" in f for f in read)
