@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantlake.operators.tables import few_ids, kept_aside
 from tenantlake.session import run_folder
 from tenantlake.sources.tables import read_table
 
@@ -87,7 +88,8 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     short = [r[0] for r in anchors.where(F.col("need") < WINDOW).select("need").distinct().collect()]
     if anchors.count() <= BROADCAST_ROWS:
         anchors = F.broadcast(anchors)
-    hits = (documents.select("doc_id", F.explode(_fingerprints(sorted(short))).alias("f")).select("doc_id", *_split(F.col("f")))
+    hits = kept_aside(
+            documents.select("doc_id", F.explode(_fingerprints(sorted(short))).alias("f")).select("doc_id", *_split(F.col("f")))
             .join(anchors, "hash")
             .groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list(F.struct("at", "need", "gram", "before", "after", "items")).alias("hits")))
     equal = lambda a, b: f"array_position(zip_with({a}, {b}, (x, y) -> x <=> y), false), size({a}), size({b})"
@@ -98,7 +100,11 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     spans = (f"filter(transform(hits, h -> if(slice(w, h.at + 1, size(h.gram)) = h.gram, struct(h.at - {left} as start, "
              f"h.at + size(h.gram) + {right} as end, h.items as items, h.need as need), null)), s -> s.end - s.start >= s.need)")
     found = F.expr(_let("w", _WORDS, f"struct(size(w) as n_words, if(hits is null, null, {spans}) as spans)"))
-    return (documents.select("doc_id", "text").join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
+    # Texts without a hit stay where they are.
+    texts, same_id = documents.select("doc_id", "text"), F.col("doc_id").eqNullSafe(F.col("hit_id"))
+    hit_ids = few_ids(hits.select("hit_id"))
+    without = texts.join(hit_ids, same_id, "left_anti").withColumn("hits", F.lit(None).cast(hits.schema["hits"].dataType))
+    return (texts.join(hit_ids, same_id, "left_semi").join(hits, same_id).select("doc_id", "text", "hits").union(without)
             .select("doc_id", found.alias("found"))
             .select("doc_id", F.col("found.n_words").cast("long").alias("n_words"),
                     F.expr("transform(coalesce(found.spans, array()), s -> struct(s.start, s.end, s.items))").alias("spans")))

@@ -32,6 +32,7 @@ from tenantlake.llm import sketch
 from tenantlake.llm.components import connected_components
 from tenantlake.llm.occurrences import Found, later_occurrences
 from tenantlake.llm.text import LOWER, NO_ID, Block, blocks, find_words, ids, mix, window_hashes, word_hashes
+from tenantlake.operators.tables import few_ids, kept_aside
 from tenantlake.sources.tables import read_table
 from tenantlake.session import run_folder, share_code
 
@@ -311,8 +312,11 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                 sets.append(np.frombuffer(values.as_py(), dtype=np.uint64))
         yield from links()
 
+    tiles = kept_aside(_tiles(members))
+    searched = few_ids(tiles.select(F.col("node").alias("searched")))
     similar = (texts.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-               .join(_tiles(members), F.col("doc_id") == F.col("node")).select("node", "text", "tiles")
+               .join(searched, F.col("doc_id") == F.col("searched"), "left_semi")
+               .join(tiles, F.col("doc_id") == F.col("node")).select("node", "text", "tiles")
                .mapInArrow(spread, "tile long, node long, shingles binary")
                .repartition(F.col("tile")).sortWithinPartitions("tile").mapInArrow(link, "a long, b long"))
     groups = connected_components(similar).withColumnRenamed("node", "member")

@@ -41,3 +41,16 @@ def test_empty_tables(spark, tmp_path, job):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_texts_stay_in_place_when_few_copies_go(spark):
+    words = [" ".join(f"{k}w{i}" for i in range(40)) for k in (0, 1, 1, 2, 2)]
+    docs = spark.createDataFrame([(i, words[k]) for i, k in ((1, 0), (2, 1), (3, 2), (4, 3), (4, 4), (None, 0))], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 2, 4]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
