@@ -49,6 +49,6 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_dimensions_are_stored_before_activities_join_them(spark):
     """Else a busy workspace cannot be split over several tasks."""
-    read = enrich_activities(spark, data_dir("sf0.001")).inputFiles()
+    read = activity.enrich_activities(spark, data_dir("sf0.001")).inputFiles()
     assert any("activity_log" in f for f in read)
     assert not any("_snapshots" in f for f in read)
