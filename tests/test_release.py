@@ -172,3 +172,11 @@ def _upgrades(base):
 def test_release_upgrade_diff(spark, scale):
     got = [tuple(r) for r in D.release_upgrade_diff(spark, data_dir(scale)).collect()]
     assert len(got) == len(set(got)) and set(got) == _upgrades(data_dir(scale))
+
+
+def test_a_deployment_parses_its_manifests_once(spark, monkeypatch):
+    from tenantlake.sources import manifests
+    parsed, parse = [], manifests.parse_json_object
+    monkeypatch.setattr(manifests, "parse_json_object", lambda text, schema: parsed.append(schema) or parse(text, schema))
+    assert D.deploy_release(spark, data_dir("sf0.01")).count() > 0
+    assert parsed.count(manifests.MANIFEST_SCHEMA) == 1
